@@ -18,6 +18,20 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK_ROWS = 1 << 20
 
 
+def _prefix(df, value, out, inclusive, file_col, row_col, chunk_rows, agg, combine):
+    value_col = F.col(value) if isinstance(value, str) else value
+    d = df.withColumn("_px_value", value_col).withColumn("_px_chunk", F.floor(F.col(row_col) / chunk_rows))
+    chunks = d.groupBy(file_col, "_px_chunk").agg(agg("_px_value").alias("_px_chunk_total"))
+    before = Window.orderBy(file_col, "_px_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select(file_col, "_px_chunk", agg("_px_chunk_total").over(before).alias("_px_before"))
+    d = d.join(chunks, [file_col, "_px_chunk"], "left")
+    within = Window.partitionBy(file_col, "_px_chunk").orderBy(row_col).rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1
+    )
+    d = d.withColumn(out, combine(F.col("_px_before"), agg("_px_value").over(within)))
+    return d.drop("_px_value", "_px_chunk", "_px_before")
+
+
 def prefix_max(
     df: DataFrame,
     value: str | Column,
@@ -32,17 +46,26 @@ def prefix_max(
     With ``inclusive`` the current row counts too.  Nulls are ignored; the
     result is null while no non-null value has been seen.
     """
-    value_col = F.col(value) if isinstance(value, str) else value
-    d = df.withColumn("_pm_value", value_col).withColumn("_pm_chunk", F.floor(F.col(row_col) / chunk_rows))
-    chunks = d.groupBy(file_col, "_pm_chunk").agg(F.max("_pm_value").alias("_pm_chunk_max"))
-    before = Window.orderBy(file_col, "_pm_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.select(file_col, "_pm_chunk", F.max("_pm_chunk_max").over(before).alias("_pm_before"))
-    d = d.join(chunks, [file_col, "_pm_chunk"], "left")
-    within = Window.partitionBy(file_col, "_pm_chunk").orderBy(row_col).rowsBetween(
-        Window.unboundedPreceding, 0 if inclusive else -1
-    )
-    d = d.withColumn(out, F.greatest(F.col("_pm_before"), F.max("_pm_value").over(within)))
-    return d.drop("_pm_value", "_pm_chunk", "_pm_before")
+    return _prefix(df, value, out, inclusive, file_col, row_col, chunk_rows, F.max, F.greatest)
+
+
+def prefix_sum(
+    df: DataFrame,
+    value: str | Column,
+    out: str,
+    inclusive: bool = True,
+    file_col: str = "pos_file",
+    row_col: str = "pos_row",
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """Add ``out`` = running sum of ``value`` in stored order (0 before any row).
+
+    Summing an indicator numbers the rows of a subset 1, 2, ... in stored order.
+    """
+    def combine(before, within):
+        return F.coalesce(before, F.lit(0)) + F.coalesce(within, F.lit(0))
+
+    return _prefix(df, value, out, inclusive, file_col, row_col, chunk_rows, F.sum, combine)
 
 
 def global_ordinal(df: DataFrame, order: list[Column | str], out: str = "ordinal") -> DataFrame:
