@@ -68,7 +68,7 @@ def prefix_sum(
     return _prefix(df, value, out, inclusive, file_col, row_col, chunk_rows, F.sum, combine)
 
 
-def global_ordinal(df: DataFrame, order: list[Column | str], out: str = "ordinal") -> DataFrame:
+def global_ordinal(df: DataFrame, order: list[Column | str], out: str = "ordinal", total: str | None = None) -> DataFrame:
     """Number rows 1..N in a total order without a single-partition window.
 
     The table is range-partitioned on the order, each partition numbers its
@@ -86,6 +86,9 @@ def global_ordinal(df: DataFrame, order: list[Column | str], out: str = "ordinal
             F.sum("_go_n").over(Window.orderBy("_go_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_go_offset"),
+        F.sum("_go_n").over(Window.partitionBy(F.lit(0))).alias("_go_total"),
     )
     out_df = ranged.join(offsets, "_go_part").withColumn(out, F.col("_go_offset") + F.col("_go_local"))
-    return out_df.drop("_go_part", "_go_local", "_go_offset")
+    if total:
+        out_df = out_df.withColumn(total, F.col("_go_total"))
+    return out_df.drop("_go_part", "_go_local", "_go_offset", "_go_total")

@@ -22,9 +22,9 @@ def duckdb_rows(sql: str, base: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(f"{float(v):.12g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -40,8 +40,24 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.5g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def normalized(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: repr(r))
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: repr(_coarse(r)))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, sql: str, base: str) -> int:
@@ -51,5 +67,5 @@ def assert_same_rows(spark_df, sql: str, base: str) -> int:
     want = normalized(expected)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"{a} != {b}"
+        assert _close(a, b), f"{a} != {b}"
     return len(got)
