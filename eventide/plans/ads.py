@@ -84,7 +84,7 @@ def ad_blacklist(clicks: DataFrame, threshold: int = 30) -> DataFrame:
 AD_BLACKLIST_SQL = (
     _NUMBERED
     + """
-SELECT user_id, make_timestamp(min(ts) * 1000000) AS blocked_at, arg_min(ad_id, (ts, ad_id)) AS ad_id, arg_min(day, (ts, ad_id)) AS day
+SELECT user_id, make_timestamp(min(ts) * 1000000) AS blocked_at, arg_min_null(ad_id, (ts, ad_id)) AS ad_id, arg_min_null(day, (ts, ad_id)) AS day
 FROM n WHERE k = 30 GROUP BY user_id
 """
 )

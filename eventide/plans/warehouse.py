@@ -47,7 +47,7 @@ CDC_MATERIALIZE_SQL = """
 WITH k AS (
   SELECT table_name, CASE WHEN op = 'delete' THEN before['id'] ELSE after['id'] END AS id, seq, op, after FROM db_changes
 ), l AS (
-  SELECT table_name, id, arg_max(op, seq) AS op, arg_max(after, seq) AS row, max(seq) AS last_seq
+  SELECT table_name, id, arg_max_null(op, seq) AS op, arg_max_null(after, seq) AS row, max(seq) AS last_seq
   FROM k WHERE id IS NOT NULL GROUP BY ALL
 )
 SELECT table_name, id, row, last_seq FROM l WHERE op <> 'delete'
@@ -290,7 +290,7 @@ def order_enrich(changes: DataFrame, as_of: str = ENRICH_AS_OF) -> DataFrame:
 _STATE = """
 state AS (
   SELECT table_name, id, row FROM (
-    SELECT table_name, id, arg_max(op, seq) AS op, arg_max(after, seq) AS row FROM (
+    SELECT table_name, id, arg_max_null(op, seq) AS op, arg_max_null(after, seq) AS row FROM (
       SELECT table_name, CASE WHEN op = 'delete' THEN before['id'] ELSE after['id'] END AS id, seq, op, after FROM db_changes
     ) WHERE id IS NOT NULL GROUP BY ALL
   ) WHERE op <> 'delete'
@@ -380,7 +380,7 @@ def merge_partial_rows(changes: DataFrame, table: str = "order_info") -> DataFra
 MERGE_PARTIAL_ROWS_SQL = """
 WITH d AS (SELECT after['id'] AS id, seq, after FROM db_changes WHERE table_name = 'order_info' AND after IS NOT NULL),
 c AS (SELECT id, seq, unnest(map_entries(after)) AS e FROM d),
-f AS (SELECT id, e.key AS key, arg_min(e.value, seq) FILTER (WHERE e.value IS NOT NULL) AS value FROM c GROUP BY ALL),
+f AS (SELECT id, e.key AS key, arg_min_null(e.value, seq) FILTER (WHERE e.value IS NOT NULL) AS value FROM c GROUP BY ALL),
 m AS (SELECT id, map_from_entries(list(struct_pack(key := key, value := value))) AS merged FROM f GROUP BY id),
 i AS (SELECT id, count(DISTINCT seq) AS images FROM d GROUP BY id)
 SELECT m.id, m.merged, i.images FROM m JOIN i USING (id)
@@ -404,7 +404,7 @@ def order_status_as_of(changes: DataFrame, as_of: str = STATUS_AS_OF) -> DataFra
 
 
 ORDER_STATUS_AS_OF_SQL = """
-SELECT after['id'] AS order_id, arg_max(after['order_status'], (ts_ms, seq)) AS order_status,
+SELECT after['id'] AS order_id, arg_max_null(after['order_status'], (ts_ms, seq)) AS order_status,
        make_timestamp(max(ts_ms) * 1000) AS changed_at
 FROM db_changes
 WHERE table_name = 'order_info' AND after IS NOT NULL AND after['id'] IS NOT NULL
@@ -484,8 +484,8 @@ WITH d AS (
   SELECT table_name, CASE WHEN op = 'delete' THEN before['id'] ELSE after['id'] END AS id, seq, op, after, ts_ms
   FROM db_changes WHERE ts_ms < epoch_ms(TIMESTAMP '2025-09-04 00:00:00')
 ), k AS (
-  SELECT table_name, id, arg_max(op, seq) AS op, arg_max(after, seq) AS row, arg_max(ts_ms, seq) AS last_ts,
-         arg_min(ts_ms, seq) AS first_ts
+  SELECT table_name, id, arg_max_null(op, seq) AS op, arg_max_null(after, seq) AS row, arg_max_null(ts_ms, seq) AS last_ts,
+         arg_min_null(ts_ms, seq) AS first_ts
   FROM d WHERE id IS NOT NULL GROUP BY ALL
 )
 SELECT table_name, id, row,
@@ -528,8 +528,8 @@ o AS (SELECT DISTINCT TRY_CAST(after['id'] AS BIGINT) AS order_id, TRY_CAST(afte
              try_strptime(after['create_time'], '%Y-%m-%d %H:%M:%S') AS create_time,
              TRY_CAST(after['total_amount'] AS DECIMAL(18,2)) AS total_amount
       FROM created WHERE table_name = 'order_info')
-SELECT user_id, arg_max(order_id, (create_time, order_id)) AS order_id, max(create_time) AS create_time,
-       arg_max(total_amount, (create_time, order_id)) AS total_amount
+SELECT user_id, arg_max_null(order_id, (create_time, order_id)) AS order_id, max(create_time) AS create_time,
+       arg_max_null(total_amount, (create_time, order_id)) AS total_amount
 FROM o WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
