@@ -90,9 +90,15 @@ APP_RECORD_SCHEMA = T.StructType(
 
 
 def is_json_object(line: Column) -> Column:
-    """True when the whole text is one strict JSON object."""
+    """True when the whole text is one strict JSON object.
+
+    The variant parser checks the syntax; it stops after the first value, so
+    the text must also open with ``{`` and close with ``}`` (JSON whitespace
+    aside), which rules out scalars, arrays and trailing text.
+    """
     parsed = F.try_parse_json(line)
-    return F.coalesce(parsed.isNotNull() & (F.schema_of_variant(parsed).startswith("OBJECT")), F.lit(False))
+    shaped = line.rlike(r"^[ \t\r\n]*\{") & line.rlike(r"\}[ \t\r\n]*$")
+    return F.coalesce(parsed.isNotNull() & shaped, F.lit(False))
 
 
 def parse_app_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
