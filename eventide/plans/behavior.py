@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.hashing import polynomial_slot
 from eventide.operators.windows import cumulating_steps, sessionize, top_n, tumbling_start, window_counts
+from eventide.session import run_folder
+from eventide.sinks.files import overwrite_partitions
 from eventide.sources.tables import read_table
 
 HOUR = 3600
@@ -245,6 +247,60 @@ def sample_rows(behavior: DataFrame, fraction: float = 0.01, seed: int = 42, rep
     return behavior.sample(withReplacement=replace, fraction=fraction, seed=seed)
 
 
+def partitioned_behavior(behavior: DataFrame) -> DataFrame:
+    """The behaviour log with its UTC ``dt`` (yyyy-MM-dd) and ``hour`` partition columns."""
+    t = F.timestamp_seconds("ts")
+    return behavior.withColumn("dt", F.date_format(t, "yyyy-MM-dd")).withColumn("hour", F.hour(t))
+
+
+def write_behavior_partitions(behavior: DataFrame, path: str) -> DataFrame:
+    """Write the log partitioned by ``dt`` and ``hour`` (replacing only the partitions present) and read it back."""
+    overwrite_partitions(partitioned_behavior(behavior), path, ["dt", "hour"])
+    back = behavior.sparkSession.read.schema(
+        "user_id long, item_id long, category_id int, behavior string, ts long, dt string, hour int"
+    ).parquet(path)
+    return back
+
+
+def window_early_fire(behavior: DataFrame, size_s: int = HOUR, fire_every_s: int = 600) -> DataFrame:
+    """Provisional page-view counts of each tumbling window every ``fire_every_s`` of event time, then the final count.
+
+    Each provisional row counts the window's rows with a time before the
+    firing point; the last row of a window (``is_final``) fires at the
+    window's end.  Counts are taken per firing step and accumulated, so every
+    row is counted once.
+    """
+    pv = _views(behavior).select("ts")
+    steps = size_s // fire_every_s
+    d = pv.select(
+        (F.floor(F.col("ts") / size_s) * size_s).alias("start_s"),
+        F.floor((F.col("ts") % size_s) / fire_every_s).cast("int").alias("step"),
+    )
+    per_step = d.groupBy("start_s", "step").agg(F.count(F.lit(1)).alias("n"))
+    windows = per_step.select("start_s").distinct()
+    grid = windows.select("start_s", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step"))
+    g = grid.join(per_step, ["start_s", "step"], "left")
+    w = Window.partitionBy("start_s").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    return g.select(
+        F.timestamp_seconds("start_s").alias("window_start"),
+        F.timestamp_seconds(F.col("start_s") + size_s).alias("window_end"),
+        F.timestamp_seconds(F.col("start_s") + (F.col("step") + 1) * fire_every_s).alias("fired_at"),
+        F.sum(F.coalesce("n", F.lit(0))).over(w).cast("long").alias("pv_so_far"),
+        (F.col("step") == steps - 1).alias("is_final"),
+    )
+
+
+WINDOW_EARLY_FIRE_SQL = """
+WITH pv AS (SELECT ts FROM user_behavior WHERE behavior = 'pv'),
+w AS (SELECT DISTINCT ts // 3600 AS h FROM pv),
+g AS (SELECT h, k FROM w CROSS JOIN range(1, 7) AS t(k))
+SELECT make_timestamp(g.h * 3600 * 1000000) AS window_start, make_timestamp((g.h + 1) * 3600 * 1000000) AS window_end,
+       make_timestamp((g.h * 3600 + g.k * 600) * 1000000) AS fired_at, count(pv.ts) AS pv_so_far, g.k = 6 AS is_final
+FROM g LEFT JOIN pv ON pv.ts // 3600 = g.h AND pv.ts < g.h * 3600 + g.k * 600
+GROUP BY g.h, g.k
+"""
+
+
 # --- table wrappers -------------------------------------------------------
 
 
@@ -294,3 +350,11 @@ def sample_bucket_report(spark: SparkSession, base: str) -> DataFrame:
 
 def sample_rows_report(spark: SparkSession, base: str) -> DataFrame:
     return sample_rows(_behavior(spark, base))
+
+
+def behavior_partitioned_write_report(spark: SparkSession, base: str) -> DataFrame:
+    return write_behavior_partitions(_behavior(spark, base), run_folder(spark, "behavior_partitioned_write"))
+
+
+def window_early_fire_report(spark: SparkSession, base: str) -> DataFrame:
+    return window_early_fire(_behavior(spark, base))

@@ -67,3 +67,36 @@ def test_sample_rows_is_sub_multiset(spark, sf001):
     assert abs(k - 0.01 * n) <= 5 * (0.01 * 0.99 * n) ** 0.5
     assert s.exceptAll(df).count() == 0
     assert sorted(s.collect()) == sorted(B.sample_rows(df).collect())
+
+
+def test_partitioned_write_round_trip_and_rerun(spark, sf001):
+    from eventide.session import run_folder
+
+    df = read_table(spark, sf001, "user_behavior")
+    path = run_folder(spark, "partitioned-test")
+    first = B.write_behavior_partitions(df, path)
+    expected = B.partitioned_behavior(df)
+    assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
+    # Rewriting one day replaces only that day's partitions.
+    one_day = df.where(F.to_date(F.timestamp_seconds("ts")) == F.lit("2025-09-02").cast("date"))
+    again = B.write_behavior_partitions(one_day, path)
+    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+
+
+@pytest.mark.parametrize("table_set", ["sf001", "odd"])
+def test_window_early_fire_matches_sql(spark, request, table_set):
+    base = request.getfixturevalue(table_set)
+    assert assert_same_rows(B.window_early_fire(read_table(spark, base, "user_behavior")), B.WINDOW_EARLY_FIRE_SQL, base) > 0
+
+
+def test_compact_files_keeps_rows(spark, sf001, tmp_path_factory):
+    from eventide.session import run_folder
+    from eventide.sinks.files import compact_files
+
+    root = run_folder(spark, "compact-test")
+    lines = read_table(spark, sf001, "access_log")
+    lines.repartition(40).write.parquet(f"{root}/small")
+    files = compact_files(spark, f"{root}/small", f"{root}/big", target_rows=2000)
+    back = spark.read.parquet(f"{root}/big")
+    assert files == 3
+    assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
