@@ -117,9 +117,34 @@ def read_table(spark: SparkSession, base: str, name: str, position: bool = False
     return df
 
 
-def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of its files (new files are picked up as they land)."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+def stream_files(
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    glob: str | None = None,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Watch ``folder`` for new files (optionally only names matching ``glob``) and read them as a stream."""
+    reader = spark.readStream.schema(schema).format(fmt)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base, name))
+    return reader.load(folder)
+
+
+def stream_table(
+    spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None, position: bool = False
+) -> DataFrame:
+    """Read table ``name`` as a stream: its file under ``base`` and any later ``name*.parquet`` files landing there.
+
+    With ``position`` each row carries its file name and row index, which
+    order the rows of one file and, with sortable file names, the files too.
+    """
+    df = stream_files(spark, base, SCHEMAS[name], f"{name}*.parquet", "parquet", max_files_per_trigger)
+    if name == "events":
+        df = df.withColumn("ts", F.col("ts").cast(T.TimestampType()))
+    if position:
+        df = df.select("*", F.col("_metadata.file_name").alias("pos_file"), F.col("_metadata.row_index").alias("pos_row"))
+    return df
