@@ -24,3 +24,10 @@ def java_string_hash(text: Column) -> Column:
     codes = F.transform(F.split(text, ""), lambda c: F.ascii(c).cast("long"))
     folded = F.aggregate(codes, F.lit(0).cast("long"), lambda h, c: F.pmod(h * 31 + c, F.lit(1 << 32)))
     return F.when(folded >= (1 << 31), folded - (1 << 32)).otherwise(folded).cast("int")
+
+
+def scaled_hash_code(text: Column, factor: int = 10) -> Column:
+    """Java string hash times ``factor``, wrapping at 32 bits like Java int arithmetic."""
+    product = java_string_hash(text).cast("long") * factor
+    wrapped = F.pmod(product, F.lit(1 << 32))
+    return F.when(wrapped >= (1 << 31), wrapped - (1 << 32)).otherwise(wrapped).cast("int")

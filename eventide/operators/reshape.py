@@ -57,3 +57,28 @@ def split_stream(df: DataFrame, route: Column, routes: Sequence[str]) -> dict[st
     """Name each row's output with ``route`` and return one filtered DataFrame per route name."""
     tagged = df.withColumn("_route", route)
     return {r: tagged.where(F.col("_route") == r).drop("_route") for r in routes}
+
+
+def project_range(df: DataFrame, ranges: Sequence[tuple[int, int]] = (), exclude: Sequence[tuple[int, int]] = ()) -> DataFrame:
+    """Select (or omit) columns by 1-based inclusive position ranges."""
+    cols = df.columns
+    keep = set(range(1, len(cols) + 1)) if not ranges else {i for a, b in ranges for i in range(a, b + 1)}
+    drop = {i for a, b in exclude for i in range(a, b + 1)}
+    return df.select(*[cols[i - 1] for i in sorted(keep - drop) if 1 <= i <= len(cols)])
+
+
+def similar_to(col: Column, pattern: str) -> Column:
+    """SQL ``SIMILAR TO``: the SQL pattern (``%``, ``_``, regex alternation and classes) must match the whole text."""
+    regex = pattern.replace(".", r"\.").replace("%", ".*").replace("_", ".")
+    return col.rlike(f"^(?:{regex})$")
+
+
+def map_partitions(df: DataFrame, fn, schema: str) -> DataFrame:
+    """Run ``fn(partition_index, batches)`` once per partition over pandas batches (setup and teardown inside ``fn``)."""
+
+    def run(batches):
+        from pyspark import TaskContext
+
+        yield from fn(TaskContext.get().partitionId(), batches)
+
+    return df.mapInPandas(run, schema)

@@ -54,3 +54,12 @@ def text_money(image: str, field: str) -> Column:
 
 def text_time(image: str, field: str) -> Column:
     return F.try_to_timestamp(F.col(image)[field], F.lit(TIME_FORMAT))
+
+
+def change_feed(changes: DataFrame, startup: str = "initial") -> DataFrame:
+    """The landed change feed from a startup point: ``initial`` (snapshot rows, then changes) or ``latest`` (changes only)."""
+    if startup == "initial":
+        return changes
+    if startup == "latest":
+        return changes.where(F.col("op") != "read")
+    raise ValueError(f"unknown startup mode {startup}")

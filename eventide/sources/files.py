@@ -114,3 +114,38 @@ def load_incremental(df: DataFrame, mode: str, day: str, created: str = "create_
     if mode == "new_or_changed":
         return df.where(new | (F.to_date(changed) == d))
     raise ValueError(f"unknown extract mode {mode}")
+
+
+def decode_messages(records: DataFrame, fmt: str, schema: str, skip_bad: bool = True) -> DataFrame:
+    """Decode broker records (``value`` as text) from ``text``, ``csv`` or ``json`` into typed columns.
+
+    Broker metadata (partition, offset, timestamp) is kept when present; with
+    ``skip_bad`` records that do not decode are dropped.
+    """
+    meta = [c for c in ("topic", "partition", "offset", "timestamp") if c in records.columns]
+    value = F.col("value").cast("string")
+    if fmt == "text":
+        return records.select(*meta, value.alias("value"))
+    if fmt == "json":
+        from eventide.sources.logs import is_json_object
+
+        parsed, ok = F.from_json(value, schema), is_json_object(value)
+    else:
+        parsed = F.from_csv(value, schema)
+        ok = F.size(F.split(value, ",")) == len(schema.split(","))
+    out = records.select(*meta, parsed.alias("_r"), ok.alias("_ok"))
+    if skip_bad:
+        out = out.where("_ok")
+    return out.select(*meta, "_r.*")
+
+
+def parse_delimited(lines: DataFrame, schema: str, sep: str, line_col: str = "line") -> DataFrame:
+    """Typed rows from delimited log lines plus ``valid``: wrong field counts or unparsable values are flagged, not fatal."""
+    names = [f.strip().split()[0] for f in schema.split(",")]
+    types = [f.strip().split()[1] for f in schema.split(",")]
+    parts = F.split(F.col(line_col), sep)
+    cols = [F.get(parts, i).try_cast(t).alias(n) for i, (n, t) in enumerate(zip(names, types))]
+    ok = F.size(parts) == len(names)
+    for i, n in enumerate(names):
+        ok = ok & (F.get(parts, i).isNull() | F.get(parts, i).try_cast(types[i]).isNotNull())
+    return lines.select(*cols, F.coalesce(ok, F.lit(False)).alias("valid"), F.col(line_col).alias("raw"))

@@ -45,3 +45,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def stream_to_partitioned_files(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str]) -> None:
+    """Write a stream into time-bucket partitions (for example ``dt`` and ``hour``); files roll per micro-batch."""
+    query = (
+        stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()

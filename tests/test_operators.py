@@ -87,3 +87,40 @@ def test_reshape(spark):
     assert back == {"x": "1", "y": "2"}
     nested = spark.createDataFrame([((1, (2, "z")), [1])], "a struct<b:int,c:struct<d:int,e:string>>, arr array<int>")
     assert flatten_nested(nested).columns == ["a.b", "a.c.d", "a.c.e", "arr"]
+
+
+def test_hash_code_matches_java(spark):
+    from eventide.functions.hashing import java_string_hash, scaled_hash_code
+
+    def java(s):
+        h = 0
+        for ch in s:
+            h = (31 * h + ord(ch)) & 0xFFFFFFFF
+        return h - (1 << 32) if h >= 1 << 31 else h
+
+    words = ["", "a", "hello world", "zzzzzzzzzzzzzzzz"]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    got = df.select(java_string_hash(F.col("w")).alias("h"), scaled_hash_code(F.col("w")).alias("s")).collect()
+    for w, r in zip(words, got):
+        assert r.h == java(w)
+        x = (java(w) * 10) & 0xFFFFFFFF
+        assert r.s == (x - (1 << 32) if x >= 1 << 31 else x)
+
+
+def test_delimited_and_messages(spark):
+    from eventide.sources.files import decode_messages, parse_delimited
+
+    # Made-up log lines: one good, one with a bad number, one short.
+    lines = spark.createDataFrame([("1,pv,10",), ("2,pv,x",), ("3,pv",)], "line string")
+    got = [(r.id, r.valid) for r in parse_delimited(lines, "id long, kind string, ts long", ",").collect()]
+    assert got == [(1, True), (2, False), (3, False)]
+    recs = spark.createDataFrame([('{"a": 1}', 0), ("not json", 1)], "value string, offset long")
+    assert [tuple(r) for r in decode_messages(recs, "json", "a long").collect()] == [(0, 1)]
+
+
+def test_project_range_and_similar_to(spark):
+    from eventide.operators.reshape import project_range, similar_to
+
+    df = spark.createDataFrame([(1, 2, 3, 4, "abc")], "a int, b int, c int, d int, s string")
+    assert project_range(df, [(2, 4)], [(3, 3)]).columns == ["b", "d"]
+    assert df.select(similar_to(F.col("s"), "a%c").alias("m"), similar_to(F.col("s"), "(x|a)b").alias("n")).first() == (True, False)
