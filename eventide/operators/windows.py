@@ -58,6 +58,12 @@ def window_counts(
     per_row = size_us // slide_us
     d = df.select(*keys, pane_index(ts, slide_s).alias("_pane"), (first_window if first_window is not None else F.lit(1)).alias("_first"))
     panes = d.groupBy(*keys, "_pane", "_first").agg(F.count(F.lit(1)).alias("_n"))
+    # The pane counts are small, so adaptive execution would pack them into a
+    # few tasks, and the fan-out below would then run there.  A fixed hash
+    # partitioning on the keys keeps the fan-out spread over the cluster and
+    # already satisfies the per-window aggregation, so it adds no shuffle.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    panes = panes.repartition(parts, *keys) if keys else panes.repartition(parts, "_pane")
     # Window j (1..per_row) of a row in pane p ends at (p + j) * slide.
     fanned = panes.where(F.col("_first") <= per_row).select(
         *keys, "_n", F.explode(F.sequence(F.col("_pane") + F.col("_first"), F.col("_pane") + per_row)).alias("_end_pane")
