@@ -120,13 +120,18 @@ def sessionize(
     """Tag each row with the start of its inactivity session.
 
     A new session starts when the gap to the key's previous row is at least
-    ``gap_s``.  Runs in one pass: ``lag`` marks session starts and a running
-    max carries the start forward, all within the key's partition.
+    ``gap_s``.  The previous row comes from the day-blocked lag and the
+    session start from a blocked running maximum, so a very active key is
+    spread over many tasks.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(ts), *[F.col(c) for c in order])
-    prev = F.lag(ts).over(w)
-    gap = epoch_micros(ts) - epoch_micros(prev)
-    start = F.when(prev.isNull() | (gap >= _micros(gap_s)), F.col(ts))
-    d = df.withColumn("_sess_start", start)
-    d = d.withColumn(out, F.max("_sess_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    from eventide.operators.sequences import day_block, keyed_lags, keyed_running
+
+    block = day_block(ts)
+    d = keyed_lags(df, keys, [ts, *order], [ts], 1, block, prefix="_sess_prev")
+    prev = F.col(f"_sess_prev1_{ts}")
+    new = F.when(prev.isNull() | (epoch_micros(ts) - epoch_micros(prev) >= _micros(gap_s)), 1).otherwise(0)
+    # Session starts only grow along the order, so a row's session start is
+    # the running maximum of the start times seen so far.
+    d = d.withColumn("_sess_start", F.when(new == 1, F.col(ts))).drop(f"_sess_prev1_{ts}")
+    d = keyed_running(d, keys, [ts, *order], "_sess_start", out, "max", block)
     return d.drop("_sess_start")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.sequences import hour_block, keyed_running
+from eventide.operators.sequences import keyed_running
 from eventide.operators.windows import top_n, window_counts
 from eventide.sources.tables import read_table
 
@@ -19,9 +19,9 @@ CAP_KEYS = ["user_id", "ad_id", "day"]
 def number_clicks(clicks: DataFrame) -> DataFrame:
     """Add ``day`` (UTC) and ``click_no``: the click's 1-based number within its user, ad and day."""
     d = clicks.withColumn("event_time", F.timestamp_seconds("ts")).withColumn("day", F.to_date("event_time"))
-    return keyed_running(
-        d, CAP_KEYS, ["ts", "pos_file", "pos_row"], F.lit(1), "click_no", "count", hour_block("event_time")
-    )
+    # Minute blocks: even a bot's clicks on one ad in one day spread over many tasks.
+    minute = F.floor(F.col("ts") / 60)
+    return keyed_running(d, CAP_KEYS, ["ts", "pos_file", "pos_row"], F.lit(1), "click_no", "count", minute)
 
 
 def ad_click_cap(clicks: DataFrame, limit: int = 100) -> DataFrame:

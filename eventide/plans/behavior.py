@@ -161,7 +161,7 @@ FROM user_behavior GROUP BY item_id
 def user_sessions(behavior: DataFrame, gap_s: int = 1800) -> DataFrame:
     """Per user, sessions closed by ``gap_s`` of inactivity, with their size and span."""
     d = _event_time(behavior.select("user_id", "item_id", "behavior", "ts"))
-    d = sessionize(d, ["user_id"], "event_time", gap_s, out="session_start")
+    d = sessionize(d, ["user_id"], "event_time", gap_s, out="session_start", order=["item_id", "behavior"])
     out = d.groupBy("user_id", "session_start").agg(
         F.max("event_time").alias("_last"),
         F.count(F.lit(1)).alias("events"),

@@ -102,7 +102,14 @@ def is_json_object(line: Column) -> Column:
 
 
 def parse_app_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``good`` (the line is a JSON object) and ``rec`` (its typed fields) to app log lines."""
-    good = is_json_object(F.col(line_col))
-    rec = F.when(good, F.from_json(F.col(line_col), APP_RECORD_SCHEMA, {"mode": "PERMISSIVE"}))
+    """Add ``good`` (the line is a JSON object) and ``rec`` (its typed fields) to app log lines.
+
+    Each line is parsed once into a variant; the typed fields are then read
+    from the variant's binary form instead of parsing the text again.
+    """
+    line = F.col(line_col)
+    v = F.try_parse_json(line)
+    shaped = line.rlike(r"^[ \t\r\n]*\{") & line.rlike(r"\}[ \t\r\n]*$")
+    good = F.coalesce(v.isNotNull() & shaped, F.lit(False))
+    rec = F.when(good, F.try_variant_get(v, "$", APP_RECORD_SCHEMA.simpleString()))
     return lines.select("*", good.alias("good"), rec.alias("rec"))
