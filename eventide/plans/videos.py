@@ -7,9 +7,10 @@ single small final sort, so only k rows per partition travel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.ordering import global_ordinal
 from eventide.operators.windows import global_top_n, top_n
 from eventide.sources.tables import read_table
 
@@ -82,8 +83,8 @@ def related_category_rank(videos: DataFrame, n: int = 50) -> DataFrame:
     hits = related.join(cats, "video_id").groupBy(F.col("category_name").alias("category")).agg(
         F.count(F.lit(1)).alias("hits")
     )
-    ranked = global_top_n(hits, [F.col("hits").desc(), F.col("category").asc()], 1 << 30)
-    return ranked.select("rank", "category", "hits")
+    ranked = global_ordinal(hits, [F.col("hits").desc(), F.col("category").asc()], out="rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "category", "hits")
 
 
 RELATED_CATEGORY_RANK_SQL = f"""
@@ -160,7 +161,8 @@ def rank_packed_scores(videos: DataFrame) -> DataFrame:
         "packed_ids",
         F.inline(F.arrays_zip(F.split("packed_ids", ",").alias("video_id"), F.split("packed_views", ",").alias("views"))),
     ).withColumn("views", F.col("views").cast("long"))
-    ranked = top_n(unpacked, ["uploader"], [F.col("views").desc()], 1 << 30, ties=True)
+    by_views = Window.partitionBy("uploader").orderBy(F.col("views").desc())
+    ranked = unpacked.withColumn("rank", F.rank().over(by_views).cast("int"))
     return ranked.select("uploader", "video_id", "views", "rank", "packed_ids")
 
 

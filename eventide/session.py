@@ -45,3 +45,20 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/eventide/{job}/{uuid.uuid4().hex}"
+
+
+def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Settings sized for an input: file splits of ``partition_bytes`` and about two shuffle partitions per split.
+
+    Shuffle partitions are kept at least twice the cores so every core has
+    work; adaptive execution still coalesces small stages and splits skewed
+    partitions at run time.
+    """
+    splits = max(1, input_bytes // partition_bytes)
+    shuffle = max(2 * cores, 2 * splits)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }

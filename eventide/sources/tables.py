@@ -100,7 +100,11 @@ def read_table(spark: SparkSession, base: str, name: str, position: bool = False
     With ``position`` the result carries ``pos_file`` (the file's name) and
     ``pos_row`` (the row's index inside the file): together they give the
     stored, arrival order without any shuffle or global sort.
+
+    All times in these tables are UTC and the jobs derive days and hours from
+    them, so the session time zone is pinned to UTC.
     """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -142,6 +146,7 @@ def stream_table(
     With ``position`` each row carries its file name and row index, which
     order the rows of one file and, with sortable file names, the files too.
     """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = stream_files(spark, base, SCHEMAS[name], f"{name}*.parquet", "parquet", max_files_per_trigger)
     if name == "events":
         df = df.withColumn("ts", F.col("ts").cast(T.TimestampType()))
