@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -186,6 +187,7 @@ def pattern_sequence(
     steps: Sequence[SeqStep],
     within: float,
     id_col: str,
+    block: float | None = None,
 ) -> DataFrame:
     """Complete sequences and timed-out partial sequences per key.
 
@@ -194,8 +196,16 @@ def pattern_sequence(
     dropped); ``followed_by`` steps skip rows that do not match.  A sequence
     not complete within ``within`` of its first row (or by the end of input)
     is reported as ``timeout`` with the rows matched so far.
+
+    A sequence only looks ``within`` ahead of its start, so each key's rows are
+    cut into time blocks of ``block`` (at least ``within``; default ten times
+    it) and the first ``within`` of every block is copied to the block before.
+    Each (key, block) is matched on its own, starting sequences only at the
+    rows it owns, so a key with a huge share of the rows spreads over many
+    tasks and the result is unchanged.
     """
     ts = order[0]
+    span = max(block or 10 * within, within)
     plan = [s for s in steps for _ in range(s.times)]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -203,7 +213,7 @@ def pattern_sequence(
         rows = pdf.to_dict("records")
         out = []
         for i, first in enumerate(rows):
-            if not plan[0].condition(first):
+            if not first["_owned"] or not plan[0].condition(first):
                 continue
             got = [i]
             j = i + 1
@@ -244,4 +254,11 @@ def pattern_sequence(
 
     key_types = ", ".join(f"{k} {dict(df.dtypes)[k]}" for k in keys)
     schema = f"{key_types}, kind string, start_ts double, end_ts double, steps_matched int, ids array<bigint>"
-    return df.groupBy(*keys).applyInPandas(run, schema)
+    timed = df.where(F.col(ts).isNotNull())
+    own = F.floor(F.col(ts) / span)
+    # Rows in the first ``within`` of a block are also needed by the block before.
+    copies = F.when(F.col(ts) - own * span <= within, F.array(F.struct(own.alias("b"), F.lit(True).alias("o")), F.struct((own - 1).alias("b"), F.lit(False).alias("o")))).otherwise(
+        F.array(F.struct(own.alias("b"), F.lit(True).alias("o")))
+    )
+    spread = timed.select("*", F.inline(copies)).withColumnRenamed("b", "_block").withColumnRenamed("o", "_owned")
+    return spread.groupBy(*keys, "_block").applyInPandas(run, schema)

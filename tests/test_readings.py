@@ -134,3 +134,15 @@ def test_registered_pattern_queries_run(spark, sf001):
     assert R.match_rows_dips(ev).count() > 0
     kinds = {r.kind for r in R.signup_to_purchase(ev).collect()}
     assert kinds == {"match", "timeout"}
+
+
+def test_pattern_sequence_blocks_do_not_change_results(spark, sf001):
+    ev = read_table(spark, sf001, "events").where("value IS NOT NULL").select(
+        "user_id", (F.unix_micros("ts") / 1e6).alias("t"), "event_id", "event_type"
+    )
+    steps = [SeqStep("signup", lambda r: r["event_type"] == "signup"), SeqStep("purchase", lambda r: r["event_type"] == "purchase")]
+    small = pattern_sequence(ev, ["user_id"], ["t", "event_id"], steps, 86400.0, "event_id", block=86400.0)
+    large = pattern_sequence(ev, ["user_id"], ["t", "event_id"], steps, 86400.0, "event_id", block=1e12)
+    a = sorted((r.user_id, r.kind, tuple(r.ids)) for r in small.collect())
+    b = sorted((r.user_id, r.kind, tuple(r.ids)) for r in large.collect())
+    assert a == b and a
