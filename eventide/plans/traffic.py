@@ -214,15 +214,25 @@ def write_hourly_partitions(lines: DataFrame, out: str) -> DataFrame:
     """Write valid access rows partitioned by ``dt`` and ``hour`` and record commit points.
 
     Partitions are written with dynamic overwrite (only the hours present are
-    replaced); the commit report is stored beside them as ``_commits`` so a
-    reader can tell complete hours from open ones.
+    replaced); hours already marked committed by an earlier run are never
+    rewritten.  The commit report is stored beside the rows as ``_commits``
+    (a new version per run, the newest is current) so a reader can tell
+    complete hours from open ones.
     """
+    spark = lines.sparkSession
+    from eventide.streaming.common import read_or_empty
+
+    committed = read_or_empty(spark, f"{out}/_commits/current", "hour_start timestamp, rows long, commit_position long, rows_after_commit long")
+    done = committed.where(F.col("commit_position").isNotNull()).select(F.col("hour_start").alias("_done"))
     parsed = parse_access_log(lines).where("valid").select("ip", "user_id", "ts", "method", "url")
-    rows = parsed.withColumn("dt", F.date_format("ts", "yyyy-MM-dd")).withColumn("hour", F.hour("ts"))
+    rows = parsed.join(F.broadcast(done), F.date_trunc("hour", F.col("ts")) == F.col("_done"), "left_anti")
+    rows = rows.withColumn("dt", F.date_format("ts", "yyyy-MM-dd")).withColumn("hour", F.hour("ts"))
     overwrite_partitions(rows, f"{out}/rows", ["dt", "hour"])
     report = hourly_partition_commit(lines)
-    report.write.mode("overwrite").parquet(f"{out}/_commits")
-    return report.sparkSession.read.parquet(f"{out}/_commits")
+    staged = f"{out}/_commits/next"
+    report.write.mode("overwrite").parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(f"{out}/_commits/current")
+    return spark.read.parquet(f"{out}/_commits/current")
 
 
 # --- table wrappers -------------------------------------------------------

@@ -47,3 +47,18 @@ def test_late_rows_worked_example(spark):
     df = spark.createDataFrame([(l, "f", i) for i, l in enumerate(lines)], "line string, pos_file string, pos_row long")
     late = sorted(r.ts.strftime("%H:%M:%S") for r in T.late_rows(df, size_s=60, slide_s=5).collect())
     assert late == ["10:23:50", "10:24:50", "10:24:54"]
+
+
+def test_hourly_partitions_rerun_keeps_committed_hours(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from eventide.session import run_folder
+
+    out = run_folder(spark, "hourly-test")
+    lines = read_table(spark, sf001, "access_log", position=True)
+    first = T.write_hourly_partitions(lines, out)
+    n = spark.read.parquet(f"{out}/rows").count()
+    assert n == T.access_log_ingest(read_table(spark, sf001, "access_log")).where("valid").count()
+    T.write_hourly_partitions(lines, out)
+    assert spark.read.parquet(f"{out}/rows").count() == n
+    assert first.where(F.col("commit_position").isNotNull()).count() > 0
