@@ -56,9 +56,9 @@ def test_hourly_partitions_rerun_keeps_committed_hours(spark, sf001):
 
     out = run_folder(spark, "hourly-test")
     lines = read_table(spark, sf001, "access_log", position=True)
-    first = T.write_hourly_partitions(lines, out)
+    committed = T.write_hourly_partitions(lines, out).where(F.col("commit_position").isNotNull()).count()
+    assert committed > 0
     n = spark.read.parquet(f"{out}/rows").count()
     assert n == T.access_log_ingest(read_table(spark, sf001, "access_log")).where("valid").count()
     T.write_hourly_partitions(lines, out)
     assert spark.read.parquet(f"{out}/rows").count() == n
-    assert first.where(F.col("commit_position").isNotNull()).count() > 0
