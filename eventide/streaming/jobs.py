@@ -332,3 +332,33 @@ def ad_daily_counts_stream(spark: SparkSession, base: str, out: str, max_files:
     run_available(stream_table(spark, base, "ad_click_log", max_files), process, f"{out}/_ck")
     counts = read_batches(spark, f"{out}/counts", "day date, province string, city string, ad_id long, clicks long")
     return counts.groupBy("day", "province", "city", "ad_id").agg(F.sum("clicks").cast("long").alias("clicks"))
+
+
+def ad_blacklist_stream(spark: SparkSession, base: str, out: str, threshold: int = 30, max_files: int | None = None) -> DataFrame:
+    """Blacklist users as clicks stream in; the blacklist survives restarts and filters later clicks.
+
+    Each batch drops clicks of users blocked by earlier batches, numbers the
+    remaining clicks per user, ad and day on top of the counts stored by
+    earlier batches, and stores the users whose count reaches ``threshold``
+    together with its own counts, both keyed by batch id.
+    """
+    keys = ["user_id", "ad_id", "day"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        blocked = read_batches(spark, f"{out}/blacklist", "user_id long", before=batch_id).select("user_id").distinct()
+        clicks = batch.join(blocked, "user_id", "left_anti")
+        clicks = clicks.withColumn("event_time", F.timestamp_seconds("ts")).withColumn("day", F.to_date("event_time"))
+        prior = read_batches(spark, f"{out}/counts", "user_id long, ad_id long, day date, clicks long", before=batch_id)
+        prior = prior.groupBy(*keys).agg(F.sum("clicks").alias("_prior"))
+        numbered = keyed_running(clicks, keys, ["ts", "pos_file", "pos_row"], F.lit(1), "_k", "count", F.floor(F.col("ts") / 60))
+        numbered = numbered.join(prior, keys, "left").withColumn("click_no", F.col("_k") + F.coalesce("_prior", F.lit(0)))
+        reached = numbered.where(F.col("click_no") == threshold)
+        first = reached.groupBy("user_id").agg(F.min(F.struct("event_time", "ad_id", "day")).alias("b"))
+        write_batch(
+            first.select("user_id", F.col("b.event_time").alias("blocked_at"), F.col("b.ad_id").alias("ad_id"), F.col("b.day").alias("day")),
+            f"{out}/blacklist", batch_id,
+        )
+        write_batch(clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks")), f"{out}/counts", batch_id)
+
+    run_available(stream_table(spark, base, "ad_click_log", max_files, position=True), process, f"{out}/_ck")
+    return read_batches(spark, f"{out}/blacklist", "user_id long, blocked_at timestamp, ad_id long, day date").drop("batch")

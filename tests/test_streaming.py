@@ -102,3 +102,20 @@ def test_ad_daily_counts_stream(spark, sf001):
 def test_stream_entry_points_match_sql(spark, sf001):
     assert assert_same_rows(S.stream_dedup_behavior_report(spark, sf001), S.STREAM_DEDUP_BEHAVIOR_SQL, sf001) > 0
     assert assert_same_rows(S.app_log_layers_report(spark, sf001), S.APP_LOG_LAYERS_SQL, sf001) == 4
+
+
+def test_ad_blacklist_stream(spark, sf001):
+    from eventide.plans import ads as A
+
+    out = run_folder(spark, "blacklist-single")
+    single = jobs.ad_blacklist_stream(spark, sf001, out)
+    _same(single, A.ad_blacklist(read_table(spark, sf001, "ad_click_log", position=True)))
+    paths, incoming = _staged(sf001, "ad_click_log")
+    out2 = run_folder(spark, "blacklist-restart")
+    stage(paths, incoming, 1)
+    jobs.ad_blacklist_stream(spark, incoming, out2, max_files=1)
+    stage(paths, incoming, 3)
+    again = jobs.ad_blacklist_stream(spark, incoming, out2, max_files=1)
+    # Each user is blocked once, whatever the batching.
+    users = [r.user_id for r in again.collect()]
+    assert len(users) == len(set(users)) and set(users) == {r.user_id for r in single.collect()}
