@@ -362,3 +362,91 @@ def ad_blacklist_stream(spark: SparkSession, base: str, out: str, threshold: int
 
     run_available(stream_table(spark, base, "ad_click_log", max_files, position=True), process, f"{out}/_ck")
     return read_batches(spark, f"{out}/blacklist", "user_id long, blocked_at timestamp, ad_id long, day date").drop("batch")
+
+
+# --- order payment status with event-time timers --------------------------------
+
+ORDER_STATUS_OUTPUT = "order_id long, status string, create_ts timestamp, pay_ts timestamp, deadline timestamp, version long"
+_ORDER_STATUS_STATE = "create_s long, pay_s long, version long, emitted string"
+
+
+def _order_status_timer(deadline_s: int, orphan_wait_s: int, grace_s: int):
+    import pandas as pd
+
+    def emit(order_id, status, c, p, version):
+        to_ts = lambda s: None if s is None else pd.Timestamp(int(s), unit="s")
+        deadline = None if c is None else to_ts(c + deadline_s)
+        return pd.DataFrame(
+            [(order_id, status, to_ts(c), to_ts(p), deadline, version)],
+            columns=["order_id", "status", "create_ts", "pay_ts", "deadline", "version"],
+        )
+
+    def fn(key, batches, state):
+        order_id = int(key[0])
+        c = p = None
+        version, emitted = 0, None
+        if state.exists:
+            c, p, version, emitted = state.get
+        if state.hasTimedOut:
+            status = "timeout" if c is not None and p is None else ("no_create" if c is None and p is not None else emitted)
+            state.remove()
+            if status != emitted:
+                yield emit(order_id, status, c, p, version + 1)
+            return
+        for pdf in batches:
+            for kind, ts in zip(pdf["event_type"].tolist(), pdf["ts"].tolist()):
+                if kind == "create":
+                    c = ts if c is None else min(c, ts)
+                elif kind == "pay":
+                    p = ts if p is None else min(p, ts)
+        status = None
+        if c is not None and p is not None:
+            status = "paid" if p < c + deadline_s else "paid_late"
+            wake = max(c + deadline_s, p) + grace_s
+        elif c is not None:
+            wake = c + deadline_s
+        else:
+            wake = p + orphan_wait_s
+        if status is not None and status != emitted:
+            version += 1
+            emitted = status
+            yield emit(order_id, status, c, p, version)
+        state.update((c, p, version, emitted))
+        state.setTimeoutTimestamp(int(wake) * 1000)
+
+    return fn
+
+
+def order_status_stream(
+    spark: SparkSession,
+    base: str,
+    out: str,
+    deadline_s: int = 900,
+    delay: str = "2 minutes",
+    orphan_wait_s: int = 900,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Order payment status from the order log as a stream, with per-order event-time timers.
+
+    A create arms a timer at its deadline; a pay before the watermark passes it
+    settles the order as ``paid`` or ``paid_late``; an expired timer emits
+    ``timeout``; a pay whose create never arrives within ``orphan_wait_s`` is
+    ``no_create``.  Rows are versioned per order, so the final status is the
+    latest version (a late correction supersedes an earlier row).
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    src = stream_table(spark, base, "order_log", max_files).where(F.col("event_type").isin("create", "pay"))
+    src = src.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
+    src = src.dropDuplicatesWithinWatermark(["order_id", "event_type", "tx_id", "ts"])
+    statuses = src.groupBy("order_id").applyInPandasWithState(
+        _order_status_timer(deadline_s, orphan_wait_s, 60),
+        ORDER_STATUS_OUTPUT,
+        _ORDER_STATUS_STATE,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    run_available_to_files(statuses, f"{out}/status", f"{out}/_ck")
+    rows = spark.read.schema(ORDER_STATUS_OUTPUT).parquet(f"{out}/status")
+    latest = rows.groupBy("order_id").agg(F.max_by(F.struct("status", "create_ts", "pay_ts", "deadline"), "version").alias("s"))
+    return latest.select("order_id", "s.*")

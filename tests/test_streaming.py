@@ -119,3 +119,23 @@ def test_ad_blacklist_stream(spark, sf001):
     # Each user is blocked once, whatever the batching.
     users = [r.user_id for r in again.collect()]
     assert len(users) == len(set(users)) and set(users) == {r.user_id for r in single.collect()}
+
+
+def test_order_status_stream_with_timers(spark, sf001):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from eventide.plans import orders as O
+
+    paths, incoming = _staged(sf001, "order_log", parts=4)
+    out = run_folder(spark, "order-status-stream")
+    stage(paths, incoming, 2)
+    jobs.order_status_stream(spark, incoming, out, max_files=1)
+    stage(paths, incoming, 4)
+    jobs.order_status_stream(spark, incoming, out, max_files=1)
+    # A made-up closing event far in the future moves event time past every deadline.
+    closing = pa.table({"order_id": [-1], "event_type": ["create"], "tx_id": [""], "ts": [4_000_000_000]})
+    pq.write_table(closing, os.path.join(incoming, "order_log-999.parquet"))
+    got = jobs.order_status_stream(spark, incoming, out, max_files=1).where("order_id <> -1")
+    want = O.order_status(read_table(spark, sf001, "order_log"))
+    _same(got, want)
