@@ -120,18 +120,38 @@ def sessionize(
     """Tag each row with the start of its inactivity session.
 
     A new session starts when the gap to the key's previous row is at least
-    ``gap_s``.  The previous row comes from the day-blocked lag and the
-    session start from a blocked running maximum, so a very active key is
-    spread over many tasks.
+    ``gap_s``.  Rows are shuffled once, by key and day, and sessionized inside
+    each day; a small per-day summary (first and last time, latest session
+    start) carries sessions across midnight, so a very active key is spread
+    over as many tasks as it has days.
     """
-    from eventide.operators.sequences import day_block, keyed_lags, keyed_running
-
-    block = day_block(ts)
-    d = keyed_lags(df, keys, [ts, *order], [ts], 1, block, prefix="_sess_prev")
-    prev = F.col(f"_sess_prev1_{ts}")
-    new = F.when(prev.isNull() | (epoch_micros(ts) - epoch_micros(prev) >= _micros(gap_s)), 1).otherwise(0)
-    # Session starts only grow along the order, so a row's session start is
-    # the running maximum of the start times seen so far.
-    d = d.withColumn("_sess_start", F.when(new == 1, F.col(ts))).drop(f"_sess_prev1_{ts}")
-    d = keyed_running(d, keys, [ts, *order], "_sess_start", out, "max", block)
-    return d.drop("_sess_start")
+    gap = _micros(gap_s)
+    us = epoch_micros(ts)
+    d = df.withColumn("_blk", F.floor(F.unix_seconds(F.col(ts)) / 86400))
+    w_in = Window.partitionBy(*keys, "_blk").orderBy(F.col(ts).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in order])
+    d = d.withColumn("_prev", F.lag(F.col(ts)).over(w_in))
+    inner_new = F.col("_prev").isNotNull() & (us - epoch_micros("_prev") >= gap)
+    summary = d.groupBy(*keys, "_blk").agg(
+        F.min(ts).alias("_first"),
+        F.max(ts).alias("_last"),
+        F.max(F.when(inner_new, F.col(ts))).alias("_inner_start"),
+    )
+    w_blocks = Window.partitionBy(*keys).orderBy(F.col("_blk").asc_nulls_last())
+    prev_last = F.lag("_last").over(w_blocks)
+    first_new = prev_last.isNull() | (epoch_micros("_first") - epoch_micros(prev_last) >= gap)
+    summary = summary.select(*keys, "_blk", first_new.alias("_first_new"), "_first", "_inner_start")
+    block_start = F.greatest(F.col("_inner_start"), F.when(F.col("_first_new"), F.col("_first")))
+    summary = summary.select(
+        *keys, "_blk", "_first_new",
+        F.max(block_start).over(w_blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    )
+    renamed = summary.select(*[F.col(k).alias(f"_s_{k}") for k in [*keys, "_blk"]], "_first_new", "_carry")
+    cond = None
+    for k in [*keys, "_blk"]:
+        eq = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
+        cond = eq if cond is None else cond & eq
+    d = d.join(renamed, cond, "left").drop(*[f"_s_{k}" for k in [*keys, "_blk"]])
+    new = F.when(F.col("_prev").isNull(), F.col("_first_new")).otherwise(inner_new)
+    start = F.max(F.when(new, F.col(ts))).over(w_in.rowsBetween(Window.unboundedPreceding, 0))
+    d = d.withColumn(out, F.greatest(F.col("_carry"), start))
+    return d.drop("_blk", "_prev", "_first_new", "_carry")

@@ -100,3 +100,29 @@ def test_compact_files_keeps_rows(spark, sf001, tmp_path_factory):
     back = spark.read.parquet(f"{root}/big")
     assert files == 3
     assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
+
+
+def test_sessions_cross_midnight_brute_force(spark):
+    import random
+
+    from eventide.operators.windows import sessionize
+
+    rng = random.Random(7)
+    rows = []
+    for user in (1, 2, None):
+        t = 1756684800 - 3600
+        for _ in range(300):
+            t += rng.choice([5, 60, 600, 1799, 1800, 1801, 7200, 40000])
+            rows.append((user, t))
+    rows += [(1, rows[3][1]), (1, rows[3][1])]  # repeated times
+    df = spark.createDataFrame(rows, "user_id long, ts long").withColumn("event_time", F.timestamp_seconds("ts"))
+    got = {(r.user_id, r.ts, r.s.timestamp()) for r in sessionize(df, ["user_id"], "event_time", 1800, out="s").collect()}
+    want = set()
+    for user in (1, 2, None):
+        start = prev = None
+        for t in sorted(t for u, t in rows if u == user):
+            if prev is None or t - prev >= 1800:
+                start = t
+            want.add((user, t, float(start)))
+            prev = t
+    assert got == want
