@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from eventide.sources.tables import read_table
 
-# Tokens are separated by line breaks and single spaces; nothing else is
-# normalised (case, punctuation, tabs and Unicode are kept as stored).
-TOKEN_SEPARATORS = "[\\n\\r ]"
-
-
 def word_count(df: DataFrame, col: str = "text") -> DataFrame:
-    """One row per distinct token with its number of occurrences; counts combine map-side."""
-    tokens = df.select(F.explode(F.split(F.col(col), TOKEN_SEPARATORS)).alias("word")).where(F.col("word") != "")
+    """One row per distinct token with its number of occurrences; counts combine map-side.
+
+    Tokens are separated by line breaks and single spaces; nothing else is
+    normalised (case, punctuation, tabs and Unicode are kept as stored).
+    """
+    # Line breaks become spaces, so one single-character split does the work.
+    spaced = F.translate(F.col(col), "\r\n", "  ")
+    tokens = df.select(F.explode(F.split(spaced, " ")).alias("word")).where(F.col("word") != "")
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
