@@ -253,29 +253,34 @@ def order_enrich(changes: DataFrame, as_of: str = ENRICH_AS_OF) -> DataFrame:
     Dimension tables are the current state of the feed; they are joined by id
     and Spark picks broadcast or sort-merge joins from their measured size.
     """
-    wide = order_wide(changes).select("detail_id", "order_id", "user_id", "province_id", "sku_id")
     state = cdc_materialize(changes)
-    user = _dimension(state, "user_info").select(
+    return enrich_wide(order_wide(changes), lambda table: _dimension(state, table), as_of)
+
+
+def enrich_wide(wide: DataFrame, dimension, as_of: str = ENRICH_AS_OF) -> DataFrame:
+    """Add dimension attributes to wide order lines; ``dimension(table)`` gives ``(dim_id, row)`` for a source table."""
+    wide = wide.select("detail_id", "order_id", "user_id", "province_id", "sku_id")
+    user = dimension("user_info").select(
         F.col("dim_id").alias("user_id"),
         F.col("row")["gender"].alias("user_gender"),
         F.floor(F.datediff(F.lit(as_of).cast("date"), F.to_date(F.col("row")["birthday"])) / 365).cast("int").alias("user_age"),
     )
-    province = _dimension(state, "base_province").select(
+    province = dimension("base_province").select(
         F.col("dim_id").alias("province_id"),
         F.col("row")["name"].alias("province_name"),
         F.col("row")["area_code"].alias("province_area_code"),
         F.col("row")["iso_code"].alias("province_iso_code"),
         F.col("row")["iso_3166_2"].alias("province_3166_2_code"),
     )
-    sku = _dimension(state, "sku_info").select(
+    sku = dimension("sku_info").select(
         F.col("dim_id").alias("sku_id"),
         F.col("row")["spu_id"].try_cast("long").alias("spu_id"),
         F.col("row")["tm_id"].try_cast("long").alias("tm_id"),
         F.col("row")["category3_id"].try_cast("long").alias("category3_id"),
     )
-    spu = _dimension(state, "spu_info").select(F.col("dim_id").alias("spu_id"), F.col("row")["spu_name"].alias("spu_name"))
-    brand = _dimension(state, "base_trademark").select(F.col("dim_id").alias("tm_id"), F.col("row")["tm_name"].alias("tm_name"))
-    category = _dimension(state, "base_category3").select(
+    spu = dimension("spu_info").select(F.col("dim_id").alias("spu_id"), F.col("row")["spu_name"].alias("spu_name"))
+    brand = dimension("base_trademark").select(F.col("dim_id").alias("tm_id"), F.col("row")["tm_name"].alias("tm_name"))
+    category = dimension("base_category3").select(
         F.col("dim_id").alias("category3_id"), F.col("row")["name"].alias("category3_name")
     )
     d = wide.join(user, "user_id", "left").join(province, "province_id", "left").join(sku, "sku_id", "left")

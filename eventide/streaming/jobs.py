@@ -300,10 +300,31 @@ def payment_wide_stream(spark: SparkSession, out: str, before_s: int = 900, afte
     run_available_to_files(joined, f"{out}/payment_wide", f"{out}/_ck_payment_wide")
 
 
+def order_enrich_stream(spark: SparkSession, out: str) -> None:
+    """Stage 2b: enrich new wide order lines with the dimension tables as they stand when each batch runs."""
+    from eventide.plans.warehouse import enrich_wide
+
+    wide = spark.readStream.schema(
+        "detail_id long, order_id long, user_id long, province_id long, sku_id long, split_total_amount decimal(18,2), create_time timestamp"
+    ).parquet(f"{out}/order_wide")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        dims = dimension_tables(spark, out).cache()
+
+        def dimension(table: str) -> DataFrame:
+            return dims.where(F.col("sink_table") == f"dim_{table}").select(F.col("pk").try_cast("long").alias("dim_id"), "row")
+
+        write_batch(enrich_wide(batch, dimension), f"{out}/order_enriched", batch_id)
+        dims.unpersist()
+
+    run_available(wide, process, f"{out}/_ck_order_enrich")
+
+
 def warehouse_stream(spark: SparkSession, base: str, out: str, max_files: int | None = None) -> DataFrame:
-    """Run the linked stages (route, order wide, payment wide) over what is available and return payment wide rows."""
+    """Run the linked stages (route, order wide, enrichment, payment wide) over what is available; return payment wide rows."""
     route_stream(spark, base, out, max_files)
     order_wide_stream(spark, out)
+    order_enrich_stream(spark, out)
     payment_wide_stream(spark, out)
     return spark.read.parquet(f"{out}/payment_wide")
 

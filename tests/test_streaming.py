@@ -85,6 +85,9 @@ def test_warehouse_stream_equals_batch(spark, sf001):
     got = jobs.warehouse_stream(spark, incoming, out, max_files=1)
     want = W.payment_wide(read_table(spark, sf001, "db_changes"))
     _same(got.select(*W.PAYMENT_WIDE_COLUMNS), want)
+    # Dimensions routed by the stream equal the batch state for the enriched columns.
+    enriched = spark.read.parquet(f"{out}/order_enriched").drop("batch")
+    _same(enriched, W.order_enrich(read_table(spark, sf001, "db_changes")))
 
 
 def test_ad_daily_counts_stream(spark, sf001):
