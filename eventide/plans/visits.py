@@ -273,19 +273,29 @@ TRAILING_DAYS = (3, 7, 30)
 
 
 def trailing_activity(actions: DataFrame, as_of: str = TRAILING_AS_OF, days: tuple[int, ...] = TRAILING_DAYS) -> DataFrame:
-    """Clicks and distinct users per product in trailing periods before ``as_of`` (bounds included)."""
+    """Clicks and distinct users per product in trailing periods before ``as_of`` (bounds included).
+
+    A user counts in a period when their most recent click is inside it, so
+    clicks are first reduced per (product, user) to per-period click counts and
+    the most recent day; the second aggregation counts users by comparing that
+    day with each bound.  Both steps combine map-side and no row is expanded
+    per distinct count.
+    """
     d = actions.where(F.col("click_product_id") != ABSENT_ID).select(
         F.col("click_product_id").alias("product_id"),
         "user_id",
         F.datediff(F.lit(as_of).cast("date"), F.try_to_date(F.col("date"), "yyyy-MM-dd")).alias("d"),
     )
-    longest = max(days)
-    d = d.where(F.col("d").between(0, longest))
+    d = d.where(F.col("d").between(0, max(days)))
+    per_user = d.groupBy("product_id", "user_id").agg(
+        F.min("d").alias("recent"), *[F.count_if(F.col("d") <= n).alias(f"v{n}") for n in days]
+    )
     aggs = []
     for n in days:
-        inside = F.col("d") <= n
-        aggs += [F.count_if(inside).alias(f"visits_{n}"), F.count_distinct(F.when(inside, F.col("user_id"))).alias(f"users_{n}")]
-    return d.groupBy("product_id").agg(*aggs)
+        recent_inside = F.col("recent") <= n
+        users = F.count_if(recent_inside & F.col("user_id").isNotNull())
+        aggs += [F.sum(f"v{n}").cast("long").alias(f"visits_{n}"), users.alias(f"users_{n}")]
+    return per_user.groupBy("product_id").agg(*aggs)
 
 
 TRAILING_ACTIVITY_SQL = """
