@@ -102,6 +102,16 @@ def unique_visitors_bitmap(behavior: DataFrame, size_s: int = HOUR) -> DataFrame
     return out.select((F.col("window_start") + F.expr(f"INTERVAL {size_s} SECONDS")).alias("window_end"), "uv_slots")
 
 
+UNIQUE_VISITORS_BITMAP_SQL = """
+WITH s AS (
+  SELECT ts // 3600 AS h,
+         list_reduce(list_transform(string_split(CAST(user_id AS VARCHAR), ''), lambda c: ascii(c)::BIGINT),
+                     lambda acc, c: (acc * 61 + c) % 536870912, 0::BIGINT) AS slot
+  FROM user_behavior WHERE behavior = 'pv'
+)
+SELECT make_timestamp((h + 1) * 3600 * 1000000) AS window_end, count(DISTINCT slot) AS uv_slots FROM s GROUP BY h
+"""
+
 # Sketch size of the approximate visitor count: 2^16 HLL registers (relative
 # error about 0.3%); below about 6,000 distinct users the sketch keeps exact
 # coupons, so small windows are counted exactly.
@@ -262,6 +272,12 @@ def write_behavior_partitions(behavior: DataFrame, path: str) -> DataFrame:
     return back
 
 
+BEHAVIOR_PARTITIONED_WRITE_SQL = """
+SELECT *, strftime(make_timestamp(ts * 1000000), '%Y-%m-%d') AS dt, CAST(hour(make_timestamp(ts * 1000000)) AS INTEGER) AS hour
+FROM user_behavior
+"""
+
+
 def window_early_fire(behavior: DataFrame, size_s: int = HOUR, fire_every_s: int = 600) -> DataFrame:
     """Provisional page-view counts of each tumbling window every ``fire_every_s`` of event time, then the final count.
 

@@ -14,6 +14,8 @@ CASES = [
     ("user_sessions", B.user_sessions, B.USER_SESSIONS_SQL),
     ("cumulative_page_views", B.cumulative_page_views, B.CUMULATIVE_PAGE_VIEWS_SQL),
     ("sample_bucket", B.sample_bucket, B.SAMPLE_BUCKET_SQL),
+    ("unique_visitors_bitmap", B.unique_visitors_bitmap, B.UNIQUE_VISITORS_BITMAP_SQL),
+    ("partitioned_behavior", B.partitioned_behavior, B.BEHAVIOR_PARTITIONED_WRITE_SQL),
 ]
 
 
