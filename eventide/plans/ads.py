@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.sequences import keyed_running
 from eventide.operators.windows import top_n, window_counts
+from eventide.session import run_folder
 from eventide.sources.tables import read_table
 
 CAP_KEYS = ["user_id", "ad_id", "day"]
@@ -155,8 +156,27 @@ def _clicks(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "ad_click_log", position=True)
 
 
+def write_click_cap(clicks: DataFrame, out: str, limit: int = 100) -> DataFrame:
+    """Number clicks once, write warnings as a side output and passing clicks for downstream jobs; return warnings."""
+    numbered = number_clicks(clicks).persist()
+    try:
+        passing = numbered.where(F.col("click_no") <= limit).drop("click_no", "event_time", "day")
+        passing.write.mode("overwrite").parquet(f"{out}/passing")
+        totals = numbered.groupBy(*CAP_KEYS).agg(
+            F.count(F.lit(1)).alias("clicks"),
+            F.min(F.when(F.col("click_no") == limit + 1, F.col("event_time"))).alias("warn_ts"),
+        )
+        warnings = totals.where(F.col("clicks") > limit).select(
+            *CAP_KEYS, "warn_ts", "clicks", (F.col("clicks") - limit).alias("dropped")
+        )
+        warnings.write.mode("overwrite").parquet(f"{out}/warnings")
+    finally:
+        numbered.unpersist()
+    return clicks.sparkSession.read.parquet(f"{out}/warnings")
+
+
 def ad_click_cap_report(spark: SparkSession, base: str) -> DataFrame:
-    return ad_click_cap(_clicks(spark, base))
+    return write_click_cap(_clicks(spark, base), run_folder(spark, "ad_click_cap"))
 
 
 def ad_clicks_by_province_report(spark: SparkSession, base: str) -> DataFrame:

@@ -219,7 +219,13 @@ def fix_new_visitor_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def log_split_report(spark: SparkSession, base: str) -> DataFrame:
-    return log_split(_lines(spark, base))
+    """Write launches and page views to their own tables and return both, read back."""
+    paths = write_split(_lines(spark, base), run_folder(spark, "log_split"))
+    parts = [
+        spark.read.parquet(paths[kind]).select(F.lit(kind).alias("kind"), "mid", "ts", "page_id", "last_page_id")
+        for kind in ("start", "page")
+    ]
+    return parts[0].unionByName(parts[1])
 
 
 def log_displays_report(spark: SparkSession, base: str) -> DataFrame:

@@ -636,12 +636,37 @@ def cdc_route_report(spark: SparkSession, base: str) -> DataFrame:
     return cdc_route(_changes(spark, base), _config(spark, base))
 
 
+def write_dimension_tables(dims: DataFrame, config: DataFrame, out: str) -> list[str]:
+    """Create one table per dimension sink, with a string column per configured column, from merged dimension rows."""
+    # The routing rules are a handful of rows.
+    rules = config.where(F.col("sink_type") == "hbase").select("sink_table", "sink_columns").distinct().collect()
+    written = []
+    for rule in rules:
+        cols = rule.sink_columns.split(",")
+        table = dims.where(F.col("sink_table") == rule.sink_table).select(
+            *[F.col("row")[c].cast("string").alias(c) for c in cols]
+        )
+        table.write.mode("overwrite").parquet(f"{out}/{rule.sink_table}")
+        written.append(rule.sink_table)
+    return written
+
+
 def dim_upsert_report(spark: SparkSession, base: str) -> DataFrame:
-    return dim_upsert(_changes(spark, base), _config(spark, base))
+    """Merge dimension rows by key, write one string-typed table per dimension, return the merged rows."""
+    config = _config(spark, base)
+    dims = dim_upsert(_changes(spark, base), config)
+    out = run_folder(spark, "dim_upsert")
+    dims.write.mode("overwrite").parquet(f"{out}/merged")
+    merged = spark.read.parquet(f"{out}/merged")
+    write_dimension_tables(merged, config, f"{out}/tables")
+    return merged
 
 
 def order_wide_report(spark: SparkSession, base: str) -> DataFrame:
-    return order_wide(_changes(spark, base))
+    """Write the wide order lines as a table and return it, read back."""
+    out = run_folder(spark, "order_wide")
+    order_wide(_changes(spark, base)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def order_enrich_report(spark: SparkSession, base: str) -> DataFrame:
@@ -649,7 +674,10 @@ def order_enrich_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def payment_wide_report(spark: SparkSession, base: str) -> DataFrame:
-    return payment_wide(_changes(spark, base))
+    """Write the wide payment rows as a table and return it, read back."""
+    out = run_folder(spark, "payment_wide")
+    payment_wide(_changes(spark, base)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def merge_partial_rows_report(spark: SparkSession, base: str) -> DataFrame:
