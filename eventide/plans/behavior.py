@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.hashing import polynomial_slot
-from eventide.operators.windows import cumulating_steps, sessionize, top_n, tumbling_start, window_counts
+from eventide.operators.windows import sessionize, top_n, tumbling_start, window_counts
 from eventide.session import run_folder
 from eventide.sinks.files import overwrite_partitions
 from eventide.sources.tables import read_table

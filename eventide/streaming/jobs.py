@@ -10,11 +10,10 @@ from eventide.operators.sequences import day_block, keyed_running
 from eventide.operators.windows import top_n, window_counts
 from eventide.plans.applog import good_records
 from eventide.plans.warehouse import route_changes
-from eventide.session import run_folder
 from eventide.sinks.files import overwrite_partitions
 from eventide.sources.cdc import MONEY, TIME_FORMAT, change_key
 from eventide.sources.logs import is_json_object
-from eventide.sources.tables import read_table, stream_files, stream_table
+from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.common import read_batches, read_or_empty, run_available, run_available_to_files, write_batch
 
 BEHAVIOR_COLS = ["user_id", "item_id", "category_id", "behavior", "ts"]
@@ -394,8 +393,10 @@ _ORDER_STATUS_STATE = "create_s long, pay_s long, version long, emitted string"
 def _order_status_timer(deadline_s: int, orphan_wait_s: int, grace_s: int):
     import pandas as pd
 
+    def to_ts(seconds):
+        return None if seconds is None else pd.Timestamp(int(seconds), unit="s")
+
     def emit(order_id, status, c, p, version):
-        to_ts = lambda s: None if s is None else pd.Timestamp(int(s), unit="s")
         deadline = None if c is None else to_ts(c + deadline_s)
         return pd.DataFrame(
             [(order_id, status, to_ts(c), to_ts(p), deadline, version)],

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventide.session import run_folder
 from eventide.sinks import files as SF
