@@ -472,3 +472,70 @@ def order_status_stream(
     rows = spark.read.schema(ORDER_STATUS_OUTPUT).parquet(f"{out}/status")
     latest = rows.groupBy("order_id").agg(F.max_by(F.struct("status", "create_ts", "pay_ts", "deadline"), "version").alias("s"))
     return latest.select("order_id", "s.*")
+
+
+# --- running frames and revised top-n across micro-batches --------------------
+
+
+def _number_across_batches(batch: DataFrame, batch_id: int, keys: list[str], order: list[str], block, out: str) -> DataFrame:
+    """Rows of ``batch`` with ``position``: their running number per key over all batches so far."""
+    spark = batch.sparkSession
+    key_schema = ", ".join(f"{k} {t}" for k, t in batch.select(*keys).dtypes)
+    prior = read_batches(spark, f"{out}/key_counts", f"{key_schema}, rows long", before=batch_id)
+    prior = prior.groupBy(*keys).agg(F.sum("rows").alias("_prior"))
+    numbered = keyed_running(batch, keys, order, F.lit(1), "_k", "count", block)
+    numbered = numbered.join(prior, keys, "left").withColumn("position", F.col("_k") + F.coalesce("_prior", F.lit(0)))
+    write_batch(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")), f"{out}/key_counts", batch_id)
+    return numbered.drop("_k", "_prior")
+
+
+def failure_changelog_stream(spark: SparkSession, base: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Running failure count per user as a changelog of retract (``-``) and add (``+``) rows, across micro-batches.
+
+    Each failure's number continues from the counts stored by earlier batches
+    (an OVER frame ending at the current row, kept across batches).
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fails = batch.where(F.col("state") == "fail").select("user_id", "pos_file", "pos_row")
+        block = F.struct(F.col("pos_file"), F.floor(F.col("pos_row") / (1 << 20)))
+        numbered = _number_across_batches(fails, batch_id, ["user_id"], ["pos_file", "pos_row"], block, out)
+        rows = F.array(
+            F.struct(F.lit("-").alias("op"), (F.col("position") - 1).alias("fails")),
+            F.struct(F.lit("+").alias("op"), F.col("position").alias("fails")),
+        )
+        log = numbered.select("user_id", F.col("position").cast("long").alias("position"), F.explode(rows).alias("r"))
+        log = log.where((F.col("r.op") == "+") | (F.col("position") > 1)).select(
+            "user_id", "position", F.col("r.op").alias("op"), F.col("r.fails").cast("long").alias("fails")
+        )
+        write_batch(log, f"{out}/changelog", batch_id)
+
+    run_available(stream_table(spark, base, "login_log", max_files, position=True), process, f"{out}/_ck")
+    return read_batches(spark, f"{out}/changelog", "user_id long, position long, op string, fails long").drop("batch")
+
+
+def top_items_per_category_stream(spark: SparkSession, base: str, out: str, n: int = 3, max_files: int | None = None) -> DataFrame:
+    """Continuously revised top ``n`` viewed items per category.
+
+    Each batch adds its view counts to the stored totals (kept per batch id, so
+    replays add nothing twice), re-ranks only the categories it touched and
+    stores their new top ``n`` as a revision; the current answer is each
+    category's latest revision.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        views = batch.where((F.col("behavior") == "pv") & F.col("category_id").isNotNull())
+        counts = views.groupBy("category_id", "item_id").agg(F.count(F.lit(1)).alias("views"))
+        write_batch(counts, f"{out}/counts", batch_id)
+        touched = counts.select("category_id").distinct()
+        totals = read_batches(spark, f"{out}/counts", "category_id int, item_id long, views long").where(F.col("batch") <= batch_id)
+        totals = totals.join(touched, "category_id", "left_semi").groupBy("category_id", "item_id").agg(
+            F.sum("views").cast("long").alias("views")
+        )
+        ranked = top_n(totals, ["category_id"], [F.col("views").desc(), F.col("item_id").asc()], n)
+        write_batch(ranked.select("category_id", "rank", "item_id", "views"), f"{out}/revisions", batch_id)
+
+    run_available(stream_table(spark, base, "user_behavior", max_files), process, f"{out}/_ck")
+    revisions = read_batches(spark, f"{out}/revisions", "category_id int, rank int, item_id long, views long")
+    latest = revisions.groupBy("category_id").agg(F.max("batch").alias("batch"))
+    return revisions.join(latest, ["category_id", "batch"]).drop("batch")

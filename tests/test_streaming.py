@@ -141,3 +141,30 @@ def test_order_status_stream_with_timers(spark, sf001):
     got = jobs.order_status_stream(spark, incoming, out, max_files=1).where("order_id <> -1")
     want = O.order_status(read_table(spark, sf001, "order_log"))
     _same(got, want)
+
+
+def test_failure_changelog_stream_equals_batch(spark, sf001):
+    from eventide.plans import logins as L
+
+    paths, incoming = _staged(sf001, "login_log")
+    out = run_folder(spark, "changelog-stream")
+    stage(paths, incoming, 1)
+    jobs.failure_changelog_stream(spark, incoming, out, max_files=1)
+    stage(paths, incoming, 3)
+    got = jobs.failure_changelog_stream(spark, incoming, out, max_files=1)
+    _same(got, L.stream_changelog(read_table(spark, sf001, "login_log", position=True)))
+
+
+def test_top_items_per_category_stream(spark, sf001):
+    from eventide.operators.windows import top_n
+
+    paths, incoming = _staged(sf001, "user_behavior")
+    out = run_folder(spark, "topn-stream")
+    stage(paths, incoming, 2)
+    jobs.top_items_per_category_stream(spark, incoming, out, max_files=1)
+    stage(paths, incoming, 3)
+    got = jobs.top_items_per_category_stream(spark, incoming, out, max_files=1)
+    df = read_table(spark, sf001, "user_behavior").where("behavior = 'pv' AND category_id IS NOT NULL")
+    counts = df.groupBy("category_id", "item_id").agg(F.count(F.lit(1)).alias("views"))
+    want = top_n(counts, ["category_id"], [F.col("views").desc(), F.col("item_id").asc()], 3)
+    _same(got.select("category_id", "rank", "item_id", "views"), want.select("category_id", "rank", "item_id", "views"))
