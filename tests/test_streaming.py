@@ -168,3 +168,31 @@ def test_top_items_per_category_stream(spark, sf001):
     counts = df.groupBy("category_id", "item_id").agg(F.count(F.lit(1)).alias("views"))
     want = top_n(counts, ["category_id"], [F.col("views").desc(), F.col("item_id").asc()], 3)
     _same(got.select("category_id", "rank", "item_id", "views"), want.select("category_id", "rank", "item_id", "views"))
+
+
+def test_login_failure_timer_stream_made_up(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from eventide.plans import logins as L
+    from eventide.streaming.processors import login_failure_timer_stream
+
+    folder = tempfile.mkdtemp(prefix="eventide-logins-")
+    # Made-up attempts: user 7 holds three failures at expiry, user 8's success cancels its timer.
+    first = {"user_id": [7, 7, 7, 8, 8, 8], "ip": ["a", "b", "c", "a", "b", "a"], "state": ["fail"] * 5 + ["success"],
+             "ts": [100, 100, 101, 100, 101, 101]}
+    pq.write_table(pa.table(first), os.path.join(folder, "login_log-000.parquet"))
+    out = run_folder(spark, "tws-test")
+    login_failure_timer_stream(spark, folder, out, delay="1 second", max_files=1)
+    # A made-up later attempt moves event time past the open timers.
+    pq.write_table(pa.table({"user_id": [99], "ip": ["z"], "state": ["success"], "ts": [100_000]}),
+                   os.path.join(folder, "login_log-001.parquet"))
+    got = login_failure_timer_stream(spark, folder, out, delay="1 second", max_files=1)
+    batch = L.login_fail_timer(read_table_like(spark, first))
+    _same(got, batch)
+    assert got.count() == 1
+
+
+def read_table_like(spark, cols):
+    rows = list(zip(cols["user_id"], cols["ip"], cols["state"], cols["ts"], ["f"] * 6, range(6)))
+    return spark.createDataFrame(rows, "user_id long, ip string, state string, ts long, pos_file string, pos_row long")
