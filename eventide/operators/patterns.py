@@ -123,6 +123,50 @@ def _match_from(rows: list[dict], start: int, steps: Sequence[Step], ts: str, wi
     return None
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join on ``on`` with null keys matching each other; the result keeps the left side's key columns."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
+    cond = None
+    for c in on:
+        eq = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = eq if cond is None else cond & eq
+    joined = left.join(r, cond, how)
+    return joined if how in ("left_anti", "left_semi") else joined.drop(*[f"_r_{c}" for c in on])
+
+
+def _next_start(i: int, taken: list[tuple[str, int]], skip: str) -> int:
+    if skip == "past_last_row":
+        return taken[-1][1] + 1
+    if skip == "to_next_row":
+        return i + 1
+    mode, name = skip.split(":", 1)
+    idx = [j for n, j in taken if n == name]
+    if not idx:
+        raise ValueError(f"no row mapped to {name} to resume from")
+    nxt = idx[-1] if mode == "to_last" else idx[0]
+    return nxt if nxt > i else i + 1
+
+
+def _scan(rows: list[dict], steps, ts, within, skip, begin: int, stop: int, measures, keys):
+    """Matches starting in ``rows[begin:stop]`` along the skip chain; returns them and the resume index."""
+    out = []
+    i = begin
+    while i < stop:
+        found = _match_from(rows, i, steps, ts, within)
+        if found is None:
+            i += 1
+            continue
+        m, taken = found
+        out.append({**{k: rows[i][k] for k in keys}, **measures(m)})
+        i = _next_start(i, taken, skip)
+    return out, i
+
+
+# Correction passes for skip chains that cross block boundaries before the
+# keys still affected are matched whole.
+CHAIN_PASSES = 3
+
+
 def match_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -132,6 +176,7 @@ def match_rows(
     schema: str,
     skip: str = "past_last_row",
     within: float | None = None,
+    block: float | None = None,
 ) -> DataFrame:
     """One row per match of ``steps`` within each key, in ``order``.
 
@@ -139,41 +184,114 @@ def match_rows(
     ``to_first:STEP``.  ``within`` bounds the distance in the first order column
     between a match's first and last row (inclusive).  ``measures`` maps a match
     to the output columns (besides the keys) declared in ``schema``.
+
+    With ``within`` each key's rows are cut into time blocks of ``block``
+    (default ten times ``within``) and the first ``within`` of every block is
+    copied to the block before, so matches starting in a block are found in
+    one task whatever the key's size.  Where a skip chain runs across a block
+    boundary (a match ending in the next block), only the affected blocks are
+    matched again from their corrected entry row, until no entry changes.
+    Without ``within`` a key's rows are matched in one task.
     """
     if skip == f"to_first:{steps[0].name}":
         raise ValueError("skipping to the first row of the first step would repeat the same match forever")
     ts = order[0]
+    out_cols = [f.strip().split()[0] for f in schema.split(",")]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    if within is None:
+        def run_key(pdf: pd.DataFrame) -> pd.DataFrame:
+            rows = pdf.sort_values(list(order), kind="stable").to_dict("records")
+            found, _ = _scan(rows, steps, ts, within, skip, 0, len(rows), measures, keys)
+            return pd.DataFrame(found, columns=out_cols)
+
+        return df.groupBy(*keys).applyInPandas(run_key, schema)
+
+    span = max(block or 10 * within, within)
+    order_types = dict(df.dtypes)
+    entry_type = f"struct<{', '.join(f'{c}: {order_types[c]}' for c in order)}>"
+    result_schema = f"{schema}, _kind string, _block long, _exit {entry_type}"
+
+    def run_block(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(list(order), kind="stable")
         rows = pdf.to_dict("records")
-        out = []
-        i = 0
-        while i < len(rows):
-            found = _match_from(rows, i, steps, ts, within)
-            if found is None:
-                i += 1
-                continue
-            m, taken = found
-            out.append({**{k: rows[i][k] for k in keys}, **measures(m)})
-            if skip == "past_last_row":
-                nxt = taken[-1][1] + 1
-            elif skip == "to_next_row":
-                nxt = i + 1
-            else:
-                mode, name = skip.split(":", 1)
-                idx = [j for n, j in taken if n == name]
-                if not idx:
-                    raise ValueError(f"no row mapped to {name} to resume from")
-                nxt = idx[-1] if mode == "to_last" else idx[0]
-                if nxt <= i:
-                    nxt = i + 1
-            i = nxt
-        return pd.DataFrame(out, columns=[f.split()[0] for f in schema.split(",")]) if out else pd.DataFrame(
-            columns=[f.strip().split()[0] for f in schema.split(",")]
+        blk = int(rows[0]["_block"])
+        entry = rows[0]["_entry"]
+        begin = 0
+        if isinstance(entry, dict):
+            target = tuple(entry[c] for c in order)
+            # The entry is the last row the previous block's chain consumed.
+            while begin < len(rows) and tuple(rows[begin][c] for c in order) <= target:
+                begin += 1
+        stop = sum(1 for r in rows if r["_owned"])
+        found, resume = _scan(rows, steps, ts, within, skip, begin, stop, measures, keys)
+        out = [{**f, "_kind": "match", "_block": blk, "_exit": None} for f in found]
+        exit_row = rows[resume - 1] if resume > stop else None
+        out.append(
+            {**{k: rows[0][k] for k in keys}, **{c: None for c in out_cols if c not in keys},
+             "_kind": "exit", "_block": blk, "_exit": None if exit_row is None else {c: exit_row[c] for c in order}}
         )
+        return pd.DataFrame(out, columns=[*out_cols, "_kind", "_block", "_exit"])
 
-    return df.groupBy(*keys).applyInPandas(run, schema)
+    timed = df.where(F.col(ts).isNotNull())
+    own = F.floor(F.col(ts) / span)
+    copies = F.when(
+        F.col(ts) - own * span <= within,
+        F.array(F.struct(own.alias("b"), F.lit(True).alias("o")), F.struct((own - 1).alias("b"), F.lit(False).alias("o"))),
+    ).otherwise(F.array(F.struct(own.alias("b"), F.lit(True).alias("o"))))
+    spread = timed.select("*", F.inline(copies)).withColumnRenamed("b", "_block").withColumnRenamed("o", "_owned")
+    group = [*keys, "_block"]
+
+    def match_blocks(entries: DataFrame | None) -> DataFrame:
+        if entries is None:
+            d = spread.withColumn("_entry", F.lit(None).cast(entry_type))
+        else:
+            d = _join_null_safe(spread, entries, group, "inner")
+        return d.groupBy(*group).applyInPandas(run_block, result_schema)
+
+    def match_whole_keys(key_rows: DataFrame) -> DataFrame:
+        def run_key(pdf: pd.DataFrame) -> pd.DataFrame:
+            rows = pdf.sort_values(list(order), kind="stable").to_dict("records")
+            found, _ = _scan(rows, steps, ts, within, skip, 0, len(rows), measures, keys)
+            frame = pd.DataFrame(found, columns=out_cols)
+            frame["_kind"], frame["_block"], frame["_exit"] = "match", 0, None
+            return frame
+
+        return key_rows.groupBy(*keys).applyInPandas(run_key, result_schema)
+
+    result = match_blocks(None).checkpoint()
+    current = None
+    for _ in range(CHAIN_PASSES + 1):
+        # The entry row each block needs is where the chain of the block before it stopped.
+        blocks = result.where(F.col("_kind") == "exit").select(*group)
+        desired = result.where(F.col("_kind") == "exit").select(
+            *keys, (F.col("_block") + 1).alias("_block"), F.col("_exit").alias("_entry")
+        )
+        desired = _join_null_safe(desired, blocks, group, "inner")
+        if current is None:
+            changed = desired.where(F.col("_entry").isNotNull())
+        else:
+            was = current.withColumnRenamed("_entry", "_was")
+            both = _join_null_safe(desired, was, group, "left")
+            changed = both.where(
+                ~F.col("_entry").eqNullSafe(F.col("_was")) & (F.col("_entry").isNotNull() | F.col("_was").isNotNull())
+            ).drop("_was")
+        changed = changed.checkpoint()
+        if changed.limit(1).count() == 0:
+            return result.where(F.col("_kind") == "match").select(*out_cols)
+        if _ == CHAIN_PASSES:
+            break
+        redo = match_blocks(changed)
+        keep = _join_null_safe(result, changed.select(*group), group, "left_anti")
+        result = keep.unionByName(redo).checkpoint()
+        kept = None if current is None else _join_null_safe(current, changed.select(*group), group, "left_anti")
+        fresh = changed.where(F.col("_entry").isNotNull())
+        current = (fresh if kept is None else kept.unionByName(fresh)).checkpoint()
+    # Chains still moving after the correction passes: match those keys whole (exact, rare).
+    unsettled = changed.select(*keys).distinct()
+    settled = _join_null_safe(result, unsettled, keys, "left_anti")
+    whole = match_whole_keys(_join_null_safe(timed, unsettled, keys, "left_semi"))
+    result = settled.unionByName(whole)
+    return result.where(F.col("_kind") == "match").select(*out_cols)
 
 
 @dataclass(frozen=True)

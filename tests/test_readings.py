@@ -146,3 +146,31 @@ def test_pattern_sequence_blocks_do_not_change_results(spark, sf001):
     a = sorted((r.user_id, r.kind, tuple(r.ids)) for r in small.collect())
     b = sorted((r.user_id, r.kind, tuple(r.ids)) for r in large.collect())
     assert a == b and a
+
+
+@pytest.mark.parametrize("skip", ["past_last_row", "to_next_row", "to_last:A"])
+def test_match_rows_blocks_do_not_change_results(spark, skip):
+    import random
+
+    rng = random.Random(3)
+    # Made-up prices, one per second, for two symbols and a null key.
+    rows = [(sym, float(i), rng.randint(1, 15)) for sym in ("XYZ", "ABC", None) for i in range(400)]
+    df = spark.createDataFrame(rows, "symbol string, t double, price long")
+    steps = [Step("A", lambda r, m: sum(x["price"] for x in m.rows("A")) < 30, 1, None), Step("C")]
+
+    def measures(m):
+        return {"start": m.first()["t"], "sum_price": sum(r["price"] for r in m.rows("A"))}
+
+    schema = "symbol string, start double, sum_price long"
+    whole = match_rows(df, ["symbol"], ["t"], steps, measures, schema, skip, within=10.0, block=1e9)
+    split = match_rows(df, ["symbol"], ["t"], steps, measures, schema, skip, within=10.0, block=10.0)
+    a = sorted((r.symbol or "", r.start, r.sum_price) for r in whole.collect())
+    b = sorted((r.symbol or "", r.start, r.sum_price) for r in split.collect())
+    assert a == b and len(a) > 50
+
+
+def test_dips_query_block_invariant(spark, sf001):
+    ev = read_table(spark, sf001, "events")
+    a = sorted(map(tuple, R.match_rows_dips(ev).collect()))
+    b = sorted(map(tuple, R.match_rows_dips(ev, block_s=2 * 86400).collect()))
+    assert a == b and a
