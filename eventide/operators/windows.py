@@ -36,6 +36,32 @@ def pane_index(ts: str | Column, slide_s: int | float, offset_s: int | float = 0
     return F.floor((epoch_micros(ts) - _micros(offset_s)) / _micros(slide_s))
 
 
+def pane_counts(df: DataFrame, ts: str, keys: Sequence[str], slide_s: int | float, first_window: Column | None = None) -> DataFrame:
+    """Rows per key, slide-sized pane and first counted window (combined map-side): ``_pane``, ``_first``, ``_n``."""
+    d = df.select(*keys, pane_index(ts, slide_s).alias("_pane"), (first_window if first_window is not None else F.lit(1)).alias("_first"))
+    return d.groupBy(*keys, "_pane", "_first").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def fan_out(panes: DataFrame, keys: Sequence[str], size_s: int | float, slide_s: int | float, out: str = "n", value: str = "_n") -> DataFrame:
+    """Sum pane values into the sliding windows covering each pane: ``window_end``, keys, ``out``."""
+    size_us, slide_us = _micros(size_s), _micros(slide_s)
+    if size_us % slide_us:
+        raise ValueError("window size must be a multiple of the slide")
+    per_row = size_us // slide_us
+    # The pane counts are small, so adaptive execution would pack them into a
+    # few tasks, and the fan-out below would then run there.  A fixed hash
+    # partitioning on the keys keeps the fan-out spread over the cluster and
+    # already satisfies the per-window aggregation, so it adds no shuffle.
+    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    panes = panes.repartition(parts, *keys) if keys else panes.repartition(parts, "_pane")
+    # Window j (1..per_row) of a row in pane p ends at (p + j) * slide.
+    fanned = panes.where(F.col("_first") <= per_row).select(
+        *keys, F.col(value).alias("_v"), F.explode(F.sequence(F.col("_pane") + F.col("_first"), F.col("_pane") + per_row)).alias("_end_pane")
+    )
+    out_df = fanned.groupBy(*keys, "_end_pane").agg(F.sum("_v").alias(out))
+    return out_df.select(micros_to_ts(F.col("_end_pane") * slide_us).alias("window_end"), *keys, out)
+
+
 def window_counts(
     df: DataFrame,
     ts: str,
@@ -52,24 +78,7 @@ def window_counts(
     (1-based, oldest first) of the first of its windows the row may count in;
     windows before it are skipped (used for allowed lateness).
     """
-    size_us, slide_us = _micros(size_s), _micros(slide_s)
-    if size_us % slide_us:
-        raise ValueError("window size must be a multiple of the slide")
-    per_row = size_us // slide_us
-    d = df.select(*keys, pane_index(ts, slide_s).alias("_pane"), (first_window if first_window is not None else F.lit(1)).alias("_first"))
-    panes = d.groupBy(*keys, "_pane", "_first").agg(F.count(F.lit(1)).alias("_n"))
-    # The pane counts are small, so adaptive execution would pack them into a
-    # few tasks, and the fan-out below would then run there.  A fixed hash
-    # partitioning on the keys keeps the fan-out spread over the cluster and
-    # already satisfies the per-window aggregation, so it adds no shuffle.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    panes = panes.repartition(parts, *keys) if keys else panes.repartition(parts, "_pane")
-    # Window j (1..per_row) of a row in pane p ends at (p + j) * slide.
-    fanned = panes.where(F.col("_first") <= per_row).select(
-        *keys, "_n", F.explode(F.sequence(F.col("_pane") + F.col("_first"), F.col("_pane") + per_row)).alias("_end_pane")
-    )
-    out_df = fanned.groupBy(*keys, "_end_pane").agg(F.sum("_n").alias(out))
-    return out_df.select(micros_to_ts(F.col("_end_pane") * slide_us).alias("window_end"), *keys, out)
+    return fan_out(pane_counts(df, ts, keys, slide_s, first_window), keys, size_s, slide_s, out)
 
 
 def tumbling_start(ts: str | Column, size_s: int | float, offset_s: int | float = 0) -> Column:

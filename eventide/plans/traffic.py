@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.ordering import prefix_max, prefix_sum
-from eventide.operators.windows import top_n, window_counts
+from eventide.operators.sequences import keyed_lags
+from eventide.operators.windows import fan_out, pane_counts, top_n
 from eventide.session import run_folder
 from eventide.sinks.files import overwrite_partitions
 from eventide.sources.logs import parse_access_log
@@ -85,14 +86,37 @@ def hot_pages(
     lateness is at or before the row's watermark; it therefore counts in a
     suffix of its windows, whose first index is computed per row and carried
     into the pane counts.
+
+    URLs hit only once in a stretch of the log (no other hit within a window
+    length, e.g. one-off tracking URLs) are "isolated": in each of their
+    windows they count exactly 1.  Repeated URLs are fanned out to their
+    windows with exact counts and ranked; isolated ones are reduced to the
+    ``n`` smallest URLs per pane before the fan-out, and a window's final
+    ranking takes its best ``n`` from both.  The isolated part is bounded by
+    the number of panes, not by the number of rows.
     """
     d = _page_rows(_with_watermark(parse_access_log(lines), delay_s))
     pane = F.floor(F.col("ts_s") / slide_s)
     # First window j (1-based) with (pane + j) * slide + lateness > watermark.
     first = F.greatest(F.lit(1), F.floor((F.col("wm_s") - lateness_s) / slide_s) + 1 - pane)
     first = F.coalesce(first, F.lit(1))
-    counts = window_counts(d, "ts", ["url"], size_s, slide_s, out="views", first_window=first)
-    ranked = top_n(counts, ["window_end"], [F.col("views").desc(), F.col("url").asc()], n)
+    panes = pane_counts(d, "ts", ["url"], slide_s, first)
+    per_row = size_s // slide_s
+    near = keyed_lags(panes, ["url"], ["_pane", "_first"], ["_pane"], 1, F.floor(F.col("_pane") / per_row), prefix="prev")
+    near = keyed_lags(near, ["url"], ["_pane", "_first"], ["_pane"], 1, F.floor(F.col("_pane") / per_row), lead=True, prefix="next")
+    alone = (
+        (F.col("_n") == 1)
+        & (F.col("prev1__pane").isNull() | (F.col("_pane") - F.col("prev1__pane") >= per_row))
+        & (F.col("next1__pane").isNull() | (F.col("next1__pane") - F.col("_pane") >= per_row))
+    )
+    near = near.withColumn("_alone", alone).drop("prev1__pane", "next1__pane").persist()
+    order = [F.col("views").desc(), F.col("url").asc()]
+    repeated = fan_out(near.where(~F.col("_alone")), ["url"], size_s, slide_s, out="views")
+    best_repeated = top_n(repeated, ["window_end"], order, n).drop("rank")
+    few = top_n(near.where("_alone"), ["_pane", "_first"], [F.col("url").asc()], n).drop("rank")
+    once = fan_out(few.select("url", "_pane", "_first", F.lit(1).alias("_n")), ["url"], size_s, slide_s, out="views")
+    best_once = top_n(once, ["window_end"], order, n).drop("rank")
+    ranked = top_n(best_repeated.unionByName(best_once), ["window_end"], order, n)
     return ranked.select("window_end", "rank", "url", "views")
 
 
