@@ -62,3 +62,49 @@ def test_hourly_partitions_rerun_keeps_committed_hours(spark, sf001):
     assert n == T.access_log_ingest(read_table(spark, sf001, "access_log")).where("valid").count()
     T.write_hourly_partitions(lines, out)
     assert spark.read.parquet(f"{out}/rows").count() == n
+
+
+def _hot_pages_brute(lines, size=600, slide=5, n=3, delay=1, lateness=60):
+    import datetime as dt
+
+    seen_max = None
+    counts = {}
+    for line in lines:
+        f = line.split(" ")
+        ts = int(dt.datetime.strptime(f[3], "%d/%m/%Y:%H:%M:%S").replace(tzinfo=dt.timezone.utc).timestamp())
+        wm = None if seen_max is None else seen_max - delay
+        seen_max = ts if seen_max is None else max(seen_max, ts)
+        if f[5] != "GET" or f[6].endswith((".css", ".js", ".png", ".ico")):
+            continue
+        p = ts // slide
+        for j in range(1, size // slide + 1):
+            end = (p + j) * slide
+            if wm is None or end + lateness > wm:
+                counts[(end, f[6])] = counts.get((end, f[6]), 0) + 1
+    by_end = {}
+    for (end, url), c in counts.items():
+        by_end.setdefault(end, []).append((-c, url))
+    out = set()
+    for end, items in by_end.items():
+        for rank, (c, url) in enumerate(sorted(items)[:n], 1):
+            out.add((end, rank, url, -c))
+    return out
+
+
+def test_hot_pages_made_up_brute_force(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(11)
+    # Made-up log lines: a few popular pages, one-off tracking URLs, late and static rows.
+    t = 1756684800
+    lines = []
+    for i in range(400):
+        t += rng.choice([0, 1, 3, 20, 200, 700])
+        ts = t - rng.choice([0, 0, 0, 30, 90, 400])
+        url = rng.choice(["/", "/a", "/b", "/c.css", f"/t?id={i}", f"/u{i % 7}"])
+        stamp = dt.datetime.fromtimestamp(ts, dt.timezone.utc).strftime("%d/%m/%Y:%H:%M:%S")
+        lines.append(f"10.0.0.{i % 5} - - {stamp} +0000 {rng.choice(['GET', 'GET', 'POST'])} {url}")
+    df = spark.createDataFrame([(l, "f", i) for i, l in enumerate(lines)], "line string, pos_file string, pos_row long")
+    got = {(int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp()), r.rank, r.url, r.views) for r in T.hot_pages(df).collect()}
+    assert got == _hot_pages_brute(lines) and got
