@@ -89,16 +89,22 @@ APP_RECORD_SCHEMA = T.StructType(
 )
 
 
-def is_json_object(line: Column) -> Column:
-    """True when the whole text is one strict JSON object.
+def _object_shaped(line: Column) -> Column:
+    """The text opens with ``{``, and nothing but ``,``, ``}``, ``]`` or the end follows any ``}`` outside strings.
 
-    The variant parser checks the syntax; it stops after the first value, so
-    the text must also open with ``{`` and close with ``}`` (JSON whitespace
-    aside), which rules out scalars, arrays and trailing text.
+    The variant parser validates the first value but stops after it; in valid
+    JSON a closing brace is only ever followed by one of those, so any other
+    character after one (string contents removed) is trailing text or a second
+    value.
     """
+    no_strings = F.regexp_replace(line, r'"(?:[^"\\]++|\\.)*+"', '""')
+    return line.rlike(r"^[ \t\r\n]*\{") & ~no_strings.rlike(r"\}[ \t\r\n]*[^,\}\] \t\r\n]")
+
+
+def is_json_object(line: Column) -> Column:
+    """True when the whole text is one strict JSON object (no scalars, arrays or trailing text)."""
     parsed = F.try_parse_json(line)
-    shaped = line.rlike(r"^[ \t\r\n]*\{") & line.rlike(r"\}[ \t\r\n]*$")
-    return F.coalesce(parsed.isNotNull() & shaped, F.lit(False))
+    return F.coalesce(parsed.isNotNull() & _object_shaped(line), F.lit(False))
 
 
 def parse_app_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -109,7 +115,6 @@ def parse_app_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     line = F.col(line_col)
     v = F.try_parse_json(line)
-    shaped = line.rlike(r"^[ \t\r\n]*\{") & line.rlike(r"\}[ \t\r\n]*$")
-    good = F.coalesce(v.isNotNull() & shaped, F.lit(False))
+    good = F.coalesce(v.isNotNull() & _object_shaped(line), F.lit(False))
     rec = F.when(good, F.try_variant_get(v, "$", APP_RECORD_SCHEMA.simpleString()))
     return lines.select("*", good.alias("good"), rec.alias("rec"))

@@ -36,7 +36,8 @@ def test_flatten_app_log_has_dotted_leaves(spark, sf001):
 
 def test_quarantine_made_up_lines(spark):
     # Made-up collector lines: only the first is a strict JSON object.
-    lines = ['{"a": 1}', "", "[1, 2]", "{'a': 1}", '{"a": 1} trailing', "42", '{"a": '] 
+    lines = ['{"a": 1}', "", "[1, 2]", "{'a': 1}", '{"a": 1} trailing', "42", '{"a": ', '{"a":1}{"b":2}', '{"a":1} x}',
+             ' {"s": "} {", "n": {"m": [1, {"k": "}x"}]}} ']
     df = spark.createDataFrame([(l,) for l in lines], "line string")
     r = P.log_quarantine(df).first()
-    assert (r.total, r.good, r.dirty) == (7, 1, 6)
+    assert (r.total, r.good, r.dirty) == (10, 2, 8)
