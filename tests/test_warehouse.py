@@ -46,3 +46,22 @@ def test_daily_extract_rerun_is_stable(spark, sf001):
     first = W.write_daily_extract(_ch(spark, sf001), out).collect()
     second = W.write_daily_extract(_ch(spark, sf001), out).collect()
     assert sorted(map(str, first)) == sorted(map(str, second)) and first
+
+
+def test_dropped_routes_cover_every_unrouted_change(spark, sf001):
+    from pyspark.sql import functions as F
+
+    changes, config = _ch(spark, sf001), _cfg(spark, sf001)
+    routed = W.cdc_route(changes, config).count()
+    deletes = changes.where(F.col("op") == "delete").count()
+    dropped = W.dropped_routes(changes, config)
+    dropped_non_delete = dropped.where(F.col("type") != "delete").agg(F.sum("changes")).first()[0] or 0
+    assert routed + dropped_non_delete + deletes == changes.count()
+
+
+def test_scale_conf_sizes_partitions():
+    from eventide.session import scale_conf
+
+    conf = scale_conf(100 * (1 << 40), cores=8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 2 * (100 * (1 << 40) // (128 << 20))
+    assert int(scale_conf(1 << 20, cores=8)["spark.sql.shuffle.partitions"]) == 16
