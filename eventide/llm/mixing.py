@@ -99,14 +99,19 @@ def plan_mix(docs: DataFrame, source: str = "source", text: str = "text", key: s
     blocks = cut.groupBy("rank", "block").agg(F.sum("size").alias("words"), F.first("whole").alias("whole"), F.first("rest").alias("rest"))
     permuted = Window.partitionBy("rank").orderBy(F.xxhash64("rank", "block"), "block")
     blocks = blocks.withColumn("before", F.sum("words").over(permuted) - F.col("words")).withColumn("copies", F.col("whole") + ((F.col("rest") > 0) & (F.col("before") < F.col("rest"))).cast("int")).checkpoint()
-    # Of the last block that a source needs, documents go in while they fit, then the one that fills the gap best.
+    # Of the last block that a source needs, documents go in while they fit, large ones last, then the one that
+    # fills the gap best.
+    def turn(need: Column, size: Column) -> Column:
+        return F.struct((size * 8 > need).alias("large"), F.col("h").alias("h"))
+
     last = blocks.where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest")))
     ends = cut.select("rank", "block", "h", "size").join(sized(last.select("rank", "block", "before", "rest")), ["rank", "block"])
-    ends = ends.withColumn("upto", F.sum("size").over(Window.partitionBy("rank").orderBy("h").rangeBetween(Window.unboundedPreceding, Window.currentRow)) + F.col("before"))
+    ends = ends.withColumn("turn", turn(F.col("rest") - F.col("before"), F.col("size")))
+    ends = ends.withColumn("upto", F.sum("size").over(Window.partitionBy("rank").orderBy("turn").rangeBetween(Window.unboundedPreceding, Window.currentRow)) + F.col("before"))
     fits = F.col("upto") <= F.col("rest")
     gap = F.col("rest") - F.coalesce(F.max(F.when(fits, F.col("upto"))).over(Window.partitionBy("rank")), F.col("before"))
     ends = ends.withColumn("gap", gap).withColumn("off", F.abs(F.col("gap") - F.col("size")))
-    ends = ends.groupBy("rank", "block").agg(F.max(F.when(fits, F.col("h"))).alias("last_h"), F.min_by("h", F.when(~fits & (F.col("off") < F.col("gap")), F.struct("off", "h"))).alias("gap_h"))
+    ends = ends.groupBy("rank", "block").agg(F.max(F.when(fits, F.col("turn"))).alias("last"), F.min_by("h", F.when(~fits & (F.col("off") < F.col("gap")), F.struct("off", "h"))).alias("gap_h"))
     # Deal the block copies to the shards.
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     dealt = split_blocks(blocks.groupBy("rank").agg(F.sum("copies").alias("blocks")), max(0, math.ceil(math.log2(max(1, total / shard_words)))))
@@ -117,14 +122,14 @@ def plan_mix(docs: DataFrame, source: str = "source", text: str = "text", key: s
     shards = units.join(places, ["rank", "place"]).groupBy("rank", "block").agg(F.array_sort(F.collect_list(F.struct("copy", "shard"))).alias("units"))
     taken = blocks.select("rank", "block", "copies", "whole", "before", "rest", "words").join(shards, ["rank", "block"], "left").join(ends, ["rank", "block"], "left")
     partly = (F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest"))
-    taken = taken.select(F.col("rank").alias("of rank"), F.col("block").alias("of block"), "copies", F.col("whole").alias("least"), "units", partly.alias("partly"), "last_h", "gap_h").checkpoint()
+    taken = taken.select(F.col("rank").alias("of rank"), F.col("block").alias("of block"), "copies", F.col("whole").alias("least"), "units", partly.alias("partly"), (F.col("rest") - F.col("before")).alias("need"), "last", "gap_h").checkpoint()
 
     rows = with_source(here.select(F.struct(*[F.col(f"`{c}`") for c in here.columns]).alias("row"), F.col(f"`{source}`").cast("string").alias("source"), order.alias("h"))).select("row", "h", "rank", "source_size", "target", block)
     rows = rows.join(sized(taken), (F.col("rank") == F.col("of rank")) & (F.col("block") == F.col("of block")), "left")
-    copies = F.when(F.col("partly") & ~F.coalesce(F.col("h") <= F.col("last_h"), F.lit(False)) & ~F.coalesce(F.col("h") == F.col("gap_h"), F.lit(False)), F.col("least")).otherwise(F.col("copies"))
-    size = word_count(F.col("row")[text]).alias("size")
+    size = word_count(F.col("row")[text])
+    copies = F.when(F.col("partly") & ~F.coalesce(turn(F.col("need"), size) <= F.col("last"), F.lit(False)) & ~F.coalesce(F.col("h") == F.col("gap_h"), F.lit(False)), F.col("least")).otherwise(F.col("copies"))
     shard = F.when(copies > 0, F.transform(F.slice("units", 1, copies), lambda u: u["shard"])).otherwise(F.array().cast("array<long>"))
-    return rows.select("row.*", F.struct(size, "source_size", "target", shard.alias("shards")).alias("mix"))
+    return rows.select("row.*", F.struct(size.alias("size"), "source_size", "target", shard.alias("shards")).alias("mix"))
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
