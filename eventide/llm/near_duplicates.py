@@ -20,7 +20,10 @@ from eventide.llm.words import ALNUM, NON_SPACE, TOKEN_BITS, Words, map_text, mi
 FRAGMENTS = 8
 #: Share of n-grams by which each leading part is longer than the shortest exact one; as many common ones need no search.
 SPARE = 10
-CENTRES = 4
+CENTRES = 3
+#: 64-bit words of a sketch: each bit tells whether an odd number of a set's n-grams fall on it, so two sets differ in
+#: at least as many n-grams as their sketches differ in bits.
+SKETCH = 8
 
 
 def _sets(keep: np.ndarray, size: int, percent: int, output: str):
@@ -38,6 +41,9 @@ def _sets(keep: np.ndarray, size: int, percent: int, output: str):
             starts = np.concatenate([[0], np.cumsum(most)])
             place = np.arange(starts[-1]) + np.repeat(edges[:-1] - starts[:-1], most)
             out.append(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(tokens[place].astype(np.int64))))
+            bits = np.repeat(np.arange(len(n)), n) * (64 * SKETCH) + (tokens % np.uint64(64 * SKETCH)).astype(np.int64)
+            odd = np.packbits((np.bincount(bits, minlength=len(n) * 64 * SKETCH) & 1).astype(np.uint8)).view(np.int64).reshape(-1, SKETCH)
+            out.append(pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(odd[:, i])) for i in range(SKETCH)], [f"s{i}" for i in range(SKETCH)]))
         if output == "fragments":
             row = np.repeat(np.arange(len(n)), n)
             cell = row * FRAGMENTS + (tokens * np.uint64(FRAGMENTS) >> np.uint64(TOKEN_BITS)).astype(np.int64)
@@ -64,8 +70,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     the whole; texts without words have no set and link with nothing.  Links
     are exact: no pair, group or n-gram is skipped for its size.
     """
-    lead = map_text(docs.select(key, text), _sets(keep, words, percent, "leading"), "set_key binary, n long, leading array<long>", [key], text)
-    sets = lead.where("set_key is not null").groupBy("set_key").agg(F.min(key).alias("doc"), F.first("n").alias("n"), F.first("leading").alias("leading")).checkpoint()
+    lead = map_text(docs.select(key, text), _sets(keep, words, percent, "leading"), "set_key binary, n long, leading array<long>, sketch struct<" + ", ".join(f"s{i}: long" for i in range(SKETCH)) + ">", [key], text)
+    sets = lead.where("set_key is not null").groupBy("set_key").agg(F.min(key).alias("doc"), F.first("n").alias("n"), F.first("leading").alias("leading"), F.first("sketch").alias("sketch")).checkpoint()
     sets = sets.withColumn("id", F.monotonically_increasing_id())
 
     # N-grams that lead at least two sets; each set may leave out as many of its most common ones as it has spare.
@@ -73,10 +79,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     common = postings.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     shared = postings.join(common, "token").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token")), asc=False).alias("t"))
     spare = F.floor(F.ceil(F.col("n") * percent / 100) / SPARE).cast("int")
-    shared = shared.select("id", "n", F.explode(F.slice("t", spare + 1, F.greatest(F.size("t") - spare, F.lit(0)))).alias("t")).select("id", "n", "t.token").checkpoint()
+    usual = F.aggregate("t", F.lit(0.0), lambda total, t: total + t["df"]) / F.col("n")
+    shared = shared.select("id", usual.alias("usual"), F.explode(F.slice("t", spare + 1, F.greatest(F.size("t") - spare, F.lit(0)))).alias("t")).select("id", "usual", "t.token")
+    shared = shared.join(sets.select("id", "n", "sketch"), "id").checkpoint()
 
     def close(a: str, b: str) -> Column:
-        return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
+        """Whether two sets can be similar enough, by their sizes and sketches."""
+        n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+        apart = sum((F.bit_count(F.col(f"{a}.sketch.s{i}").bitwiseXOR(F.col(f"{b}.sketch.s{i}"))) for i in range(SKETCH)), F.lit(0))
+        return (n * 100 >= m * percent) & (m * 100 >= n * percent) & (apart * (100 + percent) <= (n + m) * (100 - percent))
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar enough."""
@@ -90,18 +101,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
         found = _overlaps(pairs, parts).join(size.select(F.col("id").alias("a"), F.col("n").alias("na")), "a").join(size.select(F.col("id").alias("b"), F.col("n").alias("nb")), "b")
         return found.where(F.col("common") * 100 >= (F.col("na") + F.col("nb") - F.col("common")) * percent).select("a", "b")
 
-    # First each set is compared with a few centres of each n-gram's sets, which connects most of any large group.
-    seeds = [F.min(F.struct(F.xxhash64("id", F.lit(i)).alias("h"), "id", "n")).alias(f"c{i}") for i in range(CENTRES)]
-    centres = shared.groupBy("token").agg(*seeds).select("token", F.explode(F.array_distinct(F.array(*[F.struct(F.col(f"c{i}.id").alias("b"), F.col(f"c{i}.n").alias("m")) for i in range(CENTRES)]))).alias("c")).select("token", "c.*")
-    near = links(shared.join(centres, "token").where((F.col("id") != F.col("b")) & close("n", "m")).select(F.col("id").alias("a"), "b")).checkpoint()
+    # First each set is compared with a few centres of each n-gram's sets: the one with the most usual n-grams, which
+    # copies have most in common with, and some others.  That connects most of any large group.
+    one = F.struct("id", "n", "sketch")
+    seeds = [F.max_by(one, F.struct("usual", "id"))] + [F.min_by(one, F.xxhash64("id", F.lit(i))) for i in range(CENTRES)]
+    centres = shared.groupBy("token").agg(F.array_distinct(F.array(*seeds)).alias("c")).select("token", F.explode("c").alias("c")).select("token", "c.*")
+    met = shared.alias("x").join(centres.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.id") != F.col("y.id")) & close("x", "y"))
+    near = links(met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))).checkpoint()
     group = connected(near).checkpoint()
 
     # Then all pairs that share an n-gram and are not connected yet; the largest group of an n-gram needs no pairs inside it.
-    placed = shared.join(group, "id", "left").select("token", "id", "n", F.coalesce("component", "id").alias("g"))
+    placed = shared.join(group, "id", "left").select("token", "id", "n", "sketch", F.coalesce("component", "id").alias("g"))
     many = placed.groupBy("token", "g").agg(F.count("*").alias("c")).groupBy("token").agg(F.max_by("g", "c").alias("largest"), F.count("*").alias("groups")).where("groups > 1").select("token", "largest")
     placed = placed.join(many, "token").checkpoint()
-    others = placed.where("g != largest").select("token", F.col("id").alias("b"), F.col("n").alias("m"), F.col("g").alias("h"))
-    rest = placed.join(others, "token").where((F.col("g") != F.col("h")) & close("n", "m")).select(F.col("id").alias("a"), "b")
+    others = placed.where("g != largest")
+    met = placed.alias("x").join(others.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.g") != F.col("y.g")) & close("x", "y"))
+    rest = met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     group = connected(near.union(links(rest)))
 
     joined = sets.join(group, "id", "left").select("set_key", "n", "doc", F.coalesce("component", "id").alias("component"))
