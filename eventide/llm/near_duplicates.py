@@ -63,7 +63,10 @@ def _overlaps(pairs: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, keep: np.ndarray = ALNUM, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(set_key, n_shingles, group) of every distinct n-gram set: ``group`` is the smallest id in its connected group.
+    """(set_key, n_shingles, copies, doc, group) of every distinct n-gram set.
+
+    ``copies`` documents have the set, ``doc`` is the smallest of their ids and
+    ``group`` the smallest id in the connected group.
 
     Two documents are linked if their sets of ``words``-word n-grams have
     100 * common >= ``percent`` * all.  A text with fewer words has one n-gram,
@@ -71,7 +74,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     are exact: no pair, group or n-gram is skipped for its size.
     """
     lead = map_text(docs.select(key, text), _sets(keep, words, percent, "leading"), "set_key binary, n long, leading array<long>, sketch struct<" + ", ".join(f"s{i}: long" for i in range(SKETCH)) + ">", [key], text)
-    sets = lead.where("set_key is not null").groupBy("set_key").agg(F.min(key).alias("doc"), F.first("n").alias("n"), F.first("leading").alias("leading"), F.first("sketch").alias("sketch")).checkpoint()
+    sets = lead.where("set_key is not null").groupBy("set_key").agg(F.min(key).alias("doc"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("leading").alias("leading"), F.first("sketch").alias("sketch")).checkpoint()
     sets = sets.withColumn("id", F.monotonically_increasing_id())
 
     # N-grams that lead at least two sets; each set may leave out as many of its most common ones as it has spare.
@@ -119,9 +122,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     rest = met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     group = connected(near.union(links(rest)))
 
-    joined = sets.join(group, "id", "left").select("set_key", "n", "doc", F.coalesce("component", "id").alias("component"))
+    joined = sets.join(group, "id", "left").select("set_key", "n", "copies", "doc", F.coalesce("component", "id").alias("component"))
     first = joined.groupBy("component").agg(F.min("doc").alias("group"))
-    return joined.join(first, "component").select("set_key", F.col("n").alias("n_shingles"), "group")
+    return joined.join(first, "component").select("set_key", F.col("n").alias("n_shingles"), "copies", "doc", "group")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, keep: np.ndarray = ALNUM, key: str = "doc_id", text: str = "text", columns: list[str] | None = None) -> DataFrame:
@@ -130,13 +133,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, keep: np
     ``component_id`` is the smallest id in the document's group, its own id
     without any link.  Equal rows get equal results.
     """
-    groups = near_duplicate_groups(docs, words, percent, keep, key, text).checkpoint()
+    groups = near_duplicate_groups(docs, words, percent, keep, key, text)
+    # A set that one document has alone needs no look-up.
+    groups = groups.where((F.col("copies") > 1) | (F.col("doc") != F.col("group"))).select("set_key", "group").checkpoint()
     keyed = map_text(docs, _sets(keep, words, percent, "key"), "set_key binary, n_set long", columns, text)
     kept = [c for c in keyed.columns if c.lower() not in ("set_key", "n_set", "n_shingles", "component_id")]
-    joined = keyed.select(*[F.col(f"`{c}`") for c in kept], "set_key", "n_set").join(groups, "set_key", "left")
+    joined = keyed.select(*[F.col(f"`{c}`") for c in kept], "set_key", "n_set").join(sized(groups), "set_key", "left")
     return joined.select(*[F.col(f"`{c}`") for c in kept], F.col("n_set").alias("n_shingles"), F.coalesce("group", F.col(key)).alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """One document of each near-duplicate group (5-word n-grams, similarity 0.8), with the columns of ``docs``.
+
+    The smallest id stays.  Texts without words all stay.  Rows with equal ids
+    in one group are one document; rows without an id are told apart by text.
+    """
+    own = F.coalesce(F.col("row.doc_id").cast("long"), -F.abs(F.xxhash64("text") % (1 << 62)) - 1)
+    found = near_duplicates(pack(docs).withColumn("doc", own), key="doc")
+    kept = found.where((F.col("n_shingles") == 0) | (F.col("doc") == F.col("component_id")))
+    again = docs.select(F.coalesce(F.col("doc_id").cast("long"), -F.abs(F.xxhash64("text") % (1 << 62)) - 1).alias("doc")).groupBy("doc").count().where("count > 1").select("doc").checkpoint()
+    again = sized(again.withColumn("repeated", F.lit(True)))
+    kept = kept.join(again, "doc", "left")
+    repeated = kept.where("repeated and n_shingles > 0").dropDuplicates(["doc"])
+    return unpack(kept.where("repeated is null or n_shingles = 0").union(repeated), docs.columns)
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document: 3-word n-grams, similarity 0.9."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), 3, 90, NON_SPACE, columns=["doc_id"])
