@@ -73,8 +73,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     the whole; texts without words have no set and link with nothing.  Links
     are exact: no pair, group or n-gram is skipped for its size.
     """
-    lead = map_text(docs.select(key, text), _sets(keep, words, percent, "leading"), "set_key binary, n long, leading array<long>, sketch struct<" + ", ".join(f"s{i}: long" for i in range(SKETCH)) + ">", [key], text)
-    sets = lead.where("set_key is not null").groupBy("set_key").agg(F.min(key).alias("doc"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("leading").alias("leading"), F.first("sketch").alias("sketch")).checkpoint()
+    docs = docs.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    lead = map_text(docs, _sets(keep, words, percent, "leading"), "set_key binary, n long, leading array<long>, sketch struct<" + ", ".join(f"s{i}: long" for i in range(SKETCH)) + ">", ["doc_id"])
+    sets = lead.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("leading").alias("leading"), F.first("sketch").alias("sketch")).checkpoint()
     sets = sets.withColumn("id", F.monotonically_increasing_id())
 
     # N-grams that lead at least two sets; each set may leave out as many of its most common ones as it has spare.
@@ -97,8 +98,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
         wanted = ids.join(sets.select("id", "set_key", "doc"), "id").checkpoint()
-        rows = docs.select(F.col(key), F.col(text)).join(sized(wanted.select("doc").distinct()), F.col(key).eqNullSafe(F.col("doc")), "left_semi")
-        parts = map_text(rows, _sets(keep, words, percent, "fragments"), "set_key binary, n long, parts array<array<long>>", [], text)
+        rows = docs.join(sized(wanted.select("doc").distinct()), F.col("doc_id").eqNullSafe(F.col("doc")), "left_semi")
+        parts = map_text(rows, _sets(keep, words, percent, "fragments"), "set_key binary, n long, parts array<array<long>>", [])
         parts = parts.select("set_key", F.posexplode("parts").alias("fragment", "tokens")).where(F.size("tokens") > 0).join(wanted.select("id", "set_key"), "set_key").dropDuplicates(["id", "fragment"]).select("id", "fragment", "tokens").checkpoint()
         size = sets.select("id", "n")
         found = _overlaps(pairs, parts).join(size.select(F.col("id").alias("a"), F.col("n").alias("na")), "a").join(size.select(F.col("id").alias("b"), F.col("n").alias("nb")), "b")
