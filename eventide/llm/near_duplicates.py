@@ -56,10 +56,10 @@ def _sets(keep: np.ndarray, size: int, percent: int, output: str):
 
 
 def _overlaps(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """Pairs (a, b) with their common n-grams, counted by fragment and summed."""
-    first, second = parts.select(F.col("id").alias("a"), "fragment", F.col("tokens").alias("x")), parts.select(F.col("id").alias("b"), "fragment", F.col("tokens").alias("y"))
-    counted = pairs.join(first, "a").join(second, ["b", "fragment"]).select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"))
-    return counted.groupBy("a", "b").agg(F.sum("common").alias("common"))
+    """Pairs (a, b) with their common n-grams, counted in each fragment and summed."""
+    first, second = parts.select(F.col("id").alias("a"), F.col("parts").alias("x")), parts.select(F.col("id").alias("b"), F.col("parts").alias("y"))
+    counts = F.zip_with("x", "y", lambda x, y: F.size(F.array_intersect(x, y)))
+    return pairs.join(first, "a").join(second, "b").select("a", "b", F.aggregate(counts, F.lit(0), lambda total, n: total + n).alias("common"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, keep: np.ndarray = ALNUM, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -100,7 +100,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
         wanted = ids.join(sets.select("id", "set_key", "doc"), "id").checkpoint()
         rows = docs.join(sized(wanted.select("doc").distinct()), F.col("doc_id").eqNullSafe(F.col("doc")), "left_semi")
         parts = map_text(rows, _sets(keep, words, percent, "fragments"), "set_key binary, n long, parts array<array<long>>", [])
-        parts = parts.select("set_key", F.posexplode("parts").alias("fragment", "tokens")).where(F.size("tokens") > 0).join(wanted.select("id", "set_key"), "set_key").dropDuplicates(["id", "fragment"]).select("id", "fragment", "tokens").checkpoint()
+        parts = parts.join(wanted.select("id", "set_key"), "set_key").dropDuplicates(["id"]).select("id", "parts").checkpoint()
         size = sets.select("id", "n")
         found = _overlaps(pairs, parts).join(size.select(F.col("id").alias("a"), F.col("n").alias("na")), "a").join(size.select(F.col("id").alias("b"), F.col("n").alias("nb")), "b")
         return found.where(F.col("common") * 100 >= (F.col("na") + F.col("nb") - F.col("common")) * percent).select("a", "b")
