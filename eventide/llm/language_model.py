@@ -24,7 +24,7 @@ from eventide.llm.language import held_out
 from eventide.llm.words import LOWER, NON_SPACE, Shared, Words, slices
 
 DEPTH = 3
-CHUNK_BYTES, CHUNK_ROWS = 16 << 20, 4096
+CHUNK_BYTES, CHUNK_ROWS = 6 << 20, 4096
 #: The end of a text is a token of its own; as a line break, it can be no word.
 END_HASH, END = np.uint64(1), b"\n"
 
@@ -127,10 +127,10 @@ def _trie_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, counts = words.as_py(), trained.values.to_numpy()
             b = np.frombuffer(text, np.uint8).astype(np.int64)
             word = np.cumsum(b == 32) - 1 - (b == 32)  # a blank ends the word before it
-            keys, weights = zip(*[(context << 8 | b[at], counts[word[at]]) for _, at, context in _contexts(text)], strict=True)
-            keys, which = np.unique(np.concatenate(keys), return_inverse=True)
-            total = np.bincount(which, np.concatenate(weights)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[total > 0]), pa.array(total[total > 0])], names=["key", "count"])
+            for _, at, context in _contexts(text):
+                keys, which = np.unique(context << 8 | b[at], return_inverse=True)
+                total = np.bincount(which, counts[word[at]]).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[total > 0]), pa.array(total[total > 0])], names=["key", "count"])
 
 
 def score_texts(docs: DataFrame, train: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
