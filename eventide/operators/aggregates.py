@@ -27,7 +27,7 @@ def integer_mean(value: Column) -> Column:
 
 def weighted_integer_mean(value: Column, weight: Column) -> Column:
     """``sum(value * weight) div sum(weight)``; NULL when the weights sum to zero."""
-    return F.floor(F.sum(value * weight) / F.nullif(F.sum(weight), F.lit(0))).cast("long")
+    return (F.sum(value * weight) / F.nullif(F.sum(weight), F.lit(0))).cast("long")
 
 
 def arg_extreme(df: DataFrame, keys: Sequence[str], by: Sequence[str], keep: str = "min") -> DataFrame:

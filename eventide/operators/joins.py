@@ -72,7 +72,9 @@ def join_asof(
 
 
 def anti_join_null_aware(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
-    """SQL ``NOT IN`` semantics: no rows at all when the right side holds a NULL, and NULL left keys never pass."""
+    """SQL ``NOT IN`` semantics: all rows if the right side is empty, none if it holds a NULL, and else no NULL left keys."""
+    if right.isEmpty():
+        return left
     has_null = right.where(F.col(right_col).isNull()).limit(1).count() > 0
     if has_null:
         return left.limit(0)

@@ -71,14 +71,14 @@ def prefix_sum(
 def global_ordinal(df: DataFrame, order: list[Column | str], out: str = "ordinal", total: str | None = None) -> DataFrame:
     """Number rows 1..N in a total order without a single-partition window.
 
-    The table is range-partitioned on the order, each partition numbers its
-    rows locally, and a small table of per-partition counts supplies offsets.
+    The table is range-partitioned on the order and each partition numbers its
+    rows; that copy is checkpointed, as another range partitioning could draw
+    other boundaries.  A small table of its partition counts supplies offsets.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    ranged = ranged.withColumn("_go_part", F.spark_partition_id())
-    local = Window.partitionBy("_go_part").orderBy(*cols)
-    ranged = ranged.withColumn("_go_local", F.row_number().over(local))
+    in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    ranged = ranged.withColumns({"_go_part": F.spark_partition_id(), "_go_local": in_partition}).checkpoint()
     counts = ranged.groupBy("_go_part").agg(F.count(F.lit(1)).alias("_go_n"))
     offsets = counts.select(
         "_go_part",

@@ -237,19 +237,24 @@ FROM c
 def write_hourly_partitions(lines: DataFrame, out: str) -> DataFrame:
     """Write valid access rows partitioned by ``dt`` and ``hour`` and record commit points.
 
-    Partitions are written with dynamic overwrite (only the hours present are
-    replaced); hours already marked committed by an earlier run are never
-    rewritten.  The commit report is stored beside the rows as ``_commits``
-    (a new version per run, the newest is current) so a reader can tell
-    complete hours from open ones.
+    ``lines`` are all lines so far or just the new ones; they carry their stored
+    position, by which lines that came before are known, and new files sort
+    after old ones.  Open hours are written again from all their lines; hours
+    that an earlier run committed are never rewritten, and what arrives for them
+    later is only counted.  The commit report stands beside the rows in
+    ``_commits/current``.
     """
     spark = lines.sparkSession
     from eventide.streaming.common import read_or_empty
 
+    position = ["pos_file", "pos_row"]
+    before = read_or_empty(spark, f"{out}/arrived", "line string, pos_file string, pos_row long")
+    lines.select("line", *position).join(before.select(*position), position, "left_anti").select("line", *position).write.mode("append").parquet(f"{out}/arrived")
+    lines = spark.read.parquet(f"{out}/arrived")
     committed = read_or_empty(spark, f"{out}/_commits/current", "hour_start timestamp, rows long, commit_position long, rows_after_commit long")
     done = committed.where(F.col("commit_position").isNotNull()).select(F.col("hour_start").alias("_done"))
     parsed = parse_access_log(lines).where("valid").select("ip", "user_id", "ts", "method", "url")
-    rows = parsed.join(F.broadcast(done), F.date_trunc("hour", F.col("ts")) == F.col("_done"), "left_anti")
+    rows = parsed.join(done, F.date_trunc("hour", F.col("ts")) == F.col("_done"), "left_anti")
     rows = rows.withColumn("dt", F.date_format("ts", "yyyy-MM-dd")).withColumn("hour", F.hour("ts"))
     overwrite_partitions(rows, f"{out}/rows", ["dt", "hour"])
     report = hourly_partition_commit(lines)
@@ -259,9 +264,6 @@ def write_hourly_partitions(lines: DataFrame, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/_commits/current")
 
 
-# --- table wrappers -------------------------------------------------------
-
-
 def _lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "access_log", position=True)
 

@@ -89,32 +89,27 @@ APP_RECORD_SCHEMA = T.StructType(
 )
 
 
-def _object_shaped(line: Column) -> Column:
-    """The text opens with ``{``, and nothing but ``,``, ``}``, ``]`` or the end follows any ``}`` outside strings.
+def _only_object(line: Column) -> Column:
+    """A variant array that holds the text's JSON object, or null if the text is anything but one JSON object.
 
-    The variant parser validates the first value but stops after it; in valid
-    JSON a closing brace is only ever followed by one of those, so any other
-    character after one (string contents removed) is trailing text or a second
-    value.
+    The variant parser stops after the first value.  Put in an array, the text
+    can go on only with a comma or ``]``; as a member of an object, only with a
+    comma and a key.  No trailing text passes both.  Objects that repeat a key
+    are accepted where ``spark.sql.variant.allowDuplicateKeys`` is on.
     """
-    no_strings = F.regexp_replace(line, r'"(?:[^"\\]++|\\.)*+"', '""')
-    return line.rlike(r"^[ \t\r\n]*\{") & ~no_strings.rlike(r"\}[ \t\r\n]*[^,\}\] \t\r\n]")
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"only":'), line, F.lit("}")))
+    return F.when(line.rlike(r"^[ \t\r\n]*\{") & member.isNotNull(), listed)
 
 
 def is_json_object(line: Column) -> Column:
     """True when the whole text is one strict JSON object (no scalars, arrays or trailing text)."""
-    parsed = F.try_parse_json(line)
-    return F.coalesce(parsed.isNotNull() & _object_shaped(line), F.lit(False))
+    return _only_object(line).isNotNull()
 
 
 def parse_app_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``good`` (the line is a JSON object) and ``rec`` (its typed fields) to app log lines.
-
-    Each line is parsed once into a variant; the typed fields are then read
-    from the variant's binary form instead of parsing the text again.
-    """
-    line = F.col(line_col)
-    v = F.try_parse_json(line)
-    good = F.coalesce(v.isNotNull() & _object_shaped(line), F.lit(False))
-    rec = F.when(good, F.try_variant_get(v, "$", APP_RECORD_SCHEMA.simpleString()))
-    return lines.select("*", good.alias("good"), rec.alias("rec"))
+    """Add ``good`` (the line is a JSON object) and ``rec`` (its typed fields) to app log lines."""
+    parsed = lines.withColumn("parsed object", _only_object(F.col(line_col)))
+    v = F.col("parsed object")
+    rec = F.when(v.isNotNull(), F.try_variant_get(v, "$[0]", APP_RECORD_SCHEMA.simpleString()))
+    return parsed.withColumns({"good": v.isNotNull(), "rec": rec}).drop("parsed object")

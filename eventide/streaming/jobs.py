@@ -216,9 +216,6 @@ def _emit_closed(spark: SparkSession, out: str, target: str, lo_us, hi_us, n: in
 
 # --- warehouse chain ----------------------------------------------------------
 
-_FACTS = ("dwd_order_info", "dwd_order_detail", "dwd_payment_info")
-
-
 def route_stream(spark: SparkSession, base: str, out: str, max_files: int | None = None) -> None:
     """Stage 1: route the change feed by the config table (re-read every batch) into fact folders and dimension cells."""
 
@@ -226,7 +223,7 @@ def route_stream(spark: SparkSession, base: str, out: str, max_files: int | None
         config = read_table(spark, base, "route_config")
         routed = route_changes(batch, config).cache()
         facts = routed.where(F.col("sink_type") == "kafka")
-        for name in _FACTS:
+        for (name,) in config.where(F.col("sink_type") == "kafka").select("sink_table").distinct().collect():
             write_batch(facts.where(F.col("sink_table") == name).select("seq", "type", "data"), f"{out}/facts/{name}", batch_id)
         dims = routed.where(F.col("sink_type") == "hbase")
         dims = dims.withColumn("pk", F.col("data")[F.col("sink_pk")]).where(F.col("pk").isNotNull())
@@ -390,7 +387,7 @@ ORDER_STATUS_OUTPUT = "order_id long, status string, create_ts timestamp, pay_ts
 _ORDER_STATUS_STATE = "create_s long, pay_s long, version long, emitted string"
 
 
-def _order_status_timer(deadline_s: int, orphan_wait_s: int, grace_s: int):
+def _order_status_timer(deadline_s: int, orphan_wait_s: int, grace_s: int, correction_s: int = 86_400):
     import pandas as pd
 
     def to_ts(seconds):
@@ -411,9 +408,13 @@ def _order_status_timer(deadline_s: int, orphan_wait_s: int, grace_s: int):
             c, p, version, emitted = state.get
         if state.hasTimedOut:
             status = "timeout" if c is not None and p is None else ("no_create" if c is None and p is not None else emitted)
-            state.remove()
-            if status != emitted:
-                yield emit(order_id, status, c, p, version + 1)
+            if status == emitted:
+                state.remove()
+                return
+            # The order stays known for a while, so that a late payment or creation still corrects it.
+            state.update((c, p, version + 1, status))
+            state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + correction_s * 1000)
+            yield emit(order_id, status, c, p, version + 1)
             return
         for pdf in batches:
             for kind, ts in zip(pdf["event_type"].tolist(), pdf["ts"].tolist()):
@@ -434,7 +435,7 @@ def _order_status_timer(deadline_s: int, orphan_wait_s: int, grace_s: int):
             emitted = status
             yield emit(order_id, status, c, p, version)
         state.update((c, p, version, emitted))
-        state.setTimeoutTimestamp(int(wake) * 1000)
+        state.setTimeoutTimestamp(max(int(wake) * 1000, state.getCurrentWatermarkMs() + 1))
 
     return fn
 

@@ -1,6 +1,7 @@
 """Streams over a table split into files, stopped midway and restarted, equal the batch results."""
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -80,7 +81,7 @@ def test_warehouse_stream_equals_batch(spark, sf001):
     paths, incoming = _staged(sf001, "db_changes")
     out = run_folder(spark, "warehouse-test")
     stage(paths, incoming, 3)
-    os.link(os.path.join(sf001, "route_config.parquet"), os.path.join(incoming, "route_config.parquet"))
+    shutil.copyfile(os.path.join(sf001, "route_config.parquet"), os.path.join(incoming, "route_config.parquet"))
     got = jobs.warehouse_stream(spark, incoming, out, max_files=1)
     want = W.payment_wide(read_table(spark, sf001, "db_changes"))
     _same(got.select(*W.PAYMENT_WIDE_COLUMNS), want)
