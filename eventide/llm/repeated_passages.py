@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.words import Words, map_text, sized, windows
+from eventide.llm.words import Words, map_text, pack, sized, windows
 
 #: Words that the first comparison of two suffixes needs.
 SEED = 8
@@ -138,7 +138,8 @@ def repeated_passages(docs: DataFrame, least: int = 50, text: str = "text", key:
     document with a smaller id or further up in the same one, with the ids of
     such documents as ``sources``; so the first occurrence of a passage is never
     listed.  A copy of a whole text is one passage.  Null and short texts repeat
-    nothing.  ``text_key`` is the text's hash.  Ids must be integers; rows
+    nothing.  In text that repeats itself over and over, the first rounds may not
+    be listed.  ``text_key`` is the text's hash.  Ids must be integers; rows
     without one are left out.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(text).alias("key"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
@@ -188,12 +189,11 @@ def without_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     The columns stay; ``n_chars``, where there is one, follows the text.
     """
     found = repeated_passages(docs, least).select(F.col("doc_id").alias("of doc"), F.col("text_key").alias("of text"), "passages").distinct().checkpoint()
-    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
-    packed = docs.select(F.struct(*others, F.lit(True).alias("there")).alias("row"), "text", F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("key"))
+    packed = pack(docs).select("row", "text", F.col("row.doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("key"))
     joined = packed.join(sized(found, 100_000), (F.col("doc") == F.col("of doc")) & (F.col("key") == F.col("of text")), "left")
     whole = joined.where("passages is null").select("row", "text")
     spans = F.transform("passages", lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end")))
-    cut = joined.where("passages is not null").select("row", "text", spans.alias("spans")).mapInArrow(_cut, "row " + packed.schema["row"].dataType.simpleString() + ", text string")
+    cut = joined.where("passages is not null").select("row", "text", spans.alias("spans")).mapInArrow(_cut, packed.select("row", "text").schema)
     kept = whole.union(cut)
     return kept.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 

@@ -196,8 +196,8 @@ def map_text(docs: DataFrame, fn: Callable[[pa.Array], list[pa.Array]], fields:
 
 def pack(docs: DataFrame, text: str = "text") -> DataFrame:
     """The text and, in one column, all others, so that no name can clash with those of an operator."""
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    return docs.select(F.struct(*others, F.lit(True).alias("there")).alias("row"), F.col(f"`{text}`").alias("text"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text] or [F.lit(True).alias("there")]
+    return docs.select(F.struct(*others).alias("row"), F.col(f"`{text}`").alias("text"))
 
 
 def unpack(packed: DataFrame, columns: list[str], text: str = "text") -> DataFrame:
