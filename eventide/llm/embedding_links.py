@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected
-from eventide.llm.words import Shared, sized
+from eventide.llm.words import sized
 
 #: Vectors that a cell should hold, and those compared at a time; a larger cell is dealt to several tasks in blocks.
-CELL, BLOCK = 2_000, 2_000
-MOST_PIVOTS = 4_000
+CELL, BLOCK = 20_000, 20_000
+MOST_PIVOTS = 2_000
 
 
 def _unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +41,9 @@ def _unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _assign(pivots: np.ndarray, radius: float):
     """Arrow function: (id, vector) to (cell, home, id, unit vector) for the nearest pivot's cell and all cells in reach."""
 
-    def run(batches: Iterator[pa.RecordBatch], shared=None) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squares = (pivots**2).sum(1)
+        between = np.sqrt(np.maximum(squares[:, None] + squares - 2 * pivots @ pivots.T, 1e-12))
         for batch in batches:
             good, rows = _unit_vectors(batch.column(1))
             ids = batch.column(0).to_numpy(zero_copy_only=False)[good]
@@ -52,7 +54,9 @@ def _assign(pivots: np.ndarray, radius: float):
                     centres = pivots if pivots.shape[1] == size else np.zeros((1, size))
                     far = np.sqrt(np.maximum(0, 1 + (centres**2).sum(1) - 2 * x @ centres.T))
                     home = far.argmin(1)
-                    row, cell = np.nonzero(far - far.min(1, keepdims=True) <= 2 * radius + 1e-9)
+                    # A partner in another cell is beyond the border, which is this far away between two pivots.
+                    apart = between[home] if centres is pivots else np.ones((len(part), 1))
+                    row, cell = np.nonzero((far**2 - far.min(1, keepdims=True) ** 2) / (2 * apart) <= radius + 1e-9)
                     data = pa.array(x[row].astype("<f8").ravel())
                     vectors = pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1) * size, pa.int32()), data)
                     yield pa.RecordBatch.from_arrays([pa.array(cell + size * 1_000_000), pa.array(home[row] == cell), pa.array(ids[part][row]), vectors], names=["cell", "home", "id", "unit"])
@@ -62,7 +66,7 @@ def _assign(pivots: np.ndarray, radius: float):
 
 def _join(cosine: float):
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        """Partners of the home vectors of one block among the other block: counts, and the smallest partner of each."""
+        """Partners of the home vectors of one block among the other block: counts, and links that connect the same."""
         size = len(table.column("unit")[0])
         x = table.column("unit").combine_chunks().flatten().to_numpy().reshape(-1, size)
         ids, left, right = (table.column(c).to_numpy() for c in ("id", "left", "right"))
@@ -73,7 +77,6 @@ def _join(cosine: float):
             near &= ids[part][:, None] != ids[b]
             count = near.sum(1)
             linked = count > 0
-            # Links to the smallest partner of each vector do not connect all; those of each row's first partner do.
             rows, columns = np.nonzero(near[linked])
             out.append(_forest(ids[part][linked], ids[b], rows, columns, count[linked]))
         return pa.concat_tables(out)
@@ -120,7 +123,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", e
     dealt = placed.join(sized(cells), "cell").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: F.struct(F.col("block").alias("a"), i.alias("b")))
     turned = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: F.struct(i.alias("a"), F.col("block").alias("b")))
-    tiles = dealt.select("cell", "home", "id", "unit", "block", F.explode(F.array_distinct(F.concat(pairs, turned))).alias("t"))
+    tiles = dealt.select("cell", "home", "id", "unit", "block", F.explode(F.when(F.col("home"), F.array_distinct(F.concat(pairs, turned))).otherwise(turned)).alias("t"))
     tiles = tiles.select("cell", "t.a", "t.b", "id", "unit", (F.col("home") & (F.col("t.a") == F.col("block"))).alias("left"), (F.col("t.b") == F.col("block")).alias("right"))
     found = tiles.groupBy("cell", "a", "b").applyInArrow(_join(cosine), "id long, n long, other long").checkpoint()
     groups = connected(found.where("id != other").select(F.col("id").alias("a"), F.col("other").alias("b")))
