@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from eventide.llm.language import held_out
 from eventide.llm.words import LOWER, NON_SPACE, Shared, Words, slices
+from eventide.session import run_folder
 
 DEPTH = 3
 CHUNK_BYTES, CHUNK_ROWS = 6 << 20, 4096
@@ -146,7 +147,10 @@ def score_texts(docs: DataFrame, train: str, text: str = "text", keep: list[str]
     new = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
     made = T.StructType.fromDDL(new)
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in {f.name for f in made}]
-    chunks = pack_chunks(docs, train, text, kept).checkpoint().withColumn("chunk", F.monotonically_increasing_id())
+    # As a compressed table, the chunks take less disk than a checkpoint, and each step reads only its columns.
+    path = run_folder(docs.sparkSession, "language_model")
+    pack_chunks(docs, train, text, kept).withColumn("chunk", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    chunks = docs.sparkSession.read.parquet(path)
     entries = chunks.select("words", "trained").mapInArrow(_trie_counts, "key long, count long").groupBy("key").agg(F.sum("count").alias("count")).toPandas()
     model = Shared(docs.sparkSession, ByteTrie(entries["key"].to_numpy(np.int64), entries["count"].to_numpy(np.int64)))
 
