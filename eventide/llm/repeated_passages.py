@@ -1,9 +1,10 @@
-"""Passages that repeat across a corpus, found with sparse suffix arrays.
+"""Passages that repeat across a corpus, found from sparse suffix starts.
 
-Only suffixes that start at content-selected positions are kept: the smallest
-n-gram hash of every window is a start, so equal passages have equal starts.
-Suffixes that begin alike are sorted by their words and compared with their
-neighbours, and each match is extended word by word to the right and left.
+Only content-selected positions are compared: the smallest n-gram hash of every
+window is a start, so equal passages have equal starts.  Around starts that occur
+more than once, the words are split in every way into some before the start and
+some after it.  Equal stretches are grouped by their hash, wherever their start
+lies in them, and those that overlap are merged into passages.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.words import Words, map_text, pack, sized, windows
+from eventide.llm.words import Words, long_windows, map_text, pack, sized, slices, windows
 
 #: Words that the first comparison of two suffixes needs.
 SEED = 8
@@ -31,152 +32,111 @@ def _sliding(values: np.ndarray, size: int, of: np.ufunc) -> np.ndarray:
     return values
 
 
-def suffix_starts(hashes: np.ndarray, rows: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Selected word positions and their seed hashes.
+def suffix_starts(hashes: np.ndarray, rows: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Selected word positions, their seed hashes, and the lowest seed of the ``least`` words from each position on.
 
     Any ``least`` consecutive words of a row hold a start that depends on those
-    words alone.  In a run of equal seeds, one start a window is enough.
+    words alone.  Where the row ends before, the lowest seed is 0.
     """
     seeds, width = windows(hashes, SEED), least - SEED + 1
     if len(seeds) < width:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    seeds[rows[: len(seeds)] != rows[SEED - 1 :]] = np.iinfo(np.uint64).max
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     lowest = _sliding(seeds, width, np.minimum)
+    lowest[rows[: len(lowest)] != rows[least - 1 :]] = 0
     edge = np.zeros(width - 1, np.uint64)
-    chosen = _sliding(np.concatenate([edge, lowest, edge]), width, np.maximum) == seeds
-    at = np.flatnonzero(chosen & (seeds != np.iinfo(np.uint64).max))
-    new = np.ones(len(at), bool)
-    new[1:] = (seeds[at[1:]] != seeds[at[:-1]]) | (np.diff(at) >= width)
-    since = at - at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))] if len(at) else at
-    at = at[new | (np.diff(since // width, prepend=0) != 0)] if len(at) else at
-    return at, seeds[at]
+    at = np.flatnonzero(_sliding(np.concatenate([edge, lowest, edge]), width, np.maximum) == seeds)
+    return at, seeds[at], lowest
 
 
 def _starts(least: int):
+    """Arrow function: each text's number of words, and its seeds with the number of starts that have them."""
+
     def run(column: pa.Array) -> list[pa.Array]:
         words = Words(column)
         rows = words.rows()
-        at, seeds = suffix_starts(words.hashes(), rows, least)
-        lists = pa.array(np.searchsorted(rows[at], np.arange(len(column) + 1)), pa.int32())
-        suffixes = pa.StructArray.from_arrays([pa.array(seeds.view(np.int64)), pa.array((at - words.bounds[rows[at]]).astype(np.int32))], ["seed", "at"])
-        return [pa.array(words.counts()), pa.ListArray.from_arrays(lists, suffixes)]
+        at, seeds, _ = suffix_starts(words.hashes(), rows, least)
+        order = np.lexsort((seeds, rows[at]))
+        row, seeds = rows[at][order], seeds[order]
+        first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (seeds[1:] != seeds[:-1])])[: len(row)])
+        lists = pa.array(np.searchsorted(row[first], np.arange(len(column) + 1)), pa.int32())
+        found = pa.StructArray.from_arrays([pa.array(seeds[first].view(np.int64)), pa.array(np.diff(np.append(first, len(row))).astype(np.int32))], ["seed", "n"])
+        return [pa.array(words.counts()), pa.ListArray.from_arrays(lists, found)]
 
     return run
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Rows (owner, key, places, text) to one row for each suffix, with the words after and before its start."""
-    for batch in batches:
-        words = Words(batch.column(3))
-        ids = (words.hashes() >> np.uint64(32)).astype(">u4")
-        lists = batch.column(2)
-        rows = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))
-        places = lists.flatten()
-        at = places.field("at").to_numpy() + words.bounds[rows]
-        after, before = np.minimum(words.bounds[rows + 1] - at, least), np.minimum(at - words.bounds[rows], least - SEED)
-        for a in range(0, len(at), 20_000):
-            b = slice(a, a + 20_000)
-            right = np.where(np.arange(least) < after[b, None], ids[np.minimum(at[b, None] + np.arange(least), len(ids) - 1)], 0).astype(">u4")
-            left = np.where(np.arange(least - SEED) < before[b, None], ids[np.maximum(at[b, None] - 1 - np.arange(least - SEED), 0)], 0).astype(">u4")
-            sides = [pa.array([r.tobytes() for r in side], pa.binary()) for side in (right, left)]
-            yield pa.RecordBatch.from_arrays([
-                places.field("seed")[b], batch.column(0).take(pa.array(rows[b])), batch.column(1).take(pa.array(rows[b])), places.field("at")[b], pa.array(after[b].astype(np.int32)), pa.array(before[b].astype(np.int32)), *sides,
-            ], names=["seed", "owner", "key", "at", "after", "before", "right", "left"])
-
-
-def _earlier(order: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """For each row the nearest one above in its group that is smaller in ``order``, else itself."""
-    out, stack, last = np.arange(len(order)), [], -1
-    for i, (o, g) in enumerate(zip(order.tolist(), groups.tolist(), strict=True)):
-        if g != last:
-            stack, last = [], g
-        while stack and stack[-1][0] >= o:
-            stack.pop()
-        if stack:
-            out[i] = stack[-1][1]
-        stack.append((o, i))
-    return out
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Sorted suffixes to the passages that each shares with an earlier document or place.
-
-    A suffix meets its nearest neighbours above and below that are earlier in the corpus, and the earliest of its
-    group.  Of a group that goes on in the next batch, the earliest suffix is carried along.
+def _stretches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Rows (id, owner, seeds, text) to one row for each ``least`` words around a start with one of the seeds.
+
+    ``again`` tells that the same words stand further up in the text.
     """
-    carried = None
     for batch in batches:
-        batch = batch if carried is None else pa.Table.from_batches([carried, batch]).combine_chunks().to_batches()[0]
-        n = len(batch)
-        if not n:
-            continue
-        seed, owner, key, at, after, before = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
-        right, left = (np.frombuffer(b"".join(batch.column(i).to_pylist()), ">u4").reshape(n, -1) for i in (6, 7))
-        group = np.cumsum(np.concatenate([[0], seed[1:] != seed[:-1]]))
-        order = np.empty(n, np.int64)
-        order[np.lexsort((at, key, owner))] = np.arange(n)
-        first = np.lexsort((order, group))
-        first = first[np.searchsorted(group[first], group)]
-        total, best = np.zeros(n, np.int64), np.zeros((3, n), np.int64)
-        below = n - 1 - _earlier(order[::-1], group[::-1])[::-1]
-        for other in (_earlier(order, group), below, first):
-            same = (other == np.arange(n)) | ((key[other] == key) & (at[other] == at))
-            r = np.minimum(np.argmin(np.pad(right == right[other], ((0, 0), (0, 1))), 1), np.minimum(after, after[other]))
-            l = np.minimum(np.argmin(np.pad(left == left[other], ((0, 0), (0, 1))), 1), np.minimum(before, before[other]))
-            better = ~same & (r + l > total)
-            total[better] = (r + l)[better]
-            best[:, better] = np.stack([at - l, at + r, owner[other]])[:, better]
-        hit = total >= least
-        carried = batch.slice(int(first[-1]), 1)
-        yield pa.RecordBatch.from_arrays([pa.array(x[hit]) for x in (owner, key, *best)], names=["owner", "key", "start", "end", "source"])
+        for a, b in slices(batch.column(3)):
+            part = batch.slice(a, b - a)
+            words = Words(part.column(3))
+            hashes, rows = words.hashes(), words.rows()
+            _, _, lowest = suffix_starts(hashes, rows, least)
+            at = np.flatnonzero((lowest != 0) & np.isin(lowest, part.column(2).flatten().to_numpy().view(np.uint64)))
+            stretch, row = long_windows(hashes, least)[at], rows[at]
+            order = np.lexsort((at, stretch, row))
+            again = np.zeros(len(at), bool)
+            again[order[1:]] = (stretch[order[1:]] == stretch[order[:-1]]) & (row[order[1:]] == row[order[:-1]])
+            ids, owners = (part.column(i).take(pa.array(row)) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(stretch.view(np.int64)), ids, owners, pa.array((at - words.bounds[row]).astype(np.int32)), pa.array(again)], names=["stretch", "id", "owner", "at", "again"])
+
+
+def _merge(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Rows (id, hits) to rows (id, passages): stretches that overlap or touch are one passage."""
+    for batch in batches:
+        lists = batch.column(1)
+        row, hits = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy())), lists.flatten()
+        at, source = hits.field("at").to_numpy().astype(np.int64), hits.field("source").to_numpy()
+        order = np.lexsort((at, row))
+        row, at, source = row[order], at[order], source[order]
+        new = np.concatenate([[True], (row[1:] != row[:-1]) | (np.diff(at) > least)])[: len(row)]
+        first, span = np.flatnonzero(new), np.cumsum(new) - 1
+        order = np.lexsort((source, span))
+        span, source = span[order], source[order]
+        once = np.concatenate([[True], (span[1:] != span[:-1]) | (source[1:] != source[:-1])])[: len(span)]
+        sources = pa.ListArray.from_arrays(pa.array(np.searchsorted(span[once], np.arange(len(first) + 1)), pa.int32()), pa.array(source[once]))
+        ends = at[np.append(first[1:], len(at)) - 1] + least
+        spans = pa.StructArray.from_arrays([pa.array(at[first]), pa.array(ends), sources], ["start", "end", "sources"])
+        passages = pa.ListArray.from_arrays(pa.array(np.searchsorted(row[first], np.arange(len(batch) + 1)), pa.int32()), spans)
+        yield pa.RecordBatch.from_arrays([batch.column(0), passages], names=["id", "passages"])
 
 
 def repeated_passages(docs: DataFrame, least: int = 50, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(doc_id, text_key, passages, n_words) of the documents that repeat ``least`` or more consecutive words.
 
     ``passages`` are merged word ranges (end exclusive) that also stand in a
-    document with a smaller id or further up in the same one, with the ids of
-    such documents as ``sources``; so the first occurrence of a passage is never
-    listed.  A copy of a whole text is one passage.  Null and short texts repeat
-    nothing.  In text that repeats itself over and over, the first rounds may not
-    be listed.  ``text_key`` is the text's hash.  Ids must be integers; rows
-    without one are left out.
+    document with a smaller id or further up in the same one; ``sources`` are the
+    ids of the documents that had their words first.  So the first occurrence of
+    a passage is never listed.  A copy of a whole text is one passage.  Null and
+    short texts repeat nothing.  ``text_key`` is the text's hash.  Ids must be
+    integers; rows without one are left out.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(text).alias("key"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
-    starts = map_text(rows, _starts(least), "n_words long, suffixes array<struct<seed: long, at: int>>", ["doc_id", "key"])
-    owned = starts.where(F.col("n_words") >= least).groupBy("key").agg(F.min("doc_id").alias("owner"), F.first("n_words").alias("n_words"), F.first("suffixes").alias("suffixes")).checkpoint()
-    places = owned.select("owner", "key", F.explode("suffixes").alias("s")).select("owner", "key", "s.seed", "s.at")
-    common = places.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    wanted = places.join(common, "seed").groupBy("owner", "key").agg(F.collect_list(F.struct("seed", "at")).alias("places")).checkpoint()
-    texts = rows.join(sized(wanted.select(F.col("owner").alias("doc_id"), "key", "places"), 100_000), ["doc_id", "key"]).select("doc_id", "key", "places", "text")
-    suffixes = texts.mapInArrow(lambda b: _suffixes(b, least), "seed long, owner long, key long, at int, after int, before int, right binary, left binary")
-    in_order = suffixes.repartition("seed").sortWithinPartitions("seed", "right", "left")
-    found = in_order.mapInArrow(lambda b: _neighbours(b, least), "owner long, key long, start long, end long, source long")
-    merged = found.groupBy("owner", "key").agg(F.array_sort(F.collect_set(F.struct("start", "end", "source"))).alias("hits")).checkpoint()
-    merged = merged.mapInArrow(_merge, "owner long, key long, passages array<struct<start: long, end: long, sources: array<long>>>")
+    starts = map_text(rows, _starts(least), "n_words long, seeds array<struct<seed: long, n: int>>", ["doc_id", "key"])
+    owned = starts.where(F.col("n_words") >= least).groupBy("key").agg(F.min("doc_id").alias("owner"), F.first("n_words").alias("n_words"), F.first("seeds").alias("seeds")).checkpoint()
+    places = owned.select("owner", "key", F.explode("seeds").alias("s")).select("owner", "key", "s.seed", "s.n")
+    common = places.groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1").select("seed")
+    wanted = places.join(common, "seed").groupBy("owner", "key").agg(F.collect_list("seed").alias("seeds"))
+    # Ids follow the order of the corpus, so the smallest one of equal stretches had them first.
+    wanted = wanted.orderBy("owner", "key").withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    texts = rows.join(sized(wanted.withColumnRenamed("owner", "doc_id"), 100_000), ["doc_id", "key"]).select("id", "doc_id", "seeds", "text")
+    stretches = texts.mapInArrow(lambda b: _stretches(b, least), "stretch long, id long, owner long, at int, again boolean")
+    first = stretches.groupBy("stretch").agg(F.min("id").alias("first"), F.min("owner").alias("source"), F.count("*").alias("n")).where("n > 1").drop("n")
+    hits = stretches.drop("owner").join(first, "stretch").where("again or id > first")
+    merged = hits.groupBy("id").agg(F.collect_list(F.struct("at", "source")).alias("hits"))
+    merged = merged.mapInArrow(lambda b: _merge(b, least), "id long, passages array<struct<start: long, end: long, sources: array<long>>>").checkpoint()
+    merged = merged.join(wanted.select("id", "key"), "id").drop("id")
     # Copies of a text repeat all of it.
-    each = rows.select("doc_id", "key").distinct().join(owned.select("key", "owner", "n_words"), "key").join(merged.drop("owner"), "key", "left")
+    each = rows.select("doc_id", "key").distinct().join(owned.select("key", "owner", "n_words"), "key").join(merged, "key", "left")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_words").alias("end"), F.array("owner").alias("sources")))
     passages = F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(F.col("passages"))
     return each.select("doc_id", F.col("key").alias("text_key"), "n_words", passages.alias("passages")).where("passages is not null")
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = []
-        for hits in batch.column(2).to_pylist():
-            spans: list[dict] = []
-            for h in hits:
-                if spans and h["start"] <= spans[-1]["end"]:
-                    spans[-1]["end"] = max(spans[-1]["end"], h["end"])
-                    spans[-1]["sources"].add(h["source"])
-                else:
-                    spans.append({"start": h["start"], "end": h["end"], "sources": {h["source"]}})
-            out.append([s | {"sources": sorted(s["sources"])} for s in spans])
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("sources", pa.list_(pa.int64()))]))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, kind)], names=["owner", "key", "passages"])
-
-
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every repeated passage of 50 words or more: where it stands and which documents had it before."""
     found = repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"))

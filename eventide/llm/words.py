@@ -123,6 +123,14 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def long_windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """As ``windows``, with other hashes, in a time that does not depend on ``size``."""
+    n = max(len(hashes) - size + 1, 0)
+    up, down = _powers(max(len(hashes), 1 << 16))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)], dtype=np.uint64)])
+    return mix((total[size:][:n] - total[:n]) * down[:n])
+
+
 #: A shingle is named by the upper 52 bits of its hash, so that a row number fits above it in one integer.
 TOKEN_BITS = 52
 

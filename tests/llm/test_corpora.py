@@ -50,6 +50,32 @@ def test_repeated_passages_name_the_earlier_document(spark, docs):
     assert left[9].split() == f"{sentence(5, 10)} {sentence(6, 90)}".split()
 
 
+def repeats(texts: dict[int, str], least: int = 50) -> dict[int, set[int]]:
+    """By brute force: the words of each text that lie in ``least`` words which stand further up."""
+    seen, found = set(), {}
+    for i, text in sorted(texts.items()):
+        words = text.split()
+        for at in range(len(words) - least + 1):
+            stretch = tuple(words[at : at + least])
+            if stretch in seen:
+                found.setdefault(i, set()).update(range(at, at + least))
+            seen.add(stretch)
+    return found
+
+
+def listed(spark, texts: dict[int, str]) -> dict[int, set[int]]:
+    rows = repeated_passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    return {r.doc_id: {w for p in r.passages for w in range(p.start, p.end)} for r in rows}
+
+
+def test_passages_that_end_in_a_frequent_line_are_found(spark):
+    line, texts = sentence(100, 18), {}
+    for n in range(60):
+        own = sentence(200 + n, 42)
+        texts[n], texts[100 + n] = (f"{sentence(300 + n + more, 30)} {own} {line} {sentence(400 + n + more, 30)}" for more in (0, 500))
+    assert listed(spark, texts) == repeats(texts) == {100 + n: set(range(30, 90)) for n in range(60)}
+
+
 def test_benchmark_windows_mark_their_words(spark, docs):
     words = PASSAGE.upper().split()
     items = spark.createDataFrame([(7, " ".join(words[5:17])), (8, "ÇA?"), (9, None), (10, "ça")], "item_id long, text string")
