@@ -5,10 +5,13 @@ import re
 from collections import Counter
 
 import corpus_pipeline
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm import decontaminate, embedding_links, language, language_model, licenses, mixing, near_duplicates, quality, repeated_passages, token_counts
+from eventide.llm.words import Words, windows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words string, score double, there int"
 
@@ -76,6 +79,24 @@ def test_passages_that_end_in_a_frequent_line_are_found(spark):
     assert listed(spark, texts) == repeats(texts) == {100 + n: set(range(30, 90)) for n in range(60)}
 
 
+def marked_line() -> str:
+    """Eight words whose hash is so low that they are the start of nearly every passage that holds them."""
+    words = Words(pa.array([sentence(1100, 20_000)]))
+    at = int(np.argmin(windows(words.hashes(), repeated_passages.SEED)))
+    return " ".join(sentence(1100, 20_000).split()[at : at + repeated_passages.SEED])
+
+
+def test_passages_do_not_depend_on_the_batch_size(spark):
+    line = marked_line()
+    texts = {n: f"{sentence(800 + n, 3)} {sentence(850 + n // 2, 21)} {line} {sentence(900 + n // 2, 21)} {sentence(1000 + n, 3)}" for n in range(40)}
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+        assert listed(spark, texts) == repeats(texts) == {n: set(range(3, 53)) for n in range(1, 40, 2)}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+
+
 def test_benchmark_windows_mark_their_words(spark, docs):
     words = PASSAGE.upper().split()
     items = spark.createDataFrame([(7, " ".join(words[5:17])), (8, "ÇA?"), (9, None), (10, "ça")], "item_id long, text string")
