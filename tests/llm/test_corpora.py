@@ -97,6 +97,14 @@ def test_passages_do_not_depend_on_the_batch_size(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
 
 
+def test_passages_that_begin_between_two_equal_lines_are_found(spark):
+    line, texts = marked_line(), {}
+    for n in range(20):
+        shared = f"{sentence(1200 + n, 20)} {line} {sentence(1300 + n, 24)}"
+        texts[n], texts[100 + n] = f"{sentence(1400 + n, 60)} {line} {shared} {sentence(1500 + n, 60)}", f"{sentence(1600 + n, 60)} {shared} {sentence(1700 + n, 60)}"
+    assert listed(spark, texts) == repeats(texts) == {100 + n: set(range(60, 112)) for n in range(20)}
+
+
 def test_benchmark_windows_mark_their_words(spark, docs):
     words = PASSAGE.upper().split()
     items = spark.createDataFrame([(7, " ".join(words[5:17])), (8, "ÇA?"), (9, None), (10, "ça")], "item_id long, text string")
