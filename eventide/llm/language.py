@@ -89,12 +89,10 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     The documents are those with the smallest text hashes, each text once, so
     reruns learn the same.  Rows without language or text are not used.
     """
-    best = Window.partitionBy("lang").orderBy("h", "text")
-    sample = (
-        labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-        .select(F.col(lang).cast("string").alias("lang"), F.xxhash64(text).alias("h"), F.substring(text, 1, chars).alias("text"))
-        .withColumn("n", F.rank().over(best)).where(F.col("n") <= texts).dropDuplicates(["lang", "h"])
-    )
+    known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(lang).cast("string").alias("lang"), F.xxhash64(text).alias("h"), F.substring(text, 1, chars).alias("text"))
+    best = Window.partitionBy("lang").orderBy("h")
+    chosen = known.select("lang", "h").distinct().withColumn("n", F.row_number().over(best)).where(F.col("n") <= texts).drop("n")
+    sample = known.join(F.broadcast(chosen), ["lang", "h"]).dropDuplicates(["lang", "h"])
     found: dict[str, list[tuple[int, str]]] = {}
     for row in sample.collect():
         found.setdefault(row.lang, []).append((row.h, row.text))

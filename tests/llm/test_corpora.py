@@ -130,6 +130,12 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_copies_of_a_text_take_one_place_in_the_language_sample(spark):
+    rows = [(sentence(n, 10), "aa") for n in range(20)]
+    copied = spark.createDataFrame(rows * 30, "text string, lang string")
+    assert language.learn_languages(copied, texts=15)["aa"].count(b"\n") == 14
+
+
 def test_quality_tells_junk_from_prose():
     good = [(f"{sentence(n, 60)}.", 1) for n in range(60)]
     junk = [(" ".join(f"{w.upper()}!!" for w in sentence(n + 900, 60).split()), 0) for n in range(60)]
