@@ -146,6 +146,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_in_a_language(docs: DataFrame) -> DataFrame:
-    """Documents written in some language, with their columns; those without any letters go."""
-    found = identify_languages(pack(docs), learn_languages(docs))
+    """Documents written in some language, with their columns; those without any letters go.
+
+    Without any labelled text no language can be told, and all texts with letters stay.
+    """
+    samples = learn_languages(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(pack(docs), samples)
     return unpack(found.where(F.col("lang_pred") != UNDETERMINED), docs.columns)

@@ -136,6 +136,11 @@ def test_copies_of_a_text_take_one_place_in_the_language_sample(spark):
     assert language.learn_languages(copied, texts=15)["aa"].count(b"\n") == 14
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None), (4, "ça", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language.documents_in_a_language(docs).collect()} == {1, 4}
+
+
 def test_quality_tells_junk_from_prose():
     good = [(f"{sentence(n, 60)}.", 1) for n in range(60)]
     junk = [(" ".join(f"{w.upper()}!!" for w in sentence(n + 900, 60).split()), 0) for n in range(60)]
