@@ -1,18 +1,19 @@
 """Score texts with a language model: prediction by partial matching over bytes.
 
-The model is a trie of byte contexts with the counts of what followed them in
-all training texts.  A byte is predicted from its longest known context; an
+The model is a table of byte contexts with the counts of what followed them in
+all training texts; they run on over the borders of words.  A byte is predicted from its longest known context; an
 escape leads to the next shorter one, where the bytes already ruled out are
 excluded.  Next to it stands a plain unigram score from the counts of all
 training tokens.
 
-Texts are first packed into chunks with their own vocabularies, so corpus
-counts travel once for each chunk and token instead of once for each word.
+Texts are first packed into chunks with their own vocabularies and contexts, so
+corpus counts travel once for each chunk and entry instead of once for each word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,76 +22,71 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.llm.language import held_out
-from eventide.llm.words import LOWER, NON_SPACE, Shared, Words, slices
+from eventide.llm.words import LOWER, NON_SPACE, Words, slices
 from eventide.session import run_folder
 
-DEPTH = 3
+#: Bytes before a byte that predict it.
+DEPTH = 5
 CHUNK_BYTES, CHUNK_ROWS = 6 << 20, 4096
 #: The end of a text is a token of its own; as a line break, it can be no word.
 END_HASH, END = np.uint64(1), b"\n"
 
 
-def _contexts(words: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each context length: places in ``words`` (joined by blanks) that have such a context, and its key.
+def running_text(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-cased words of all rows, each with a blank after it, and where each row's text begins.
 
-    Contexts do not reach beyond the blank before a word.  A key holds the length and the bytes.
+    DEPTH line breaks stand before a row's text and one ends it, so no context reaches into another row.
     """
-    b = np.frombuffer(words, np.uint8).astype(np.int64)
-    since = np.arange(len(b)) - np.maximum.accumulate(np.where(b == 32, np.arange(len(b)), 0))
-    reach = np.concatenate([[0], since[:-1] + 1])  # bytes between the word's blank and here
-    context = np.zeros(len(b), np.int64)
-    for length in range(DEPTH + 1):
-        if length:
-            context[length:] |= b[:-length] << 8 * (length - 1)
-        at = np.flatnonzero(reach >= max(length, 1))
-        yield length, at, length << 8 * DEPTH | context[at]
-
-
-class ByteTrie:
-    """Contexts (length 0 to DEPTH) with the counts of their next bytes."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.counts = keys[order], counts[order].astype(float)
-        self.nodes, first = np.unique(self.keys >> 8, return_index=True)
-        self.total = np.add.reduceat(self.counts, first) if len(first) else np.zeros(0)
-        self.kinds = np.diff(np.append(first, len(keys))).astype(float)
-        # What a context's next bytes weigh in its shorter context, where an escape excludes them.
-        length, context = self.keys >> 8 * DEPTH + 8, self.keys >> 8 & (1 << 8 * DEPTH) - 1
-        shorter = np.maximum(length - 1, 0)
-        _, there = self._find(self.keys, (shorter << 8 * DEPTH | context & (1 << 8 * shorter) - 1) << 8 | self.keys & 255)
-        self.excluded = np.add.reduceat(self.counts[there], first) if len(first) else np.zeros(0)
-
-    @staticmethod
-    def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-        return known[at] == keys if len(known) else np.zeros(len(keys), bool), at
-
-    def log10(self, words: bytes) -> np.ndarray:
-        """log10 probability of each byte of ``words`` (joined by blanks, with one before and after); 0 for the first."""
-        b = np.frombuffer(words, np.uint8)
-        out, open_, longer = np.zeros(len(b)), np.ones(len(b), bool), np.full(len(b), -1)
-        open_[0] = False
-        for _, at, context in reversed(list(_contexts(words))):
-            here = open_[at]
-            at, context = at[here], context[here]
-            known, node = self._find(self.nodes, context)
-            at, context, node = at[known], context[known], node[known]
-            child = longer[at]
-            kinds = self.kinds[node] - np.where(child >= 0, self.kinds[child], 0)
-            weight = self.total[node] - np.where(child >= 0, self.excluded[child], 0) + kinds
-            seen, entry = self._find(self.keys, context << 8 | b[at])
-            chance = np.where(seen, self.counts[entry], kinds) if len(self.keys) else kinds
-            some = weight > 0
-            out[at[some]] += np.log10(np.where(seen | (kinds > 0), chance, 1)[some] / weight[some])
-            open_[at[seen]] = False
-            longer[at] = node
-        unseen = 256 - (self.kinds[0] if len(self.kinds) else 0)
-        out[open_] -= np.log10(max(unseen, 1))
-        return out
-
-
-CHUNK = "rows array<{row}>, first array<int>, word array<int>, times array<int>, hash array<long>, trained array<long>, words binary"
+    n, counts = len(words.bounds) - 1, words.ends - words.starts
+    row = words.rows()
+    to = np.cumsum(counts + 1) + (row + 1) * DEPTH + row  # the end of each word with its blank
+    out = np.full(int((counts + 1).sum()) + n * (DEPTH + 1), END[0], np.uint8)
+    out[to - 1] = 32
+    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    out[np.repeat(to - 1 - counts, counts) + within] = LOWER[words.data[np.repeat(words.starts, counts) + within]]
+    lengths = words.sums(counts + 1) + DEPTH + 1
+    return out, np.concatenate([[0], np.cumsum(lengths)]) + DEPTH
+
+
+def grams(text: np.ndarray) -> np.ndarray:
+    """Each byte with the DEPTH bytes before it in one integer, the byte itself lowest."""
+    b = text.astype(np.int64)
+    out = b.copy()
+    for j in range(1, DEPTH + 1):
+        out[j:] |= b[:-j] << 8 * j
+    return out
+
+
+def gram_scores(counted: DataFrame) -> DataFrame:
+    """(gram, n), n the times in training, to (gram, p), the log10 probability of the last byte after the others.
+
+    A row holds one context with the bytes asked for, which go on to the next shorter context until one has them.
+    """
+    pairs = "array<struct<b: bigint, n: bigint>>"
+    known = counted.where("n > 0")
+    state = counted.groupBy(F.expr("shiftright(gram, 8)").alias("context")).agg(F.collect_list(F.expr("struct(gram & 255 as b, n)")).alias("every"))
+    state = state.selectExpr("context", "every.b as asked", "filter(every, e -> e.n > 0) as next", "cast(array() as array<bigint>) as seen", "0D as part")
+    found = []
+    for length in range(DEPTH, -1, -1):
+        if length < DEPTH:
+            known = known.groupBy(F.expr(f"gram & {(1 << 8 * (length + 1)) - 1}").alias("gram")).agg(F.sum("n").alias("n")).checkpoint()
+            nodes = known.groupBy(F.expr("shiftright(gram, 8)").alias("shorter")).agg(F.collect_list(F.expr("struct(gram & 255 as b, n)")).alias("next"))
+            # There are at most 256 contexts of one byte, and all that is open asks for them.
+            nodes = F.broadcast(nodes) if length < 2 else nodes
+            state = state.join(nodes, F.expr(f"context & {(1 << 8 * length) - 1}") == F.col("shorter"), "left").drop("shorter")
+        state = state.withColumn("next", F.expr(f"coalesce(next, cast(array() as {pairs}))")).withColumn("fresh", F.expr("filter(next, e -> not array_contains(seen, e.b))"))
+        state = state.withColumn("weight", F.expr("aggregate(fresh, 0L, (total, e) -> total + e.n) + size(fresh)"))
+        hits = state.select("context", "part", "weight", F.explode(F.expr("filter(fresh, e -> array_contains(asked, e.b))")).alias("e"))
+        found.append(hits.selectExpr("shiftleft(context, 8) | e.b as gram", "part + log10(e.n / weight) as p"))
+        state = state.selectExpr(
+            "context", "array_except(asked, next.b) as asked", "if(size(next) > 0, next.b, seen) as seen", "part + if(weight > 0, log10(size(fresh) / weight), 0D) as part",
+        ).where("size(asked) > 0").checkpoint()
+    rest = state.select("context", "part", "seen", F.explode("asked").alias("b"))
+    found.append(rest.selectExpr("shiftleft(context, 8) | b as gram", "part - log10(greatest(256 - size(seen), 1)) as p"))
+    return reduce(DataFrame.union, found)
+
+
+CHUNK = "rows array<{row}>, first array<int>, word array<int>, times array<int>, hash array<long>, trained array<long>, running binary, begin array<int>, gram array<long>, learnt array<long>"
 
 
 def pack_chunks(docs: DataFrame, train: str, text: str, keep: list[str]) -> DataFrame:
@@ -109,31 +105,24 @@ def pack_chunks(docs: DataFrame, train: str, text: str, keep: list[str]) -> Data
                 n, words = b - a, Words(column.slice(a, b - a), NON_SPACE)
                 hashes = np.concatenate([words.hashes(), np.full(n, END_HASH)])
                 doc = np.concatenate([words.rows(), np.arange(n)])
-                known, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+                known, which = np.unique(hashes, return_inverse=True)
                 pair, times = np.unique(doc * len(known) + which, return_counts=True)
                 trained = np.asarray(batch.column(batch.num_columns - 2).slice(a, n).to_numpy(zero_copy_only=False), bool)
                 counts = np.bincount(which, trained[doc], len(known)).astype(np.int64)
-                data = memoryview(LOWER[words.data])
-                spelt = [bytes(data[words.starts[i] : words.ends[i]]) if i < len(words.starts) else END for i in first]
+                running, begin = running_text(words)
+                length = np.diff(begin) - DEPTH
+                inside = np.arange(length.sum()) + np.repeat(begin[:-1] - np.cumsum(length) + length, length)
+                gram, place = np.unique(grams(running)[inside], return_inverse=True)
+                learnt = np.bincount(place, np.repeat(trained, length), len(gram)).astype(np.int64)
                 rows = pa.StructArray.from_arrays([batch.column(i).slice(a, n) for i in range(len(keep))], fields=[pa.field(c, batch.column(i).type) for i, c in enumerate(keep)])
                 lists = [rows, pa.array(np.searchsorted(pair, np.arange(n + 1) * len(known)), pa.int32()), pa.array(pair % len(known), pa.int32()), pa.array(times, pa.int32()), pa.array(known.view(np.int64)), pa.array(counts)]
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists] + [pa.array([b" " + b" ".join(spelt) + b" "], pa.binary())], names=schema.names)
+                more = [pa.array(begin.astype(np.int32)), pa.array(gram), pa.array(learnt)]
+                lists, more = ([pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in part] for part in (lists, more))
+                yield pa.RecordBatch.from_arrays([*lists, pa.array([running.tobytes()], pa.binary()), *more], names=schema.names)
 
     return source.mapInArrow(run, schema)
 
 
-def _trie_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for words, trained in zip(batch.column(0), batch.column(1), strict=True):
-            text, counts = words.as_py(), trained.values.to_numpy()
-            b = np.frombuffer(text, np.uint8).astype(np.int64)
-            word = np.cumsum(b == 32) - 1 - (b == 32)  # a blank ends the word before it
-            for _, at, context in _contexts(text):
-                keys, which = np.unique(context << 8 | b[at], return_inverse=True)
-                total = np.bincount(which, counts[word[at]]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[total > 0]), pa.array(total[total > 0])], names=["key", "count"])
-
-
 def score_texts(docs: DataFrame, train: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Learn from the rows where ``train`` is true and score all.
 
@@ -141,8 +130,8 @@ def score_texts(docs: DataFrame, train: str, text: str = "text", keep: list[str]
     lower-cased A-Z, and one end), ``n_known`` (those seen in training),
     ``train_tokens``, ``base_score`` (log10, add-one unigrams) and ``score``
     (log10 probability under the byte model).  A null text has just its end.
-    The byte model is as large as its contexts of three bytes are many; token
-    counts are joined and never gathered.
+    Contexts run on from word to word.  Their counts and those of the tokens are
+    joined and never gathered.
     """
     new = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
     made = T.StructType.fromDDL(new)
@@ -151,14 +140,15 @@ def score_texts(docs: DataFrame, train: str, text: str = "text", keep: list[str]
     path = run_folder(docs.sparkSession, "language_model")
     pack_chunks(docs, train, text, kept).withColumn("chunk", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     chunks = docs.sparkSession.read.parquet(path)
-    entries = chunks.select("words", "trained").mapInArrow(_trie_counts, "key long, count long").groupBy("key").agg(F.sum("count").alias("count")).toPandas()
-    model = Shared(docs.sparkSession, ByteTrie(entries["key"].to_numpy(np.int64), entries["count"].to_numpy(np.int64)))
+    wanted = chunks.select("chunk", F.posexplode(F.arrays_zip("gram", "learnt")).alias("place", "g")).select("chunk", "place", "g.gram", "g.learnt")
+    predicted = gram_scores(wanted.groupBy("gram").agg(F.sum("learnt").alias("n")).checkpoint())
+    heard = wanted.select("chunk", "place", "gram").join(predicted, "gram").groupBy("chunk").agg(F.collect_list("place").alias("place"), F.collect_list("p").alias("p"))
 
     asked = chunks.select("chunk", F.posexplode(F.arrays_zip("hash", "trained")).alias("at", "t")).select("chunk", "at", "t.hash", "t.trained")
     counts = asked.groupBy("hash").agg(F.sum("trained").alias("count")).where("count > 0").checkpoint()
     tokens, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     told = asked.select("chunk", "at", "hash").join(counts, "hash").groupBy("chunk").agg(F.collect_list("at").alias("at"), F.collect_list("count").alias("count"))
-    joined = chunks.join(told, "chunk", "left").select("rows", "first", "word", "times", "words", "at", "count")
+    joined = chunks.join(told, "chunk", "left").join(heard, "chunk").select("rows", "first", "word", "times", "hash", "at", "count", "running", "begin", "gram", "place", "p")
     schema = T.StructType([*[docs.schema[c] for c in kept], *made])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,20 +156,22 @@ def score_texts(docs: DataFrame, train: str, text: str = "text", keep: list[str]
             for i in range(batch.num_rows):
                 rows, first, word, times = (batch.column(j)[i].values for j in range(4))
                 first, word, times = first.to_numpy(), word.to_numpy(), times.to_numpy()
-                text = batch.column(4)[i].as_py()
-                blank = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
-                count = np.zeros(len(blank) - 1)
+                count = np.zeros(len(batch.column(4)[i].values))
                 if batch.column(5)[i].is_valid:
                     count[batch.column(5)[i].values.to_numpy()] = batch.column(6)[i].values.to_numpy()
-                total = np.cumsum(model.value.log10(text))
-                spelt = total[blank[1:]] - total[blank[:-1]]
+                begin, gram, place, p = (batch.column(j)[i].values.to_numpy() for j in range(8, 12))
+                chance = np.zeros(len(gram))
+                chance[place] = p
+                at = np.searchsorted(gram, grams(np.frombuffer(batch.column(7)[i].as_py(), np.uint8)))
+                total = np.concatenate([[0], np.cumsum(chance[np.minimum(at, len(gram) - 1)])])
+                score = total[begin[1:] - DEPTH] - total[begin[:-1]]
 
                 def sums(values: np.ndarray, first: np.ndarray = first, word: np.ndarray = word, times: np.ndarray = times) -> np.ndarray:
                     return np.add.reduceat(values[word] * times, first[:-1])
 
                 n = sums(np.ones(len(count)))
                 base = sums(np.log10(count + 1)) - n * np.log10(tokens + kinds + 1)
-                out = [pa.array(n.astype(np.int64)), pa.array(sums((count > 0) * 1.0).astype(np.int64)), pa.array(np.full(len(n), tokens, np.int64)), pa.array(base), pa.array(sums(spelt))]
+                out = [pa.array(n.astype(np.int64)), pa.array(sums((count > 0) * 1.0).astype(np.int64)), pa.array(np.full(len(n), tokens, np.int64)), pa.array(base), pa.array(score)]
                 yield pa.RecordBatch.from_arrays([*rows.flatten(), *out], names=schema.names)
 
     return joined.mapInArrow(run, schema)

@@ -1,5 +1,6 @@
 """Corpus operators on small rows made up for the tests, against brute force or held-out accuracy."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -168,6 +169,33 @@ def test_model_probabilities_and_unigrams(spark, docs):
     assert {r.doc_id: r.n_tokens for r in got}[4] == 1
 
 
+def test_model_follows_the_running_text(spark):
+    texts = [(n, sentence(n % 3, 12), n < 6) for n in range(7)] + [(7, " ".join(sorted(sentence(0, 12).split())), False), (8, "Zq  bada", False), (9, None, False)]
+    got = {r.i: r.score for r in language_model.score_texts(spark.createDataFrame(texts, "i int, text string, train boolean"), "train").collect()}
+    depth, seen = language_model.DEPTH, {}
+
+    def steps(text):
+        run = "\n" * depth + "".join(f"{w} " for w in (text or "").lower().split()) + "\n"
+        return [(run[at - depth : at], run[at]) for at in range(depth, len(run))]
+
+    for context, byte in (step for _, text, train in texts if train for step in steps(text)):
+        for k in range(depth + 1):
+            seen.setdefault(context[k:], Counter())[byte] += 1
+
+    def chance(context, byte):
+        p, out = 1.0, set()
+        for k in range(depth + 1):
+            fresh = {b: n for b, n in seen.get(context[k:], {}).items() if b not in out}
+            weight = sum(fresh.values()) + len(fresh)
+            if byte in fresh:
+                return p * fresh[byte] / weight
+            p, out = p * (len(fresh) / weight if weight else 1), out | set(fresh)
+        return p / (256 - len(out))
+
+    assert got == {i: pytest.approx(sum(math.log10(chance(*step)) for step in steps(text))) for i, text, _ in texts}
+    assert got[7] < got[0]
+
+
 def test_license_rules_let_the_longer_signature_stand(spark):
     texts = ["Licensed under the Apache License, Version 2.0.", "x CC BY-NC 4.0 y cc by", None, "", "the general public license"]
     got = [r.license for r in licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)).collect()]
