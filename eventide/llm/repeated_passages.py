@@ -125,7 +125,8 @@ def repeated_passages(docs: DataFrame, least: int = 50, text: str = "text", key:
     wanted = wanted.orderBy("owner", "key").withColumn("id", F.monotonically_increasing_id()).checkpoint()
     texts = rows.join(sized(wanted.withColumnRenamed("owner", "doc_id"), 100_000), ["doc_id", "key"]).select("id", "doc_id", "seeds", "text")
     stretches = texts.mapInArrow(lambda b: _stretches(b, least), "stretch long, id long, owner long, at int, again boolean")
-    first = stretches.groupBy("stretch").agg(F.min("id").alias("first"), F.min("owner").alias("source"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = stretches.groupBy("stretch").agg(F.min("id").alias("first"), F.min("owner").alias("source"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
+    # Read from a checkpoint, the first ones are dealt out anew, so a stretch that many documents have can be split over tasks.
     hits = stretches.drop("owner").join(first, "stretch").where("again or id > first")
     merged = hits.groupBy("id").agg(F.collect_list(F.struct("at", "source")).alias("hits"))
     merged = merged.mapInArrow(lambda b: _merge(b, least), "id long, passages array<struct<start: long, end: long, sources: array<long>>>").checkpoint()
