@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -36,9 +37,13 @@ def on_grid(embedding: Column, steps: int = STEPS, shift: int = SHIFT) -> Column
 
 
 def _blocks(rows: DataFrame, n_rows: int, n_columns: int) -> BlockMatrix:
-    """A block matrix of (index, values)."""
+    """A block matrix of (index, values), kept by the executors, as each use of it reads it several times."""
     vectors = rows.select(F.col("index").cast("long").alias("index"), array_to_vector("values").alias("vector"))
-    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "vector"), n_rows, n_columns).toBlockMatrix(BLOCK, BLOCK)
+    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "vector"), n_rows, n_columns).toBlockMatrix(BLOCK, BLOCK).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _drop(matrix: BlockMatrix) -> None:
+    matrix._java_matrix_wrapper._java_model.blocks().unpersist(False)
 
 
 def _scatter(rows: DataFrame, n_rows: int, n_columns: int) -> np.ndarray:
@@ -47,16 +52,22 @@ def _scatter(rows: DataFrame, n_rows: int, n_columns: int) -> np.ndarray:
     # The rows are what is summed over, so they are split among tasks and the small products added.
     tasks = -(-n_rows // (BLOCK * TASK_BLOCKS))
     product = matrix.transpose()._java_matrix_wrapper.call("multiply", matrix._java_matrix_wrapper._java_model, tasks)
-    return BlockMatrix(product, BLOCK, BLOCK).toLocalMatrix().toArray()
+    scatter = BlockMatrix(product, BLOCK, BLOCK).toLocalMatrix().toArray()
+    _drop(matrix)
+    return scatter
 
 
 def _project(rows: DataFrame, n_rows: int, weights: np.ndarray) -> DataFrame:
     """(index, values) of the rows times a small matrix."""
     spark = rows.sparkSession
     small = spark.createDataFrame([(i, w) for i, w in enumerate(weights.tolist())], "index long, values array<double>")
-    product = _blocks(rows, n_rows, len(weights)).multiply(_blocks(small, *weights.shape)).toIndexedRowMatrix()
+    matrix, factor = _blocks(rows, n_rows, len(weights)), _blocks(small, *weights.shape)
+    product = matrix.multiply(factor).toIndexedRowMatrix()
     found = callMLlibFunc("getIndexedRows", product._java_matrix_wrapper._java_model).toDF("index", "vector")
-    return found.select("index", vector_to_array("vector").alias("values"))
+    projected = found.select("index", vector_to_array("vector").alias("values")).checkpoint()
+    _drop(matrix)
+    _drop(factor)
+    return projected
 
 
 def whiten(vectors: DataFrame, components: int = COMPONENTS, key: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -93,7 +104,7 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS, key: str = "vec_id"
     order = np.argsort(-variances)[:components]
     order = order[variances[order] > max(variances.max(), 0) * size * np.finfo(float).eps * 10]
     if len(order):
-        projected = _project(numbered.select("index", centred), total, directions[:, order] / np.sqrt(variances[order])).checkpoint()
+        projected = _project(numbered.select("index", centred), total, directions[:, order] / np.sqrt(variances[order]))
         own = _scatter(projected.join(distinct.select("index"), "index"), total, len(order)) / n
         error = float(np.abs(own - np.eye(len(order))).max())
     else:
