@@ -54,6 +54,19 @@ def partition_summary(df: DataFrame, value: str) -> DataFrame:
     return per.agg(F.sum("partition_max").alias("sum_of_maxima"), F.count(F.lit(1)).alias("partitions"))
 
 
+def percentiles(df: DataFrame, keys: Sequence[str], value: str, percents: dict[str, int]) -> DataFrame:
+    """Per key, the row count ``n`` and exact percentiles: the smallest value that at least that share of rows doesn't exceed.
+
+    Equal values are counted before anything is ordered, so a task holds a key's
+    distinct values, not its rows.  Null values are ignored; null keys are keys.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy(value))
+    d = counts.select("*", upto.alias("_upto"), F.sum("_n").over(Window.partitionBy(*keys)).alias("_all"))
+    found = [F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * percent, F.col(value))).alias(name) for name, percent in percents.items()]
+    return d.groupBy(*keys).agg(F.sum("_n").alias("n"), *found)
+
+
 def top_two(df: DataFrame, key: str, value: str) -> DataFrame:
     """Table aggregate: up to two ``(value, rank)`` rows per key, the true two largest values (negatives included)."""
     w = Window.partitionBy(key).orderBy(F.col(value).desc())

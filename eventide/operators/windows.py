@@ -118,6 +118,35 @@ def cumulating_steps(day_start: Column, step_s: int, steps: int) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(steps)), lambda k: day_start + F.make_dt_interval(secs=k * step_s))
 
 
+def trailing_sums(df: DataFrame, keys: Sequence[str], second: str, span_s: int, sums: dict[str, Column]) -> DataFrame:
+    """Add sums over the key's rows of the last ``span_s`` seconds, the row's own second and both bounds included.
+
+    Rows are summed up per key and second first, whatever their number.  A busy
+    key is then split into blocks of ``span_s``, each with the seconds of the
+    block before, so a task's sort is bounded by two blocks' seconds.  Rows with
+    a null key or second get null sums.
+    """
+    at = [*keys, second]
+    seconds = df.groupBy(*at).agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+    own = F.floor(F.col(second) / span_s)
+    copies = seconds.select("*", own.alias("_own"), F.explode(F.array(own, own + 1)).alias("_block"))
+    frame = Window.partitionBy(*keys, "_block").orderBy(second).rangeBetween(-span_s, 0)
+    totals = copies.select(*at, "_own", "_block", *[F.sum(name).over(frame).alias(name) for name in sums])
+    return df.join(totals.where("_own = _block").drop("_own", "_block"), at, "left")
+
+
+def rank_in_group(df: DataFrame, group: Sequence[str], value: str, out: str = "rank") -> DataFrame:
+    """Rank rows within ``group`` by ``value``, largest first; ties share a rank and leave a gap after it.
+
+    Rows are counted per value, and only those counts are ordered, so a large
+    group is not sorted in one task.  Rows with a null group or value are left out.
+    """
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    larger = Window.partitionBy(*group).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.withColumn(out, (F.coalesce(F.sum("_n").over(larger), F.lit(0)) + 1).cast("int")).drop("_n")
+    return df.join(ranks, [*group, value])
+
+
 def sessionize(
     df: DataFrame,
     keys: Sequence[str],

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.operators.aggregates import percentiles
 from eventide.operators.reshape import flatten_nested
 from eventide.operators.sequences import day_block, keyed_lags, keyed_running
 from eventide.session import run_folder
@@ -44,17 +45,20 @@ def write_quarantine(lines: DataFrame, out: str) -> DataFrame:
     return log_quarantine(lines)
 
 
+def _kind(rec: Column) -> Column:
+    """``start`` for a launch, which has a non-empty start field, else ``page``."""
+    return F.when(rec["start"].isNotNull() & (rec["start"] != ""), "start").otherwise("page")
+
+
 def good_records(lines: DataFrame) -> DataFrame:
     """Good records with typed fields: kind, mid, is_new, ts, page fields, displays and stored position."""
     parsed = parse_app_log(lines).where("good")
     rec = F.col("rec")
-    start = rec["start"]
-    kind = F.when(start.isNotNull() & (start != ""), "start").otherwise("page")
     return parsed.select(
         "line",
         "pos_file",
         "pos_row",
-        kind.alias("kind"),
+        _kind(rec).alias("kind"),
         rec["common"]["mid"].alias("mid"),
         rec["common"]["is_new"].alias("is_new"),
         F.timestamp_millis(rec["ts"]).alias("ts"),
@@ -206,6 +210,30 @@ def flatten_app_log(lines: DataFrame) -> DataFrame:
     return flatten_nested(rec)
 
 
+def distinct_pages(lines: DataFrame) -> DataFrame:
+    """Typed page records with a time, exact repeated lines once: ``ts`` and the record's ``common`` and ``page``."""
+    parsed = parse_app_log(lines.select("line").distinct()).where("good")
+    rec = F.col("rec")
+    return parsed.where((_kind(rec) == "page") & rec["ts"].isNotNull()).select(F.timestamp_millis(rec["ts"]).alias("ts"), rec["common"].alias("common"), rec["page"].alias("page"))
+
+
+def page_dwell(lines: DataFrame) -> DataFrame:
+    """Hourly views of each app page with the median, 95th percentile and longest stay, all exact."""
+    stays = distinct_pages(lines).select(F.date_trunc("hour", "ts").alias("hour_start"), "page.page_id", "page.during_time").where("page_id IS NOT NULL")
+    d = percentiles(stays, ["hour_start", "page_id"], "during_time", {"p50_ms": 50, "p95_ms": 95, "max_ms": 100})
+    return d.withColumnRenamed("n", "views")
+
+
+PAGE_DWELL_SQL = f"""
+WITH l AS (SELECT DISTINCT line FROM app_log),
+g AS MATERIALIZED (SELECT line FROM l WHERE {_GOOD} AND coalesce(json_extract_string(line, '$.start'), '') = ''),
+p AS (SELECT date_trunc('hour', make_timestamp(TRY_CAST(json_extract(line, '$.ts') AS BIGINT) * 1000)) AS hour_start,
+             json_extract_string(line, '$.page.page_id') AS page_id, TRY_CAST(json_extract(line, '$.page.during_time') AS BIGINT) AS t FROM g)
+SELECT hour_start, page_id, count(*) AS views, quantile_disc(t, 0.5) AS p50_ms, quantile_disc(t, 0.95) AS p95_ms, max(t) AS max_ms
+FROM p WHERE hour_start IS NOT NULL AND page_id IS NOT NULL AND t IS NOT NULL GROUP BY ALL
+"""
+
+
 def _lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "app_log", position=True)
 
@@ -242,3 +270,7 @@ def bounce_visits_report(spark: SparkSession, base: str) -> DataFrame:
 
 def flatten_app_log_report(spark: SparkSession, base: str) -> DataFrame:
     return flatten_app_log(_lines(spark, base))
+
+
+def page_dwell_report(spark: SparkSession, base: str) -> DataFrame:
+    return page_dwell(read_table(spark, base, "app_log"))

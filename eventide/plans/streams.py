@@ -29,6 +29,10 @@ def payment_wide_stream_report(spark: SparkSession, base: str) -> DataFrame:
     return jobs.warehouse_stream(spark, base, run_folder(spark, "payment_wide_stream"))
 
 
+def arrival_rate_report(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.arrival_rate_stream(spark, base, run_folder(spark, "arrival_rate"))
+
+
 # Reference results of the continuous jobs, stated over the stored tables.
 
 HOT_ITEMS_STREAM_SQL = """

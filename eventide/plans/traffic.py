@@ -15,7 +15,7 @@ from eventide.operators.ordering import prefix_max, prefix_sum
 from eventide.operators.sequences import keyed_lags
 from eventide.operators.windows import fan_out, pane_counts, top_n
 from eventide.session import run_folder
-from eventide.sinks.files import overwrite_partitions
+from eventide.sinks.files import create_daily_table, keep_days, list_days, overwrite_partitions, register_partitions, table_folder
 from eventide.sources.logs import parse_access_log
 from eventide.sources.tables import read_table
 
@@ -264,6 +264,32 @@ def write_hourly_partitions(lines: DataFrame, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/_commits/current")
 
 
+def log_retention(lines: DataFrame, table: str, days: int = 5) -> DataFrame:
+    """Store valid lines in ``table`` by day, drop all but the last ``days`` calendar days, and count what is left.
+
+    Days are written to the table's folder first and registered when complete;
+    lines of a day replace that day, so a repeated run changes nothing.  Days
+    that have already expired are not written again.
+    """
+    spark = lines.sparkSession
+    create_daily_table(spark, table, "ip STRING, user_id STRING, ts TIMESTAMP, method STRING, url STRING")
+    rows = parse_access_log(lines).where("valid").select("ip", "user_id", "ts", "method", "url", F.to_date("ts").alias("day"))
+    newest = max([*list_days(spark, table)[-1:], *filter(None, rows.agg(F.max("day")).first())], default=None)
+    if newest:
+        kept = rows.where(F.datediff(F.lit(newest), "day") < days)
+        overwrite_partitions(kept, table_folder(spark, table), ["day"])
+        register_partitions(spark, table)
+        keep_days(spark, table, days)
+        spark.catalog.refreshTable(table)
+    return spark.table(table).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+
+
+LOG_RETENTION_SQL = f"""
+WITH d AS (SELECT CAST(ts AS DATE) AS day FROM ({_PARSED_CTE}) WHERE valid)
+SELECT day, count(*) AS rows FROM d WHERE day > (SELECT max(day) FROM d) - 5 GROUP BY day
+"""
+
+
 def _lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "access_log", position=True)
 
@@ -294,3 +320,11 @@ def late_rows_report(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_partition_commit_report(spark: SparkSession, base: str) -> DataFrame:
     return write_hourly_partitions(_lines(spark, base), run_folder(spark, "hourly_partition_commit"))
+
+
+def log_retention_report(spark: SparkSession, base: str) -> DataFrame:
+    """Keep five days of the access log in a table of its own, whose database lies in the shared folder."""
+    folder = run_folder(spark, "log_retention")
+    database = f"log_retention_{folder.rsplit('/', 1)[1]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
+    return log_retention(read_table(spark, base, "access_log"), f"{database}.access_log")

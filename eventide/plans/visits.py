@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.sequences import hour_block, keyed_lags
-from eventide.operators.windows import global_top_n, top_n
+from eventide.operators.windows import global_top_n, rank_in_group, top_n
 from eventide.session import run_folder
 from eventide.sources.tables import read_table
 
@@ -374,6 +374,65 @@ def _actions(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "visit_action")
 
 
+def register_word_splitter(spark: SparkSession, name: str = "split_words") -> None:
+    """Make the word splitter callable from SQL as a table function.
+
+    It gives the distinct lower-case words of a text that is split at spaces.
+    ``FROM t, LATERAL split_words(text)`` drops rows without words;
+    ``FROM t LEFT JOIN LATERAL split_words(text) ON true`` keeps them with a null
+    word.  Without ``ON true``, Spark drops them there, too.
+    """
+    words = "array_distinct(filter(split(lower(text), ' '), w -> w <> ''))"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS TABLE(word STRING) RETURN SELECT explode({words})")
+
+
+def hot_search_words(actions: DataFrame) -> DataFrame:
+    """Searches and searching users of every word on each day, ranked by searches; ties share a rank."""
+    spark = actions.sparkSession
+    register_word_splitter(spark)
+    searches = actions.where(_text("search_keyword").isNotNull()).select("date", "user_id", "search_keyword")
+    found = spark.sql("SELECT date, user_id, word FROM {searches}, LATERAL split_words(search_keyword)", searches=searches)
+    per_user = found.groupBy("date", "word", "user_id").agg(F.count(F.lit(1)).alias("searches"))
+    words = per_user.groupBy("date", "word").agg(F.sum("searches").alias("searches"), F.count(F.lit(1)).alias("users"))
+    return rank_in_group(words, ["date"], "searches").select("date", "word", "searches", "users", "rank")
+
+
+HOT_SEARCH_WORDS_SQL = """
+WITH k AS (SELECT date, user_id, list_distinct(list_filter(string_split(lower(search_keyword), ' '), lambda w: w <> '')) AS words
+           FROM visit_action WHERE search_keyword <> 'null'),
+w AS (SELECT date, user_id, unnest(words) AS word FROM k),
+c AS (SELECT date, word, count(*) AS searches, count(DISTINCT user_id) AS users FROM w GROUP BY ALL)
+SELECT date, word, searches, users, CAST(rank() OVER (PARTITION BY date ORDER BY searches DESC) AS INTEGER) AS rank FROM c
+"""
+
+
+def landing_exit_pages(actions: DataFrame) -> DataFrame:
+    """Per page: actions, sessions that begin or end there, sessions of one action, and the exit rate.
+
+    A session's first and last page are the least and greatest (time, page), which one aggregation finds without a sort.
+    """
+    pages = actions.distinct().groupBy("session_id", "page_id").agg(F.count(F.lit(1)).alias("actions"), F.min("action_time").alias("first"), F.max("action_time").alias("last"))
+    ends = pages.groupBy("session_id").agg(
+        F.min(F.struct("first", "page_id"))["page_id"].alias("entry"), F.max(F.struct("last", "page_id"))["page_id"].alias("exit"), F.sum("actions").alias("n")
+    )
+
+    def role(page: str, entries: int) -> Column:
+        single = F.when(F.col("n") == 1, entries).otherwise(0)
+        return F.struct(F.col(page).alias("page_id"), F.lit(0).alias("actions"), F.lit(entries).alias("entries"), F.lit(1 - entries).alias("exits"), single.alias("single"))
+
+    rows = pages.select("page_id", "actions", *[F.lit(0).alias(c) for c in ("entries", "exits", "single")]).unionByName(ends.select(F.inline(F.array(role("entry", 1), role("exit", 0)))))
+    d = rows.groupBy("page_id").agg(*[F.sum(c).alias(c) for c in ("actions", "entries", "exits", "single")])
+    return d.withColumn("exit_rate", F.col("exits") / F.col("actions"))
+
+
+LANDING_EXIT_PAGES_SQL = """
+WITH a AS (SELECT DISTINCT * FROM visit_action),
+o AS (SELECT page_id, row_number() OVER w AS r, count(*) OVER (PARTITION BY session_id) AS n FROM a WINDOW w AS (PARTITION BY session_id ORDER BY action_time, page_id))
+SELECT page_id, count(*) AS actions, count_if(r = 1)::BIGINT AS entries, count_if(r = n)::BIGINT AS exits, count_if(n = 1)::BIGINT AS single, count_if(r = n) / count(*) AS exit_rate
+FROM o GROUP BY page_id
+"""
+
+
 def visit_action_clean_report(spark: SparkSession, base: str) -> DataFrame:
     return write_clean_actions(_actions(spark, base), run_folder(spark, "visit_action_clean"))
 
@@ -400,3 +459,11 @@ def trailing_activity_report(spark: SparkSession, base: str) -> DataFrame:
 
 def session_paths_report(spark: SparkSession, base: str) -> DataFrame:
     return session_paths(_actions(spark, base))
+
+
+def hot_search_words_report(spark: SparkSession, base: str) -> DataFrame:
+    return hot_search_words(read_table(spark, base, "visit_action"))
+
+
+def landing_exit_pages_report(spark: SparkSession, base: str) -> DataFrame:
+    return landing_exit_pages(read_table(spark, base, "visit_action"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.ordering import prefix_max
 from eventide.operators.sequences import day_block, keyed_running
-from eventide.operators.windows import top_n, window_counts
+from eventide.operators.windows import top_n, tumbling_start, window_counts
 from eventide.plans.applog import good_records
 from eventide.plans.warehouse import route_changes
 from eventide.sinks.files import overwrite_partitions
@@ -540,3 +540,25 @@ def top_items_per_category_stream(spark: SparkSession, base: str, out: str, n: i
     revisions = read_batches(spark, f"{out}/revisions", "category_id int, rank int, item_id long, views long")
     latest = revisions.groupBy("category_id").agg(F.max("batch").alias("batch"))
     return revisions.join(latest, ["category_id", "batch"]).drop("batch")
+
+
+# --- arrival rate -----------------------------------------------------------------
+
+
+def arrival_rate_stream(spark: SparkSession, base: str, out: str, window_s: int = 15, max_files: int | None = None) -> DataFrame:
+    """Behaviour rows received in each window of arrival time, and how many a second that is.
+
+    Rows are stamped with their micro-batch's time, which Spark logs before the
+    batch runs.  A batch that is repeated after a crash therefore has the same
+    stamp, and its counts replace those it had stored.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        windows = batch.groupBy(tumbling_start("arrived", window_s).alias("window_start"))
+        write_batch(windows.agg(F.count(F.lit(1)).alias("rows")).coalesce(1), f"{out}/arrivals", batch_id)
+
+    arrivals = stream_table(spark, base, "user_behavior", max_files).select(F.current_timestamp().alias("arrived"))
+    run_available(arrivals, process, f"{out}/_ck")
+    counts = read_batches(spark, f"{out}/arrivals", "window_start timestamp, rows long").groupBy("window_start").agg(F.sum("rows").alias("rows"))
+    end = F.timestamp_seconds(F.unix_seconds("window_start") + window_s)
+    return counts.select("window_start", end.alias("window_end"), "rows", (F.col("rows") / window_s).alias("rows_per_second"))
