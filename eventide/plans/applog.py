@@ -8,7 +8,7 @@ arrival.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -217,6 +217,29 @@ def distinct_pages(lines: DataFrame) -> DataFrame:
     return parsed.where((_kind(rec) == "page") & rec["ts"].isNotNull()).select(F.timestamp_millis(rec["ts"]).alias("ts"), rec["common"].alias("common"), rec["page"].alias("page"))
 
 
+def app_retention(lines: DataFrame) -> DataFrame:
+    """Of the devices first seen on a day, how many are active on each later day.
+
+    A device is reduced to its active days before they are compared with its first.
+    """
+    rec = F.col("rec")
+    seen = parse_app_log(lines).where("good").select(rec["common"]["mid"].alias("mid"), F.to_date(F.timestamp_millis(rec["ts"])).alias("day"))
+    days = seen.where("mid IS NOT NULL AND day IS NOT NULL").groupBy("mid").agg(F.min("day").alias("cohort_day"), F.collect_set("day").alias("days"))
+    active = days.select("cohort_day", F.explode("days").alias("day"))
+    d = active.groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_after")).agg(F.count(F.lit(1)).alias("devices"))
+    size = F.max(F.when(F.col("days_after") == 0, F.col("devices"))).over(Window.partitionBy("cohort_day"))
+    return d.withColumn("cohort_size", size).withColumn("rate", F.col("devices") / F.col("cohort_size"))
+
+
+APP_RETENTION_SQL = f"""
+WITH {_RECORDS},
+a AS (SELECT DISTINCT mid, CAST(ts AS DATE) AS day FROM good WHERE mid IS NOT NULL AND ts IS NOT NULL),
+c AS (SELECT *, min(day) OVER (PARTITION BY mid) AS cohort_day FROM a)
+SELECT c.cohort_day, CAST(day - c.cohort_day AS INTEGER) AS days_after, count(*) AS devices, any_value(s.n) AS cohort_size, count(*) / any_value(s.n) AS rate
+FROM c JOIN (SELECT cohort_day, count(DISTINCT mid) AS n FROM c GROUP BY 1) AS s ON s.cohort_day = c.cohort_day GROUP BY c.cohort_day, day
+"""
+
+
 def page_dwell(lines: DataFrame) -> DataFrame:
     """Hourly views of each app page with the median, 95th percentile and longest stay, all exact."""
     stays = distinct_pages(lines).select(F.date_trunc("hour", "ts").alias("hour_start"), "page.page_id", "page.during_time").where("page_id IS NOT NULL")
@@ -274,3 +297,7 @@ def flatten_app_log_report(spark: SparkSession, base: str) -> DataFrame:
 
 def page_dwell_report(spark: SparkSession, base: str) -> DataFrame:
     return page_dwell(read_table(spark, base, "app_log"))
+
+
+def app_retention_report(spark: SparkSession, base: str) -> DataFrame:
+    return app_retention(read_table(spark, base, "app_log"))

@@ -168,6 +168,30 @@ FROM user_behavior GROUP BY item_id
 """
 
 
+def category_funnel(behavior: DataFrame) -> DataFrame:
+    """Per category, the users who viewed, then filled the cart, then bought, and the share of viewers who did.
+
+    A step counts from the earliest time of the step before.  All steps of a
+    user in a category are found in one shuffle.
+    """
+    steps = behavior.where(F.col("category_id").isNotNull() & F.col("behavior").isin("pv", "cart", "buy")).select("category_id", "user_id", "behavior", "ts")
+    own = Window.partitionBy("category_id", "user_id")
+    d = steps.withColumn("viewed", F.min(F.when(F.col("behavior") == "pv", F.col("ts"))).over(own))
+    d = d.withColumn("carted", F.min(F.when((F.col("behavior") == "cart") & (F.col("ts") >= F.col("viewed")), F.col("ts"))).over(own))
+    bought = F.max(F.when((F.col("behavior") == "buy") & (F.col("ts") >= F.col("carted")), 1))
+    users = d.groupBy("category_id", "user_id").agg(F.min("viewed").alias("viewed"), F.min("carted").alias("carted"), bought.alias("bought")).where("viewed IS NOT NULL")
+    return users.groupBy("category_id").agg(*[F.count(c).alias(c) for c in ("viewed", "carted", "bought")]).withColumn("buy_rate", F.col("bought") / F.col("viewed"))
+
+
+CATEGORY_FUNNEL_SQL = """
+WITH v AS (SELECT category_id, user_id, min(ts) AS v FROM user_behavior WHERE behavior = 'pv' AND category_id IS NOT NULL GROUP BY ALL),
+c AS (SELECT category_id, user_id, min(ts) AS c FROM user_behavior JOIN v USING (category_id, user_id) WHERE behavior = 'cart' AND ts >= v GROUP BY ALL),
+b AS (SELECT DISTINCT category_id, user_id, 1 AS b FROM user_behavior JOIN c USING (category_id, user_id) WHERE behavior = 'buy' AND ts >= c)
+SELECT category_id, count(*) AS viewed, count(c) AS carted, count(b) AS bought, count(b) / count(*) AS buy_rate
+FROM v LEFT JOIN c USING (category_id, user_id) LEFT JOIN b USING (category_id, user_id) GROUP BY category_id
+"""
+
+
 def user_sessions(behavior: DataFrame, gap_s: int = 1800) -> DataFrame:
     """Per user, sessions closed by ``gap_s`` of inactivity, with their size and span."""
     d = _event_time(behavior.select("user_id", "item_id", "behavior", "ts"))
@@ -374,3 +398,7 @@ def behavior_partitioned_write_report(spark: SparkSession, base: str) -> DataFra
 
 def window_early_fire_report(spark: SparkSession, base: str) -> DataFrame:
     return window_early_fire(_behavior(spark, base))
+
+
+def category_funnel_report(spark: SparkSession, base: str) -> DataFrame:
+    return category_funnel(read_table(spark, base, "user_behavior"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.ordering import global_ordinal
-from eventide.operators.sequences import day_block, keyed_running
+from eventide.operators.sequences import day_block, keyed_lags, keyed_running
 from eventide.session import run_folder
 from eventide.sinks.files import overwrite_partitions
 from eventide.sources.cdc import change_key, created_images, normalize_changes, text_long, text_money, text_time
@@ -54,6 +54,36 @@ SELECT table_name, id, row, last_seq FROM l WHERE op <> 'delete'
 """
 
 
+def dim_history(changes: DataFrame) -> DataFrame:
+    """Every version of every record with the time it held, from the change feed.
+
+    Changes count in order of time, then log position, and of several at one
+    time only the last.  A version that is read again unchanged goes on; a
+    delete ends it.  The newest version of a live record has no end.
+    """
+    keyed = changes.select("table_name", change_key().alias("id"), "ts_ms", "seq", "op", "after").where("id IS NOT NULL")
+    last = keyed.groupBy("table_name", "id", "ts_ms").agg(F.max_by(F.struct((F.col("op") == "delete").alias("gone"), F.col("after").alias("row")), "seq").alias("c"))
+    # Maps cannot be compared, their sorted entries can; a deleted record has none.
+    d = last.select("table_name", "id", "ts_ms", F.when(~F.col("c.gone"), F.array_sort(F.map_entries("c.row"))).alias("state"))
+    block = day_block(F.timestamp_millis("ts_ms"))
+    d = keyed_lags(d, ["table_name", "id"], ["ts_ms"], ["state"], 1, block)
+    turns = d.where(~F.col("state").eqNullSafe(F.col("prev1_state"))).drop("prev1_state")
+    turns = keyed_lags(turns, ["table_name", "id"], ["ts_ms"], ["ts_ms"], 1, block, lead=True, prefix="next")
+    return turns.where("state IS NOT NULL").select(
+        "table_name", "id", F.timestamp_millis("ts_ms").alias("valid_from"), F.timestamp_millis("next1_ts_ms").alias("valid_to"), F.map_from_entries("state").alias("row")
+    )
+
+
+DIM_HISTORY_SQL = """
+WITH k AS (SELECT DISTINCT seq, table_name, CASE WHEN op = 'delete' THEN before['id'] ELSE after['id'] END AS id, ts_ms, op = 'delete' AS gone, after FROM db_changes),
+c AS (SELECT table_name, id, ts_ms, CASE WHEN NOT gone THEN list_sort(map_entries(after)) END AS state
+      FROM k WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY table_name, id, ts_ms ORDER BY seq DESC) = 1),
+t AS (SELECT * FROM c QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY table_name, id ORDER BY ts_ms)),
+v AS (SELECT *, lead(ts_ms) OVER (PARTITION BY table_name, id ORDER BY ts_ms) AS until FROM t)
+SELECT table_name, id, make_timestamp(ts_ms * 1000) AS valid_from, make_timestamp(until * 1000) AS valid_to, map_from_entries(state) AS row FROM v WHERE state IS NOT NULL
+"""
+
+
 def _rules(config: DataFrame) -> DataFrame:
     # Routing rules are a handful of rows (one per source table and change type).
     return F.broadcast(config.dropDuplicates(["source_table", "operate_type"]))
@@ -710,3 +740,7 @@ def order_count_bands_report(spark: SparkSession, base: str) -> DataFrame:
 
 def order_amount_stats_report(spark: SparkSession, base: str) -> DataFrame:
     return order_amount_stats(_changes(spark, base))
+
+
+def dim_history_report(spark: SparkSession, base: str) -> DataFrame:
+    return dim_history(read_table(spark, base, "db_changes"))

@@ -6,7 +6,7 @@ so bad lines become nulls plus a ``valid`` flag instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,9 +94,10 @@ def _only_object(line: Column) -> Column:
 
     The variant parser stops after the first value.  Put in an array, the text
     can go on only with a comma or ``]``; as a member of an object, only with a
-    comma and a key.  No trailing text passes both.  Objects that repeat a key
-    are accepted where ``spark.sql.variant.allowDuplicateKeys`` is on.
+    comma and a key.  No trailing text passes both.  An object may repeat a key,
+    of which the last value counts; the parser takes that from the session.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
     member = F.try_parse_json(F.concat(F.lit('{"only":'), line, F.lit("}")))
     return F.when(line.rlike(r"^[ \t\r\n]*\{") & member.isNotNull(), listed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventide.operators.aggregates import percentiles
 from eventide.operators.joins import join_window
 from eventide.operators.windows import rank_in_group, trailing_sums
-from eventide.plans import applog, customers, logins, traffic, visits
+from eventide.plans import applog, behavior, customers, logins, traffic, visits, warehouse
 from eventide.session import run_folder
 from eventide.sinks.files import export_table, keep_days, list_days, restore_table
 from eventide.streaming import jobs
@@ -26,6 +26,9 @@ CASES = [
     (visits.hot_search_words_report, visits.HOT_SEARCH_WORDS_SQL),
     (visits.landing_exit_pages_report, visits.LANDING_EXIT_PAGES_SQL),
     (applog.page_dwell_report, applog.PAGE_DWELL_SQL),
+    (warehouse.dim_history_report, warehouse.DIM_HISTORY_SQL),
+    (applog.app_retention_report, applog.APP_RETENTION_SQL),
+    (behavior.category_funnel_report, behavior.CATEGORY_FUNNEL_SQL),
     (traffic.log_retention_report, traffic.LOG_RETENTION_SQL),
 ]
 
@@ -152,3 +155,31 @@ def test_arrivals_are_counted_once_across_a_restart(spark, sf0001, tmp_path):
     after = {r.window_start: r["rows"] for r in jobs.arrival_rate_stream(spark, landing, out, max_files=1).collect()}
     assert all(after[w] >= n for w, n in before.items())
     assert sum(after.values()) == spark.read.parquet(f"{sf0001}/user_behavior.parquet").count()
+
+
+def test_versions_go_on_when_nothing_changed(spark):
+    def change(seq, op, ts, row):
+        return seq, "shop", "sku_info", op, row if op == "delete" else None, None if op == "delete" else row, ts
+
+    a, b = {"id": "1", "price": "2"}, {"id": "1", "price": None}
+    rows = [
+        change(5, "update", 50, b), change(1, "read", 10, a), change(2, "read", 20, dict(reversed(a.items()))), change(4, "update", 40, a), change(3, "update", 40, b),
+        change(6, "delete", 60, a), change(7, "delete", 65, a), change(8, "create", 70, b), change(8, "create", 70, b), change(9, "update", 70, a), change(10, "read", 80, {"price": "1"}),
+    ]
+    schema = "seq long, database string, table_name string, op string, before map<string,string>, after map<string,string>, ts_ms long"
+    d = warehouse.dim_history(spark.createDataFrame(rows, schema)).select(F.unix_millis("valid_from").alias("a"), F.unix_millis("valid_to").alias("b"), "row")
+    assert sorted(((r.a, r.b, r.row) for r in d.collect()), key=lambda r: r[0]) == [(10, 50, a), (50, 60, b), (70, None, a)]
+
+
+def test_funnel_steps_follow_each_other(spark):
+    rows = [(1, 7, "pv", 10), (1, 7, "cart", 10), (1, 7, "buy", 12), (2, 7, "cart", 1), (2, 7, "pv", 5), (2, 7, "buy", 9), (3, 7, "buy", 9), (4, None, "pv", 1), (1, 8, "buy", 9)]
+    d = behavior.category_funnel(spark.createDataFrame(rows, "user_id long, category_id int, behavior string, ts long"))
+    assert [tuple(r) for r in d.collect()] == [(7, 2, 1, 1, 0.5)]
+
+
+def test_retention_judges_each_day_by_itself(spark):
+    # Made-up collector lines: device a skips a day, b comes once, twice on that day.
+    at = [("a", 0), ("a", 2), ("a", 2), ("b", 0), ("b", 0), ("c", 1)]
+    lines = [(f'{{"common": {{"mid": "{m}"}}, "ts": {86_400_000 * d + 5}}}',) for m, d in at] + [('{"ts": 5}',), ("x",)]
+    d = applog.app_retention(spark.createDataFrame(lines, "line string"))
+    assert sorted((r.cohort_day.day, r.days_after, r.devices, r.cohort_size) for r in d.collect()) == [(1, 0, 2, 2), (1, 2, 1, 2), (2, 0, 1, 1)]

@@ -15,7 +15,7 @@ from eventide.sources.logs import is_json_object
 @pytest.mark.parametrize(
     ("line", "good"),
     [
-        ('{"a":1}', True), (' {"a":{"b":[1,"}"]}} ', True), ("{}", True), ('{"a":1},', False), ('{"a":1}}', False), ('{"a":1}]', False),
+        ('{"a":1}', True), (' {"a":{"b":[1,"}"]}} ', True), ("{}", True), ('{"a":1,"a":{"b":1,"b":2}}', True), ('{"a":1},', False), ('{"a":1}}', False), ('{"a":1}]', False),
         ('{"a":1} ,{"b":2}', False), ('{"a":1},"b":2', False), ('{"a":1} x', False), ("[1]", False), ("1", False), ("", False), (None, False),
     ],
 )
