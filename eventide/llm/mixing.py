@@ -22,6 +22,8 @@ WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 BLOCK_WORDS = 250_000
 SHARD_WORDS = 16_000_000
+#: Blocks that are drawn one by one at a node, and documents whose every selection is tried to meet a target.
+MANY_BLOCKS, CHOICES = 1_000, 13
 
 
 def word_count(text: Column) -> Column:
@@ -64,7 +66,17 @@ def split_blocks(quotas: DataFrame, levels: int) -> DataFrame:
                 own = (_chance(F.lit(level), F.col("shard"), x["rank"], i) * (state["total"] - i + 1) < x["blocks"] - s).cast("long")
                 return s + own
 
-            left = F.when(state["left"] > 0, F.aggregate(F.sequence(F.lit(1).cast("long"), state["left"]), F.lit(0).cast("long"), draw)).otherwise(F.lit(0).cast("long"))
+            # Of very many blocks, the count is drawn at once, from the normal distribution that it then follows.
+            mean = state["left"] * (x["blocks"] / state["total"])
+            spread = F.sqrt(mean * (1 - x["blocks"] / state["total"]) * (state["total"] - state["left"]) / F.greatest(state["total"] - 1, F.lit(1)))
+            chance = [_chance(F.lit(level), F.col("shard"), x["rank"], F.lit(i)) for i in (-1, -2)]
+            drawn = F.round(mean + spread * F.sqrt(-2 * F.log(1 - chance[0])) * F.cos(2 * math.pi * chance[1])).cast("long")
+            at_once = F.greatest(state["left"] - (state["total"] - x["blocks"]), F.lit(0), F.least(drawn, state["left"], x["blocks"]))
+            left = (
+                F.when(state["left"] > MANY_BLOCKS, at_once)
+                .when(state["left"] > 0, F.aggregate(F.sequence(F.lit(1).cast("long"), state["left"]), F.lit(0).cast("long"), draw))
+                .otherwise(F.lit(0).cast("long"))
+            )
             taken = F.struct(x["rank"].alias("rank"), x["blocks"].alias("blocks"), left.alias("left"))
             return F.struct((state["total"] - x["blocks"]).alias("total"), (state["left"] - left).alias("left"), F.concat(state["out"], F.array(taken)).alias("out"))
 
@@ -76,6 +88,16 @@ def split_blocks(quotas: DataFrame, levels: int) -> DataFrame:
     return dealt
 
 
+def _best_fit(items: Column, need: Column) -> Column:
+    """Hashes of those of a few items whose sizes add up closest to ``need``, found among all selections."""
+    def with_item(made: Column, x: Column) -> Column:
+        return F.concat(made, F.transform(made, lambda m: F.struct((m["sum"] + x["size"]).alias("sum"), (m["bits"] + x["bit"]).alias("bits"))))
+
+    made = F.aggregate(items, F.array(F.struct(F.lit(0).cast("long").alias("sum"), F.lit(0).cast("long").alias("bits"))), with_item)
+    bits = F.array_min(F.transform(made, lambda m: F.struct(F.abs(m["sum"] - need).alias("off"), m["bits"].alias("bits"))))["bits"]
+    return F.transform(F.filter(items, lambda x: x["bit"].bitwiseAND(bits) != 0), lambda x: x["h"])
+
+
 def plan_mix(docs: DataFrame, source: str = "source", text: str = "text", key: str = "doc_id", weights: tuple[int, ...] = WEIGHTS, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Add the column ``mix`` to every document: ``size``, ``source_size``, ``target`` and ``shards``.
 
@@ -99,19 +121,23 @@ def plan_mix(docs: DataFrame, source: str = "source", text: str = "text", key: s
     blocks = cut.groupBy("rank", "block").agg(F.sum("size").alias("words"), F.first("whole").alias("whole"), F.first("rest").alias("rest"))
     permuted = Window.partitionBy("rank").orderBy(F.xxhash64("rank", "block"), "block")
     blocks = blocks.withColumn("before", F.sum("words").over(permuted) - F.col("words")).withColumn("copies", F.col("whole") + ((F.col("rest") > 0) & (F.col("before") < F.col("rest"))).cast("int")).checkpoint()
-    # Of the last block that a source needs, documents go in while they fit, large ones last, then the one that
-    # fills the gap best.
+    # Of the last block that a source needs, documents go in by hash, large ones last, up to a few around the place
+    # where the target is reached; of those, the ones go in that fit it best.
     def turn(need: Column, size: Column) -> Column:
         return F.struct((size * 8 > need).alias("large"), F.col("h").alias("h"))
 
-    last = blocks.where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest")))
-    ends = cut.select("rank", "block", "h", "size").join(sized(last.select("rank", "block", "before", "rest")), ["rank", "block"])
-    ends = ends.withColumn("turn", turn(F.col("rest") - F.col("before"), F.col("size")))
-    ends = ends.withColumn("upto", F.sum("size").over(Window.partitionBy("rank").orderBy("turn").rangeBetween(Window.unboundedPreceding, Window.currentRow)) + F.col("before"))
-    fits = F.col("upto") <= F.col("rest")
-    gap = F.col("rest") - F.coalesce(F.max(F.when(fits, F.col("upto"))).over(Window.partitionBy("rank")), F.col("before"))
-    ends = ends.withColumn("gap", gap).withColumn("off", F.abs(F.col("gap") - F.col("size")))
-    ends = ends.groupBy("rank", "block").agg(F.max(F.when(fits, F.col("turn"))).alias("last"), F.min_by("h", F.when(~fits & (F.col("off") < F.col("gap")), F.struct("off", "h"))).alias("gap_h"))
+    last = blocks.where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest"))).withColumn("need", F.col("rest") - F.col("before"))
+    ends = cut.select("rank", "block", "h", "size").where("size > 0").join(sized(last.select("rank", "block", "need")), ["rank", "block"])
+    ends = ends.groupBy("rank", "block", "h", "need").agg(F.first("size").alias("one"), F.sum("size").alias("size")).withColumn("turn", turn(F.col("need"), F.col("one")))
+    so_far, whole = Window.partitionBy("rank").orderBy("turn"), Window.partitionBy("rank")
+    ends = ends.withColumns({"at": F.row_number().over(so_far), "upto": F.sum("size").over(so_far)})
+    middle = F.sum((F.col("upto") <= F.col("need")).cast("int")).over(whole) - CHOICES // 2
+    ends = ends.withColumn("start", F.greatest(F.lit(0), F.least(middle, F.count("*").over(whole) - CHOICES)))
+    open_ = (F.col("at") > F.col("start")) & (F.col("at") <= F.col("start") + CHOICES)
+    choice = F.struct("size", "h", F.pow(F.lit(2), F.col("at") - F.col("start") - 1).cast("long").alias("bit"))
+    surely = F.col("at") <= F.col("start")
+    ends = ends.groupBy("rank", "block").agg(F.max(F.when(surely, F.col("turn"))).alias("last"), (F.first("need") - F.coalesce(F.sum(F.when(surely, F.col("size"))), F.lit(0))).alias("gap"), F.array_sort(F.collect_list(F.when(open_, choice))).alias("open"))
+    ends = ends.select("rank", "block", "last", _best_fit(F.col("open"), F.col("gap")).alias("chosen"))
     # Deal the block copies to the shards.
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     dealt = split_blocks(blocks.groupBy("rank").agg(F.sum("copies").alias("blocks")), max(0, math.ceil(math.log2(max(1, total / shard_words)))))
@@ -122,12 +148,12 @@ def plan_mix(docs: DataFrame, source: str = "source", text: str = "text", key: s
     shards = units.join(places, ["rank", "place"]).groupBy("rank", "block").agg(F.array_sort(F.collect_list(F.struct("copy", "shard"))).alias("units"))
     taken = blocks.select("rank", "block", "copies", "whole", "before", "rest", "words").join(shards, ["rank", "block"], "left").join(ends, ["rank", "block"], "left")
     partly = (F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest"))
-    taken = taken.select(F.col("rank").alias("of rank"), F.col("block").alias("of block"), "copies", F.col("whole").alias("least"), "units", partly.alias("partly"), (F.col("rest") - F.col("before")).alias("need"), "last", "gap_h").checkpoint()
+    taken = taken.select(F.col("rank").alias("of rank"), F.col("block").alias("of block"), "copies", F.col("whole").alias("least"), "units", partly.alias("partly"), (F.col("rest") - F.col("before")).alias("need"), "last", "chosen").checkpoint()
 
     rows = with_source(here.select(F.struct(*[F.col(f"`{c}`") for c in here.columns]).alias("row"), F.col(f"`{source}`").cast("string").alias("source"), order.alias("h"))).select("row", "h", "rank", "source_size", "target", block)
     rows = rows.join(sized(taken), (F.col("rank") == F.col("of rank")) & (F.col("block") == F.col("of block")), "left")
     size = word_count(F.col("row")[text])
-    copies = F.when(F.col("partly") & ~F.coalesce(turn(F.col("need"), size) <= F.col("last"), F.lit(False)) & ~F.coalesce(F.col("h") == F.col("gap_h"), F.lit(False)), F.col("least")).otherwise(F.col("copies"))
+    copies = F.when(F.col("partly") & ~F.coalesce(turn(F.col("need"), size) <= F.col("last"), F.lit(False)) & ~F.coalesce(F.array_contains("chosen", F.col("h")), F.lit(False)), F.col("least")).otherwise(F.col("copies"))
     shard = F.when(copies > 0, F.transform(F.slice("units", 1, copies), lambda u: u["shard"])).otherwise(F.array().cast("array<long>"))
     return rows.select("row.*", F.struct(size.alias("size"), "source_size", "target", shard.alias("shards")).alias("mix"))
 
