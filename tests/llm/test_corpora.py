@@ -169,7 +169,10 @@ def test_model_probabilities_and_unigrams(spark, docs):
     assert {r.doc_id: r.n_tokens for r in got}[4] == 1
 
 
-def test_model_follows_the_running_text(spark):
+@pytest.mark.parametrize(("frequent", "counted"), [(1_500_000, 3_000_000), (40, 100)])
+def test_model_follows_the_running_text(spark, monkeypatch, frequent, counted):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    monkeypatch.setattr(language_model, "COUNTED", counted)
     texts = [(n, sentence(n % 3, 12), n < 6) for n in range(7)] + [(7, " ".join(sorted(sentence(0, 12).split())), False), (8, "Zq  bada", False), (9, None, False)]
     got = {r.i: r.score for r in language_model.score_texts(spark.createDataFrame(texts, "i int, text string, train boolean"), "train").collect()}
     depth, seen = language_model.DEPTH, {}
@@ -196,6 +199,17 @@ def test_model_follows_the_running_text(spark):
     assert got[7] < got[0]
 
 
+def test_base_score_counts_tokens_alike_when_few_are_held(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 3)
+    texts = [(1, "a b a", True), (2, "A c", True), (3, "a z", False), (4, None, False)]
+    got = {r.i: r for r in language_model.score_texts(spark.createDataFrame(texts, "i int, text string, train boolean"), "train").collect()}
+    seen = Counter(["a", "b", "a", None, "a", "c", None])
+    for i, text, _ in texts:
+        tokens = [*(text or "").lower().split(), None]
+        assert got[i].base_score == pytest.approx(sum(math.log10((seen[t] + 1) / (7 + 4 + 1)) for t in tokens))
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(tokens), sum(t in seen for t in tokens), 7)
+
+
 def test_license_rules_let_the_longer_signature_stand(spark):
     texts = ["Licensed under the Apache License, Version 2.0.", "x CC BY-NC 4.0 y cc by", None, "", "the general public license"]
     got = [r.license for r in licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)).collect()]
