@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from eventide.llm.components import connected
 from eventide.llm.words import ALNUM, NON_SPACE, TOKEN_BITS, Words, map_text, mix, pack, shingle_sets, sized, unpack
 
-FRAGMENTS = 8
+FRAGMENTS = 4
 #: Share of n-grams by which each leading part is longer than the shortest exact one; as many common ones need no search.
 SPARE = 10
-CENTRES = 3
+CENTRES = 1
 #: 64-bit words of a sketch: each bit tells whether an odd number of a set's n-grams fall on it, so two sets differ in
 #: at least as many n-grams as their sketches differ in bits.
 SKETCH = 8
@@ -56,10 +56,12 @@ def _sets(keep: np.ndarray, size: int, percent: int, output: str):
 
 
 def _overlaps(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """Pairs (a, b) with their common n-grams, counted in each fragment and summed."""
-    first, second = parts.select(F.col("id").alias("a"), F.col("parts").alias("x")), parts.select(F.col("id").alias("b"), F.col("parts").alias("y"))
-    counts = F.zip_with("x", "y", lambda x, y: F.size(F.array_intersect(x, y)))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", F.aggregate(counts, F.lit(0), lambda total, n: total + n).alias("common"))
+    """Pairs (a, b) with their common n-grams: each fragment is joined and counted on its own, and the counts are summed."""
+    cut = parts.select("id", F.posexplode("parts").alias("fragment", "part"))
+    pairs = pairs.withColumn("fragment", F.explode(F.array(*map(F.lit, range(FRAGMENTS)))))
+    first, second = cut.toDF("a", "fragment", "x"), cut.toDF("b", "fragment", "y")
+    counts = pairs.join(first, ["a", "fragment"]).join(second, ["b", "fragment"]).select("a", "b", F.size(F.array_intersect("x", "y")).alias("n"))
+    return counts.groupBy("a", "b").agg(F.sum("n").alias("common"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, keep: np.ndarray = ALNUM, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -79,13 +81,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     sets = sets.withColumn("id", F.monotonically_increasing_id())
 
     # N-grams that lead at least two sets; each set may leave out as many of its most common ones as it has spare.
-    postings = sets.select(F.explode("leading").alias("token"), "id", "n")
+    postings = sets.select(F.explode("leading").alias("token"), "id")
     common = postings.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    shared = postings.join(common, "token").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token")), asc=False).alias("t"))
+    shared = postings.join(common, "token").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("df", "token")), asc=False).alias("t")).join(sets.select("id", "n", "sketch"), "id")
     spare = F.floor(F.ceil(F.col("n") * percent / 100) / SPARE).cast("int")
     usual = F.aggregate("t", F.lit(0.0), lambda total, t: total + t["df"]) / F.col("n")
-    shared = shared.select("id", usual.alias("usual"), F.explode(F.slice("t", spare + 1, F.greatest(F.size("t") - spare, F.lit(0)))).alias("t")).select("id", "usual", "t.token")
-    shared = shared.join(sets.select("id", "n", "sketch"), "id").checkpoint()
+    left = F.slice("t", spare + 1, F.greatest(F.size("t") - spare, F.lit(0)))
+    shared = shared.select("id", usual.alias("usual"), "n", "sketch", F.explode(left).alias("t")).select("id", "usual", "t.token", "n", "sketch").checkpoint()
 
     def close(a: str, b: str) -> Column:
         """Whether two sets can be similar enough, by their sizes and sketches."""
@@ -106,7 +108,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
         return found.where(F.col("common") * 100 >= (F.col("na") + F.col("nb") - F.col("common")) * percent).select("a", "b")
 
     # First each set is compared with a few centres of each n-gram's sets: the one with the most usual n-grams, which
-    # copies have most in common with, and some others.  That connects most of any large group.
+    # copies have most in common with, and another.  That connects most of any large group.
     one = F.struct("id", "n", "sketch")
     seeds = [F.max_by(one, F.struct("usual", "id"))] + [F.min_by(one, F.xxhash64("id", F.lit(i))) for i in range(CENTRES)]
     centres = shared.groupBy("token").agg(F.array_distinct(F.array(*seeds)).alias("c")).select("token", F.explode("c").alias("c")).select("token", "c.*")
