@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from eventide.operators.aggregates import percentiles
 from eventide.operators.reshape import flatten_nested
-from eventide.operators.sequences import day_block, keyed_lags, keyed_running
+from eventide.operators.sequences import day_block, keyed_lags
 from eventide.session import run_folder
 from eventide.sources.logs import is_json_object, parse_app_log
 from eventide.sources.tables import read_table
@@ -69,14 +69,13 @@ def good_records(lines: DataFrame) -> DataFrame:
 
 
 def _first_flags(records: DataFrame) -> DataFrame:
-    marked = F.when(F.col("is_new") == "1", 1).otherwise(0)
-    d = keyed_running(records, ["mid"], ["ts", "pos_file", "pos_row"], marked, "_new_seen", "sum", day_block("ts"))
-    fixed = (
-        F.when(F.col("mid").isNull(), F.col("is_new"))
-        .when((F.col("is_new") == "1") & (F.col("_new_seen") > 1), F.lit("0"))
-        .otherwise(F.col("is_new"))
-    )
-    return d.withColumn("is_new_fixed", fixed).drop("_new_seen")
+    """Add ``is_new_fixed``; each device's first marked record is one small row, so a busy device is neither sorted nor split."""
+    place = F.struct(F.col("ts").isNull(), "ts", "pos_file", "pos_row")
+    marked = F.col("is_new") == "1"
+    first = records.where(marked & F.col("mid").isNotNull()).groupBy("mid").agg(F.min(place).alias("_first"))
+    d = records.join(first, "mid", "left")
+    fixed = F.when(marked & F.col("mid").isNotNull() & ~place.eqNullSafe(F.col("_first")), F.lit("0")).otherwise(F.col("is_new"))
+    return d.withColumn("is_new_fixed", fixed).drop("_first")
 
 
 def fix_new_visitor(lines: DataFrame) -> DataFrame:
