@@ -138,11 +138,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, keep: np
     """
     groups = near_duplicate_groups(docs, words, percent, keep, key, text)
     # A set that one document has alone needs no look-up.
-    groups = groups.where((F.col("copies") > 1) | (F.col("doc") != F.col("group"))).select("set_key", "group").checkpoint()
-    keyed = map_text(docs, _sets(keep, words, percent, "key"), "set_key binary, n_set long", columns, text)
-    kept = [c for c in keyed.columns if c.lower() not in ("set_key", "n_set", "n_shingles", "component_id")]
-    joined = keyed.select(*[F.col(f"`{c}`") for c in kept], "set_key", "n_set").join(sized(groups), "set_key", "left")
-    return joined.select(*[F.col(f"`{c}`") for c in kept], F.col("n_set").alias("n_shingles"), F.coalesce("group", F.col(key)).alias("component_id"))
+    groups = groups.where((F.col("copies") > 1) | (F.col("doc") != F.col("group"))).select(F.col("set_key").alias("key of the set"), F.col("group").alias("group of the set")).checkpoint()
+    keyed = map_text(docs, _sets(keep, words, percent, "key"), "`key of the set` binary, `size of the set` long", columns, text)
+    kept = [c for c in keyed.columns if c not in ("key of the set", "size of the set") and c.lower() not in ("n_shingles", "component_id")]
+    joined = keyed.select(*[F.col(f"`{c}`") for c in kept], "key of the set", "size of the set").join(sized(groups), "key of the set", "left")
+    return joined.select(*[F.col(f"`{c}`") for c in kept], F.col("size of the set").alias("n_shingles"), F.coalesce("group of the set", F.col(f"`{key}`")).alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
