@@ -85,7 +85,7 @@ def fix_new_visitor(lines: DataFrame) -> DataFrame:
     return d.select("mid", "ts", page_id.alias("page_id"), "is_new", "is_new_fixed")
 
 
-_RECORDS = f"""
+RECORDS_SQL = f"""
 src AS MATERIALIZED (SELECT * FROM (SELECT row_number() OVER () AS rn, line FROM app_log) WHERE {_GOOD}),
 good AS (
   SELECT rn, line,
@@ -99,7 +99,7 @@ good AS (
 """
 
 FIX_NEW_VISITOR_SQL = f"""
-WITH {_RECORDS},
+WITH {RECORDS_SQL},
 r AS (SELECT *, sum(CASE WHEN is_new = '1' THEN 1 ELSE 0 END) OVER (PARTITION BY mid ORDER BY ts NULLS LAST, rn ROWS UNBOUNDED PRECEDING) AS seen FROM good)
 SELECT mid, ts, CASE WHEN kind = 'page' THEN page_id END AS page_id, is_new,
        CASE WHEN mid IS NULL THEN is_new WHEN is_new = '1' AND seen > 1 THEN '0' ELSE is_new END AS is_new_fixed
@@ -113,7 +113,7 @@ def log_split(lines: DataFrame) -> DataFrame:
 
 
 LOG_SPLIT_SQL = f"""
-WITH {_RECORDS}
+WITH {RECORDS_SQL}
 SELECT kind, mid, ts, page_id, last_page_id FROM good
 """
 
@@ -137,7 +137,7 @@ def log_displays(lines: DataFrame) -> DataFrame:
 
 
 LOG_DISPLAYS_SQL = f"""
-WITH {_RECORDS},
+WITH {RECORDS_SQL},
 d AS (SELECT mid, ts, page_id, unnest(json_extract(line, '$.displays[*]')) AS e FROM good WHERE kind = 'page')
 SELECT mid, ts, page_id, json_extract_string(e, '$.display_type') AS display_type, json_extract_string(e, '$.item') AS item,
        json_extract_string(e, '$.item_type') AS item_type, TRY_CAST(json_extract(e, '$.order') AS INTEGER) AS "order",
@@ -146,13 +146,13 @@ FROM d
 """
 
 
-def _is_entry() -> Column:
+def is_entry() -> Column:
     return F.col("last_page_id").isNull() | (F.col("last_page_id") == "")
 
 
 def daily_first_visit(lines: DataFrame) -> DataFrame:
     """Each device's first entry page of each UTC day."""
-    pages = good_records(lines).where((F.col("kind") == "page") & _is_entry() & F.col("mid").isNotNull())
+    pages = good_records(lines).where((F.col("kind") == "page") & is_entry() & F.col("mid").isNotNull())
     first = pages.groupBy("mid", F.to_date("ts").alias("day")).agg(
         F.min_by(F.struct("ts", "page_id"), F.struct("ts", "pos_file", "pos_row")).alias("f")
     )
@@ -160,7 +160,7 @@ def daily_first_visit(lines: DataFrame) -> DataFrame:
 
 
 DAILY_FIRST_VISIT_SQL = f"""
-WITH {_RECORDS}
+WITH {RECORDS_SQL}
 SELECT mid, CAST(ts AS DATE) AS day, min(ts) AS ts, arg_min_null(page_id, (ts, rn)) AS page_id
 FROM good WHERE kind = 'page' AND coalesce(last_page_id, '') = '' AND mid IS NOT NULL AND ts IS NOT NULL
 GROUP BY ALL
@@ -174,7 +174,7 @@ def bounce_visits(lines: DataFrame, within_ms: int = 10_000) -> DataFrame:
         F.min_by(F.struct("mid", "ts", "page_id", "last_page_id"), F.struct("pos_file", "pos_row")).alias("r"),
         F.min(F.struct("pos_file", "pos_row")).alias("p"),
     ).select("r.*", "p.*")
-    pages = pages.withColumn("entry", _is_entry())
+    pages = pages.withColumn("entry", is_entry())
     d = keyed_lags(pages, ["mid"], ["ts", "pos_file", "pos_row"], ["ts", "entry"], 1, day_block("ts"), lead=True, prefix="next")
     near = F.col("next1_ts").isNotNull() & (F.unix_millis("next1_ts") <= F.unix_millis("ts") + within_ms)
     bounce = F.col("entry") & ~(near & ~F.col("next1_entry"))
@@ -182,7 +182,7 @@ def bounce_visits(lines: DataFrame, within_ms: int = 10_000) -> DataFrame:
 
 
 BOUNCE_VISITS_SQL = f"""
-WITH {_RECORDS},
+WITH {RECORDS_SQL},
 p AS (SELECT line, min(rn) AS rn FROM good WHERE kind = 'page' GROUP BY line),
 g AS (SELECT good.* FROM good JOIN p USING (line, rn)),
 l AS (SELECT *, coalesce(last_page_id, '') = '' AS entry,
@@ -209,11 +209,17 @@ def flatten_app_log(lines: DataFrame) -> DataFrame:
     return flatten_nested(rec)
 
 
-def distinct_pages(lines: DataFrame) -> DataFrame:
-    """Typed page records with a time, exact repeated lines once: ``ts`` and the record's ``common`` and ``page``."""
-    parsed = parse_app_log(lines.select("line").distinct()).where("good")
+def distinct_pages(lines: DataFrame, position: bool = False) -> DataFrame:
+    """Typed page records with a time, exact repeated lines once: ``ts`` and the record's ``common``, ``page`` and ``displays``.
+
+    With ``position`` they carry the ``place`` where the line is stored first.
+    """
+    once = lines.groupBy("line").agg(F.min(F.struct("pos_file", "pos_row")).alias("place")) if position else lines.select("line").distinct()
+    parsed = parse_app_log(once).where("good")
     rec = F.col("rec")
-    return parsed.where((_kind(rec) == "page") & rec["ts"].isNotNull()).select(F.timestamp_millis(rec["ts"]).alias("ts"), rec["common"].alias("common"), rec["page"].alias("page"))
+    pages = parsed.where((_kind(rec) == "page") & rec["ts"].isNotNull())
+    fields = [rec[name].alias(name) for name in ("common", "page", "displays")]
+    return pages.select(F.timestamp_millis(rec["ts"]).alias("ts"), *fields, *(["place"] if position else []))
 
 
 def app_retention(lines: DataFrame) -> DataFrame:
@@ -231,7 +237,7 @@ def app_retention(lines: DataFrame) -> DataFrame:
 
 
 APP_RETENTION_SQL = f"""
-WITH {_RECORDS},
+WITH {RECORDS_SQL},
 a AS (SELECT DISTINCT mid, CAST(ts AS DATE) AS day FROM good WHERE mid IS NOT NULL AND ts IS NOT NULL),
 c AS (SELECT *, min(day) OVER (PARTITION BY mid) AS cohort_day FROM a)
 SELECT c.cohort_day, CAST(day - c.cohort_day AS INTEGER) AS days_after, count(*) AS devices, any_value(s.n) AS cohort_size, count(*) / any_value(s.n) AS rate

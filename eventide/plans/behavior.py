@@ -402,3 +402,37 @@ def window_early_fire_report(spark: SparkSession, base: str) -> DataFrame:
 
 def category_funnel_report(spark: SparkSession, base: str) -> DataFrame:
     return category_funnel(read_table(spark, base, "user_behavior"))
+
+
+def activity_alerts(behavior: DataFrame, factor: int = 2) -> DataFrame:
+    """Hours in which a behaviour is ``factor`` times above or below its mean in the same hour of earlier days.
+
+    Hours without rows count 0, so an outage is found too.  Rows are reduced to
+    one count per hour and behaviour first.
+    """
+    kinds = ["pv", "cart", "fav", "buy"]
+    counts = behavior.where(F.col("behavior").isin(*kinds)).groupBy(F.floor(F.col("ts") / 3600).alias("hour"), "behavior").agg(F.count(F.lit(1)).alias("n"))
+    hours = counts.agg(F.min("hour").alias("a"), F.max("hour").alias("b")).select(F.explode(F.sequence("a", "b")).alias("hour"))
+    grid = hours.select("hour", F.explode(F.array(*map(F.lit, kinds))).alias("behavior"))
+    earlier = Window.partitionBy("behavior", F.pmod("hour", F.lit(24))).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    d = grid.join(counts, ["hour", "behavior"], "left").select("hour", "behavior", F.coalesce("n", F.lit(0)).alias("actions"))
+    d = d.withColumns({"days": F.count("actions").over(earlier), "past": F.sum("actions").over(earlier)})
+    # Whole numbers: exactly twice or half as many is no alert.
+    level = F.col("actions") * F.col("days")
+    kind = F.when(level > F.col("past") * factor, "surge").when(level * factor < F.col("past"), "drop")
+    d = d.select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "behavior", kind.alias("kind"), "actions", (F.col("past") / F.col("days")).alias("usual"))
+    return d.where("kind IS NOT NULL")
+
+
+ACTIVITY_ALERTS_SQL = """
+WITH c AS (SELECT ts // 3600 AS hour, behavior, count(*) AS n FROM user_behavior WHERE behavior IN ('pv', 'cart', 'fav', 'buy') GROUP BY ALL),
+g AS (SELECT h.hour, b.behavior FROM (SELECT unnest(range(min(hour), max(hour) + 1)) AS hour FROM c) AS h, (VALUES ('pv'), ('cart'), ('fav'), ('buy')) AS b(behavior)),
+a AS (SELECT hour, behavior, coalesce(n, 0) AS actions FROM g LEFT JOIN c USING (hour, behavior)),
+u AS (SELECT *, avg(actions) OVER (PARTITION BY behavior, hour % 24 ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS usual FROM a)
+SELECT make_timestamp(hour * 3600000000) AS hour_start, behavior, CASE WHEN actions > 2 * usual THEN 'surge' ELSE 'drop' END AS kind, actions, usual
+FROM u WHERE actions > 2 * usual OR actions < usual / 2
+"""
+
+
+def activity_alerts_report(spark: SparkSession, base: str) -> DataFrame:
+    return activity_alerts(read_table(spark, base, "user_behavior"))

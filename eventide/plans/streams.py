@@ -49,7 +49,7 @@ SELECT user_id, item_id, category_id, behavior, ts, count(*) AS copies FROM user
 """
 
 APP_LOG_LAYERS_SQL = f"""
-WITH {applog._RECORDS}
+WITH {applog.RECORDS_SQL}
 SELECT 'dirty' AS layer, (SELECT count(*) FROM app_log WHERE NOT {applog._GOOD}) AS rows
 UNION ALL SELECT 'start', (SELECT count(*) FROM good WHERE kind = 'start')
 UNION ALL SELECT 'page', (SELECT count(*) FROM good WHERE kind = 'page')

@@ -277,6 +277,12 @@ def _dimension(state: DataFrame, table: str) -> DataFrame:
     return state.where(F.col("table_name") == table).select(F.col("id").try_cast("long").alias("dim_id"), "row")
 
 
+def product_keys(changes: DataFrame) -> DataFrame:
+    """Category and brand of every current SKU."""
+    sku = _dimension(cdc_materialize(changes.where(F.col("table_name") == "sku_info")), "sku_info")
+    return sku.select(F.col("dim_id").alias("sku_id"), text_long("row", "category3_id").alias("category3_id"), text_long("row", "tm_id").alias("tm_id"))
+
+
 def order_enrich(changes: DataFrame, as_of: str = ENRICH_AS_OF) -> DataFrame:
     """Wide order lines with user, province, SKU, SPU, brand and category attributes (left joins, nulls on a miss).
 
@@ -322,7 +328,7 @@ def enrich_wide(wide: DataFrame, dimension, as_of: str = ENRICH_AS_OF) -> DataFr
     )
 
 
-_STATE = """
+STATE_SQL = """
 state AS (
   SELECT table_name, id, row FROM (
     SELECT table_name, id, arg_max_null(op, seq) AS op, arg_max_null(after, seq) AS row FROM (
@@ -336,7 +342,7 @@ ORDER_ENRICH_SQL = (
     "WITH wide AS ("
     + ORDER_WIDE_SQL.strip()
     + "), "
-    + _STATE
+    + STATE_SQL
     + """,
 u AS (SELECT TRY_CAST(id AS BIGINT) AS uid, row['gender'] AS g,
              CAST(floor(datediff('day', TRY_CAST(row['birthday'] AS DATE), DATE '2025-09-09') / 365) AS INTEGER) AS age

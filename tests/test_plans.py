@@ -6,9 +6,9 @@ import io
 
 import pytest
 
-from eventide.plans import ads, applog, behavior, customers, logins, orders, readings, text, traffic, videos, visits, warehouse
+from eventide.plans import ads, applog, audits, behavior, customers, logins, orders, readings, text, topics, traffic, videos, visits, warehouse
 
-MODULES = [ads, applog, behavior, customers, logins, orders, readings, text, traffic, videos, visits, warehouse]
+MODULES = [ads, applog, audits, behavior, customers, logins, orders, readings, text, topics, traffic, videos, visits, warehouse]
 REPORTS = [
     (f"{m.__name__.rsplit('.', 1)[1]}.{name}", fn)
     for m in MODULES
