@@ -18,7 +18,7 @@ def cdc_stream_materialize_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hot_items_stream_report(spark: SparkSession, base: str) -> DataFrame:
-    return jobs.hot_items_stream(spark, base, run_folder(spark, "hot_items_stream"))
+    return jobs.hot_items_stream(spark, base, run_folder(spark, "hot_items_stream"), end_of_input=True)
 
 
 def stream_dedup_behavior_report(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventide.operators.ordering import global_ordinal
 from eventide.operators.sequences import day_block, keyed_lags, keyed_running
 from eventide.session import run_folder
-from eventide.sinks.files import overwrite_partitions
+from eventide.sinks.files import materialize, overwrite_partitions
 from eventide.sources.cdc import change_key, created_images, normalize_changes, text_long, text_money, text_time
 from eventide.sources.tables import read_table
 
@@ -117,6 +117,14 @@ def dropped_routes(changes: DataFrame, config: DataFrame) -> DataFrame:
     return missing.groupBy("table_name", "type").agg(F.count(F.lit(1)).alias("changes"))
 
 
+def dropped_keys(changes: DataFrame, config: DataFrame) -> DataFrame:
+    """Report of the image keys that routed changes lose because their rule does not list them."""
+    norm, rules = normalize_changes(changes).where(F.col("type") != "delete"), _rules(config)
+    joined = norm.join(rules, (norm.table_name == rules.source_table) & (norm.type == rules.operate_type))
+    lost = F.explode(F.array_except(F.map_keys("after"), F.split("sink_columns", ",")))
+    return joined.select("table_name", "type", lost.alias("key")).groupBy("table_name", "type", "key").agg(F.count(F.lit(1)).alias("changes"))
+
+
 CDC_ROUTE_SQL = """
 WITH n AS (SELECT seq, table_name, CASE WHEN op = 'create' THEN 'insert' ELSE op END AS type, coalesce(after, MAP {}::MAP(VARCHAR, VARCHAR)) AS after FROM db_changes),
 r AS (SELECT DISTINCT source_table, operate_type, sink_type, sink_table, sink_columns FROM route_config)
@@ -668,10 +676,6 @@ def cdc_materialize_report(spark: SparkSession, base: str) -> DataFrame:
     return cdc_materialize(_changes(spark, base))
 
 
-def cdc_route_report(spark: SparkSession, base: str) -> DataFrame:
-    return cdc_route(_changes(spark, base), _config(spark, base))
-
-
 def write_dimension_tables(dims: DataFrame, config: DataFrame, out: str) -> list[str]:
     """Create one table per dimension sink, with a string column per configured column, from merged dimension rows."""
     # The routing rules are a handful of rows.
@@ -687,6 +691,25 @@ def write_dimension_tables(dims: DataFrame, config: DataFrame, out: str) -> list
     return written
 
 
+def write_routes(changes: DataFrame, config: DataFrame, out: str) -> DataFrame:
+    """Deliver routed changes and return them, read back.
+
+    ``routed`` has one folder per sink, so each fact table is an output of its
+    own; ``dimensions`` has the merged dimension tables, and ``dropped_keys``
+    and ``dropped_changes`` report what no rule lets through.
+    """
+    routed = cdc_route(changes, config)
+    overwrite_partitions(routed, f"{out}/routed", ["sink_type", "sink_table"])
+    write_dimension_tables(materialize(dim_upsert(changes, config)), config, f"{out}/dimensions")
+    dropped_keys(changes, config).write.parquet(f"{out}/dropped_keys")
+    dropped_routes(changes, config).write.parquet(f"{out}/dropped_changes")
+    return changes.sparkSession.read.schema(routed.schema).parquet(f"{out}/routed").select(*routed.columns)
+
+
+def cdc_route_report(spark: SparkSession, base: str) -> DataFrame:
+    return write_routes(_changes(spark, base), _config(spark, base), run_folder(spark, "cdc_route"))
+
+
 def dim_upsert_report(spark: SparkSession, base: str) -> DataFrame:
     """Merge dimension rows by key, write one string-typed table per dimension, return the merged rows."""
     config = _config(spark, base)

@@ -158,6 +158,7 @@ def hot_items_stream(
     slide_s: int = 300,
     n: int = 5,
     max_files: int | None = None,
+    end_of_input: bool = False,
 ) -> DataFrame:
     """Hot items emitted once per window when event time passes its end.
 
@@ -166,7 +167,8 @@ def hot_items_stream(
     after one of its windows closed does not count there.  Each batch stores
     its pane counts per window (``partials``) and the largest time seen
     (``progress``); windows closed by the batch are ranked and written once to
-    ``closed``.  End of input closes the remaining windows.
+    ``closed``.  Windows still open wait for the next run with the same ``out``
+    unless ``end_of_input`` says that no more rows will come.
     """
     delay_us = delay_ms * 1000
     slide_us = slide_s * 1_000_000
@@ -193,11 +195,9 @@ def hot_items_stream(
 
     run_available(stream_table(spark, base, "user_behavior", max_files, position=True), process, f"{out}/_ck")
     final = read_batches(spark, f"{out}/progress", "max_ts long").agg(F.max("max_ts")).first()[0]
-    if final is not None:
+    if end_of_input and final is not None:
         _emit_closed(spark, out, "closed/batch=-1", final * 1_000_000 - delay_us, None, n)
-    return spark.read.schema("window_end timestamp, rank int, item_id long, views long, batch long").parquet(
-        f"{out}/closed"
-    ).drop("batch")
+    return read_batches(spark, f"{out}/closed", "window_end timestamp, rank int, item_id long, views long").drop("batch")
 
 
 def _emit_closed(spark: SparkSession, out: str, target: str, lo_us, hi_us, n: int) -> None:

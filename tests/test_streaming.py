@@ -66,15 +66,17 @@ def test_app_log_layers_restart(spark, sf001):
 
 def test_hot_items_stream_single_and_restart(spark, sf001):
     out = run_folder(spark, "hot-stream-test")
-    got = jobs.hot_items_stream(spark, sf001, out)
+    got = jobs.hot_items_stream(spark, sf001, out, end_of_input=True)
     assert assert_same_rows(got, S.HOT_ITEMS_STREAM_SQL, sf001) > 0
     paths, incoming = _staged(sf001, "user_behavior", parts=4)
     out2 = run_folder(spark, "hot-stream-test")
     stage(paths, incoming, 2)
-    jobs.hot_items_stream(spark, incoming, out2, max_files=1)
+    early = jobs.hot_items_stream(spark, incoming, out2, max_files=1).collect()
     stage(paths, incoming, 4)
-    again = jobs.hot_items_stream(spark, incoming, out2, max_files=1)
+    again = jobs.hot_items_stream(spark, incoming, out2, max_files=1, end_of_input=True)
     _same(again, got)
+    # What the first run emitted was final: open windows waited for their rows.
+    assert early and set(early) <= set(got.collect())
 
 
 def test_warehouse_stream_equals_batch(spark, sf001):

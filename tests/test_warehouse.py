@@ -1,6 +1,7 @@
 import pytest
 
 from eventide.plans import warehouse as W
+from eventide.session import run_folder
 from eventide.sources.tables import read_table
 from tests.oracle import assert_same_rows
 
@@ -59,6 +60,22 @@ def test_dropped_routes_cover_every_unrouted_change(spark, sf001):
     assert routed + dropped_non_delete + deletes == changes.count()
 
 
+def test_routes_are_delivered_to_their_sinks(spark):
+    # The changes and rules are made up for this test.
+    changes = [(1, "s", "t", "create", None, {"id": "1", "a": "x", "b": "y"}, 0), (1, "s", "t", "create", None, {"id": "1", "a": "x", "b": "y"}, 0),
+               (2, "s", "d", "read", None, {"id": "5", "n": "old"}, 0), (3, "s", "d", "read", None, {"id": "5", "n": "new"}, 0), (4, "s", "d", "update", None, {"id": "5"}, 0),
+               (5, "s", "t", "delete", {"id": "1"}, None, 0)]
+    rules = [("t", "insert", "kafka", "fact_t", "id,a", None, None), ("d", "read", "hbase", "dim_d", "id,n", "id", None)]
+    d = spark.createDataFrame(changes, "seq long, database string, table_name string, op string, before map<string,string>, after map<string,string>, ts_ms long")
+    config = spark.createDataFrame(rules, "source_table string, operate_type string, sink_type string, sink_table string, sink_columns string, sink_pk string, sink_extend string")
+    out = run_folder(spark, "routes")
+    assert W.write_routes(d, config, out).columns == ["seq", "table_name", "type", "sink_type", "sink_table", "data"]
+    assert [r.data for r in spark.read.parquet(f"{out}/routed/sink_type=kafka/sink_table=fact_t").collect()] == [{"id": "1", "a": "x"}] * 2
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/dimensions/dim_d").collect()] == [("5", "new")]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/dropped_keys").collect()] == [("t", "insert", "b", 2)]
+    assert {tuple(r) for r in spark.read.parquet(f"{out}/dropped_changes").collect()} == {("d", "update", 1), ("t", "delete", 1)}
+
+
 def test_scale_conf_sizes_partitions():
     from eventide.session import scale_conf
 
