@@ -93,6 +93,9 @@ def item_blocks(benchmark: DataFrame, item: str, text: str, size: int) -> Iterat
         yield ids, texts
 
 
+HITS = "hits of pass"  # work columns, named as no input column is
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text", item: str = "item_id", keep: list[str] | None = None) -> DataFrame:
     """Add to each document what it holds of ``benchmark``.
 
@@ -108,8 +111,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: st
     for n, (ids, texts) in enumerate(item_blocks(benchmark, item, text, ITEMS_A_PASS)):
         tables = Shared(docs.sparkSession, (ids, window_tables(texts, window)))
         carried = kept if n == passes - 1 else dict.fromkeys([*kept, text])
-        fields = f"n_words long, hits_{n} struct<spans: array<struct<start: long, end: long>>, items: array<string>>"
-        found = map_text(found, _search(tables), fields, [*carried, *[f"hits_{i}" for i in range(n)]], text)
+        fields = f"n_words long, `{HITS} {n}` struct<spans: array<struct<start: long, end: long>>, items: array<string>>"
+        found = map_text(found, _search(tables), fields, [*carried, *[f"{HITS} {i}" for i in range(n)]], text)
     return _merge(found, passes, kept)
 
 
@@ -148,7 +151,7 @@ def _search(tables):
 
 def _merge(found: DataFrame, blocks: int, kept: list[str]) -> DataFrame:
     """Join the hits of all passes: overlapping spans become one, items are listed once."""
-    spans = F.array_sort(F.flatten(F.array(*[F.col(f"hits_{i}.spans") for i in range(blocks)])))
+    spans = F.array_sort(F.flatten(F.array(*[F.col(f"`{HITS} {i}`.spans") for i in range(blocks)])))
     if blocks > 1:
         start = F.expr("cast(array() as array<struct<start: bigint, end: bigint>>)")
         spans = F.aggregate(
@@ -156,7 +159,7 @@ def _merge(found: DataFrame, blocks: int, kept: list[str]) -> DataFrame:
             start,
             lambda a, x: F.when((F.size(a) > 0) & (F.element_at(a, -1)["end"] >= x["start"]), F.concat(F.slice(a, 1, F.size(a) - 1), F.array(F.struct(F.element_at(a, -1)["start"].alias("start"), F.greatest(F.element_at(a, -1)["end"], x["end"]).alias("end"))))).otherwise(F.concat(a, F.array(x))),
         )
-    items = F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.array(*[F.col(f"hits_{i}.items") for i in range(blocks)])))))
+    items = F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.array(*[F.col(f"`{HITS} {i}`.items") for i in range(blocks)])))))
     return found.select(*[F.col(f"`{c}`") for c in kept], "n_words", spans.alias("hit_spans"), items.alias("hit_items"))
 
 

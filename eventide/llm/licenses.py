@@ -361,9 +361,9 @@ def scan_licenses(docs: DataFrame, text: str = "text", rules: str = RULES, roots
     kept = _keep_outer(found)
     n_words = F.when(words == "  ", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) - 1).cast("long")
     none = F.expr("named_struct('base', cast(array() as array<struct<start: int, label: string>>), 'kept', named_struct('ends', array(0, 0, 0), 'labels', cast(array() as array<string>), 'covered', 0))")
-    scanned = rows.withColumn("n_words", n_words).withColumn("found", F.when(gate, F.struct(base.alias("base"), kept.alias("kept"))).otherwise(none))
-    labels = F.array_sort(F.array_union("found.kept.labels", F.transform("found.base", lambda b: b["label"])))
-    return scanned.withColumn("license", F.struct(F.col("found.base").alias("base"), labels.alias("labels"), F.col("found.kept.covered").alias("covered"))).drop("found", "joined words")
+    scanned = rows.withColumn("n_words", n_words).withColumn("found signatures", F.when(gate, F.struct(base.alias("base"), kept.alias("kept"))).otherwise(none))
+    labels = F.array_sort(F.array_union("`found signatures`.kept.labels", F.transform("`found signatures`.base", lambda b: b["label"])))
+    return scanned.withColumn("license", F.struct(F.col("`found signatures`.base").alias("base"), labels.alias("labels"), F.col("`found signatures`.kept.covered").alias("covered"))).drop("found signatures", "joined words")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,7 +89,7 @@ class PieceAutomaton:
 def count_tokens(docs: DataFrame, pieces: list[bytes], text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``n_bytes``, ``n_words`` and ``n_tokens`` to each document.
 
-    Words end at blanks and control characters; each is split with the blank
+    Words end at blanks, tabs and line breaks; each is split with the blank
     before it, always taking the longest piece that fits.  Null and empty texts
     have no tokens.
     """
