@@ -199,3 +199,12 @@ def test_login_failure_timer_stream_made_up(spark):
 def read_table_like(spark, cols):
     rows = list(zip(cols["user_id"], cols["ip"], cols["state"], cols["ts"], ["f"] * 6, range(6)))
     return spark.createDataFrame(rows, "user_id long, ip string, state string, ts long, pos_file string, pos_row long")
+
+
+def test_warehouse_stream_reads_tables_stored_as_folders(spark, sf0001, tmp_path):
+    for table in ("db_changes", "route_config"):
+        split_table(sf0001, table, str(tmp_path / f"{table}.parquet"), 3)
+    got = jobs.warehouse_stream(spark, str(tmp_path), run_folder(spark, "warehouse-folder-test"))
+    want = W.payment_wide_report(spark, sf0001)
+    assert got.count() > 0
+    _same(got.select(want.columns), want)
