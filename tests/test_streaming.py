@@ -208,3 +208,10 @@ def test_warehouse_stream_reads_tables_stored_as_folders(spark, sf0001, tmp_path
     want = W.payment_wide_report(spark, sf0001)
     assert got.count() > 0
     _same(got.select(want.columns), want)
+
+
+def test_dedup_stream_reads_tables_stored_as_folders(spark, sf0001, tmp_path):
+    split_table(sf0001, "user_behavior", str(tmp_path / "user_behavior.parquet"), 3)
+    got = jobs.dedup_behavior_stream(spark, str(tmp_path), run_folder(spark, "dedup-folder-test"))
+    want = read_table(spark, sf0001, "user_behavior").groupBy(*jobs.BEHAVIOR_COLS).agg(F.count(F.lit(1)).alias("copies"))
+    _same(got, want)
