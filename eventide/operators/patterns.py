@@ -1,7 +1,7 @@
 """Row-pattern matching per key (MATCH_RECOGNIZE-style) and ordered event sequences.
 
-Both run as ``groupBy(key).applyInPandas``: Spark shuffles each key's rows to
-one task, the matcher walks them in order.  Steps are plain Python values, so a
+Spark shuffles each key's rows to one task and sorts them, and the matcher walks
+them in order.  Steps are plain Python values, so a
 pattern is declared next to the job that uses it.
 
 Quantified steps are deterministic, as in streaming pattern engines: a greedy
@@ -22,6 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.groups import replay_groups
+
 # The matchers below run inside Python workers; ship this module's code with
 # each task so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -199,22 +201,18 @@ def match_rows(
     out_cols = [f.strip().split()[0] for f in schema.split(",")]
 
     if within is None:
-        def run_key(pdf: pd.DataFrame) -> pd.DataFrame:
-            rows = pdf.sort_values(list(order), kind="stable").to_dict("records")
-            found, _ = _scan(rows, steps, ts, within, skip, 0, len(rows), measures, keys)
-            return pd.DataFrame(found, columns=out_cols)
+        def run_key(rows: list[dict]) -> list[dict]:
+            return _scan(rows, steps, ts, within, skip, 0, len(rows), measures, keys)[0]
 
-        return df.groupBy(*keys).applyInPandas(run_key, schema)
+        return replay_groups(df, keys, order, run_key, schema)
 
     span = max(block or 10 * within, within)
     order_types = dict(df.dtypes)
     entry_type = f"struct<{', '.join(f'{c}: {order_types[c]}' for c in order)}>"
     result_schema = f"{schema}, _kind string, _block long, _exit {entry_type}"
 
-    def run_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(list(order), kind="stable")
-        rows = pdf.to_dict("records")
-        blk = int(rows[0]["_block"])
+    def run_block(rows: list[dict]) -> list[dict]:
+        blk = rows[0]["_block"]
         entry = rows[0]["_entry"]
         begin = 0
         if isinstance(entry, dict):
@@ -230,7 +228,7 @@ def match_rows(
             {**{k: rows[0][k] for k in keys}, **{c: None for c in out_cols if c not in keys},
              "_kind": "exit", "_block": blk, "_exit": None if exit_row is None else {c: exit_row[c] for c in order}}
         )
-        return pd.DataFrame(out, columns=[*out_cols, "_kind", "_block", "_exit"])
+        return out
 
     timed = df.where(F.col(ts).isNotNull())
     own = F.floor(F.col(ts) / span)
@@ -246,17 +244,14 @@ def match_rows(
             d = spread.withColumn("_entry", F.lit(None).cast(entry_type))
         else:
             d = _join_null_safe(spread, entries, group, "inner")
-        return d.groupBy(*group).applyInPandas(run_block, result_schema)
+        return replay_groups(d, group, order, run_block, result_schema)
 
     def match_whole_keys(key_rows: DataFrame) -> DataFrame:
-        def run_key(pdf: pd.DataFrame) -> pd.DataFrame:
-            rows = pdf.sort_values(list(order), kind="stable").to_dict("records")
+        def run_key(rows: list[dict]) -> list[dict]:
             found, _ = _scan(rows, steps, ts, within, skip, 0, len(rows), measures, keys)
-            frame = pd.DataFrame(found, columns=out_cols)
-            frame["_kind"], frame["_block"], frame["_exit"] = "match", 0, None
-            return frame
+            return [{**f, "_kind": "match", "_block": 0, "_exit": None} for f in found]
 
-        return key_rows.groupBy(*keys).applyInPandas(run_key, result_schema)
+        return replay_groups(key_rows, keys, order, run_key, result_schema)
 
     result = match_blocks(None).checkpoint()
     current = None
