@@ -17,7 +17,6 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -327,9 +326,7 @@ def pattern_sequence(
     span = max(block or 10 * within, within)
     plan = [s for s in steps for _ in range(s.times)]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(list(order), kind="stable")
-        rows = pdf.to_dict("records")
+    def run(rows: list[dict]) -> list[dict]:
         out = []
         for i, first in enumerate(rows):
             if not first["_owned"] or not plan[0].condition(first):
@@ -368,8 +365,7 @@ def pattern_sequence(
                     "ids": [int(r[id_col]) for r in matched],
                 }
             )
-        cols = [*keys, "kind", "start_ts", "end_ts", "steps_matched", "ids"]
-        return pd.DataFrame(out, columns=cols)
+        return out
 
     key_types = ", ".join(f"{k} {dict(df.dtypes)[k]}" for k in keys)
     schema = f"{key_types}, kind string, start_ts double, end_ts double, steps_matched int, ids array<bigint>"
@@ -380,4 +376,4 @@ def pattern_sequence(
         F.array(F.struct(own.alias("b"), F.lit(True).alias("o")))
     )
     spread = timed.select("*", F.inline(copies)).withColumnRenamed("b", "_block").withColumnRenamed("o", "_owned")
-    return spread.groupBy(*keys, "_block").applyInPandas(run, schema)
+    return replay_groups(spread, [*keys, "_block"], order, run, schema)
