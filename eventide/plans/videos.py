@@ -158,11 +158,13 @@ def rank_packed_scores(videos: DataFrame) -> DataFrame:
     )
     unpacked = packed.select(
         "uploader",
-        "packed_ids",
         F.inline(F.arrays_zip(F.split("packed_ids", ",").alias("video_id"), F.split("packed_views", ",").alias("views"))),
     ).withColumn("views", F.col("views").cast("long"))
     by_views = Window.partitionBy("uploader").orderBy(F.col("views").desc())
     ranked = unpacked.withColumn("rank", F.rank().over(by_views).cast("int"))
+    # The long id lists join last, so that sorting by views does not carry one for every video.
+    lists = packed.select(F.col("uploader").alias("_owner"), "packed_ids")
+    ranked = ranked.join(lists, F.col("uploader").eqNullSafe(F.col("_owner")))
     return ranked.select("uploader", "video_id", "views", "rank", "packed_ids")
 
 
