@@ -171,16 +171,22 @@ FROM user_behavior GROUP BY item_id
 def category_funnel(behavior: DataFrame) -> DataFrame:
     """Per category, the users who viewed, then filled the cart, then bought, and the share of viewers who did.
 
-    A step counts from the earliest time of the step before.  All steps of a
-    user in a category are found in one shuffle.
+    A step counts from the earliest time of the step before.  A user's first and
+    last times, summed up before any shuffle, nearly always tell how far the user
+    came; only for the others are single cart rows looked at.
     """
-    steps = behavior.where(F.col("category_id").isNotNull() & F.col("behavior").isin("pv", "cart", "buy")).select("category_id", "user_id", "behavior", "ts")
-    own = Window.partitionBy("category_id", "user_id")
-    d = steps.withColumn("viewed", F.min(F.when(F.col("behavior") == "pv", F.col("ts"))).over(own))
-    d = d.withColumn("carted", F.min(F.when((F.col("behavior") == "cart") & (F.col("ts") >= F.col("viewed")), F.col("ts"))).over(own))
-    bought = F.max(F.when((F.col("behavior") == "buy") & (F.col("ts") >= F.col("carted")), 1))
-    users = d.groupBy("category_id", "user_id").agg(F.min("viewed").alias("viewed"), F.min("carted").alias("carted"), bought.alias("bought")).where("viewed IS NOT NULL")
-    return users.groupBy("category_id").agg(*[F.count(c).alias(c) for c in ("viewed", "carted", "bought")]).withColumn("buy_rate", F.col("bought") / F.col("viewed"))
+    steps = behavior.where(F.col("category_id").isNotNull() & F.col("behavior").isin("pv", "cart", "buy"))
+    view, cart, buy = (F.when(F.col("behavior") == b, F.col("ts")) for b in ("pv", "cart", "buy"))
+    times = [F.min(view).alias("view"), F.min(cart).alias("first_cart"), F.max(cart).alias("last_cart"), F.max(buy).alias("last_buy")]
+    users = steps.groupBy("category_id", "user_id").agg(*times).where("view IS NOT NULL")
+    # Whoever bought needs a cart row between the first view and the last purchase.
+    bought = "last_cart BETWEEN view AND last_buy OR first_cart BETWEEN view AND last_buy"
+    counts = users.groupBy("category_id").agg(F.count("*").alias("viewed"), F.count_if(F.col("last_cart") >= F.col("view")).alias("carted"), F.count_if(F.expr(bought)).alias("sure"))
+    unclear = users.where("first_cart < view AND view <= last_buy AND last_buy < last_cart")
+    carts = behavior.where("behavior = 'cart'").select(F.col("category_id").alias("c"), F.col("user_id").alias("u"), "ts")
+    more = unclear.join(carts, F.expr("category_id = c AND user_id <=> u AND ts BETWEEN view AND last_buy"), "left_semi").groupBy("category_id").agg(F.count("*").alias("more"))
+    found = counts.join(more, "category_id", "left").select("category_id", "viewed", "carted", (F.col("sure") + F.coalesce("more", F.lit(0))).alias("bought"))
+    return found.withColumn("buy_rate", F.col("bought") / F.col("viewed"))
 
 
 CATEGORY_FUNNEL_SQL = """

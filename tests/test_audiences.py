@@ -177,6 +177,12 @@ def test_funnel_steps_follow_each_other(spark):
     assert [tuple(r) for r in d.collect()] == [(7, 2, 1, 1, 0.5)]
 
 
+def test_funnel_finds_carts_between_view_and_purchase(spark):
+    rows = [(user, 7, step, ts) for user, between in ((1, [6]), (2, []), (None, [5, 9])) for step, ts in [("cart", 1), ("pv", 5), ("buy", 9), ("cart", 20), *(("cart", t) for t in between)]]
+    d = behavior.category_funnel(spark.createDataFrame(rows, "user_id long, category_id int, behavior string, ts long"))
+    assert [tuple(r) for r in d.collect()] == [(7, 3, 3, 2, 2 / 3)]
+
+
 def test_retention_judges_each_day_by_itself(spark):
     # Made-up collector lines: device a skips a day, b comes once, twice on that day.
     at = [("a", 0), ("a", 2), ("a", 2), ("b", 0), ("b", 0), ("c", 1)]
