@@ -246,6 +246,30 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i] == 0 for i, _ in odd)
 
 
+def test_vector_links_of_many_blocks_store_each_vector_once(spark, monkeypatch):
+    import numpy as np
+
+    def stored():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.size()))
+
+    pick = np.random.default_rng(5)
+    x = pick.normal(size=(3000, 64)).astype("f4")
+    x[:600] = x[:6].repeat(100, 0) + pick.normal(size=(600, 64)) * 0.3
+    x[600:900] = x[600]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>").checkpoint()
+    monkeypatch.setattr(embedding_links, "BLOCK", 150)
+    before = stored()
+    got = sorted(embedding_links.near_vectors(vectors).collect())
+    assert stored() - before < 4 * x.nbytes
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    group = np.arange(3000)
+    while (group != (least := np.where(near, group, 3000).min(1))).any():
+        group = least
+    assert [tuple(r) for r in got] == list(zip(range(3000), (near.sum(1) - 1).tolist(), group.tolist()))
+
+
 def test_pipeline_stages_keep_columns(spark, docs, tmp_path):
     docs.limit(0).select(F.col("doc_id").alias("item_id"), "text").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = docs
