@@ -14,7 +14,7 @@ from eventide.sinks.files import overwrite_partitions
 from eventide.sources.cdc import MONEY, TIME_FORMAT, change_key
 from eventide.sources.logs import is_json_object
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.common import read_batches, read_or_empty, run_available, run_available_to_files, write_batch
+from eventide.streaming.common import read_batches, read_or_empty, rocksdb_state, run_available, run_available_to_files, write_batch
 
 BEHAVIOR_COLS = ["user_id", "item_id", "category_id", "behavior", "ts"]
 
@@ -31,17 +31,18 @@ def dedup_behavior_stream(spark: SparkSession, base: str, out: str, max_files: i
     """
     src = stream_table(spark, base, "user_behavior", max_files)
     kept = src.dropDuplicates(BEHAVIOR_COLS)
-    run_available_to_files(kept, f"{out}/kept", f"{out}/_ck_kept")
     counts = src.groupBy(*BEHAVIOR_COLS).agg(F.count(F.lit(1)).alias("copies"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/copies", batch_id)
 
-    q = (
-        counts.writeStream.outputMode("update").foreachBatch(upsert)
-        .option("checkpointLocation", f"{out}/_ck_copies").trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
+    with rocksdb_state(spark):
+        run_available_to_files(kept, f"{out}/kept", f"{out}/_ck_kept")
+        q = (
+            counts.writeStream.outputMode("update").foreachBatch(upsert)
+            .option("checkpointLocation", f"{out}/_ck_copies").trigger(availableNow=True).start()
+        )
+        q.awaitTermination()
     return dedup_result(spark, out)
 
 

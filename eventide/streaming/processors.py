@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from eventide.sources.tables import stream_table
-from eventide.streaming.common import run_available_to_files
+from eventide.streaming.common import rocksdb_state, run_available_to_files
 
 # Processors run inside Python workers; ship this module's code with each task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -94,16 +94,7 @@ def login_failure_timer_stream(spark: SparkSession, base: str, out: str, delay:
         outputMode="Append",
         timeMode="EventTime",
     )
-    # Processors with timers need the RocksDB state store; the setting is taken
-    # when the query starts, so it is restored for other queries afterwards.
-    key = "spark.sql.streaming.stateStore.providerClass"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
+    # Processors with timers need the RocksDB state store.
+    with rocksdb_state(spark):
         run_available_to_files(alerts, f"{out}/alerts", f"{out}/_ck")
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
     return spark.read.schema(LOGIN_ALERT_SCHEMA).parquet(f"{out}/alerts")

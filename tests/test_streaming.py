@@ -215,3 +215,13 @@ def test_dedup_stream_reads_tables_stored_as_folders(spark, sf0001, tmp_path):
     got = jobs.dedup_behavior_stream(spark, str(tmp_path), run_folder(spark, "dedup-folder-test"))
     want = read_table(spark, sf0001, "user_behavior").groupBy(*jobs.BEHAVIOR_COLS).agg(F.count(F.lit(1)).alias("copies"))
     _same(got, want)
+
+
+def test_dedup_stream_keeps_its_state_off_the_heap(spark, sf0001):
+    out = run_folder(spark, "dedup-state-test")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    jobs.dedup_behavior_stream(spark, sf0001, out)
+    for query in ("_ck_kept", "_ck_copies"):
+        with open(f"{out.removeprefix('file:')}/{query}/offsets/0") as log:
+            assert "RocksDBStateStoreProvider" in log.read()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == before
